@@ -53,12 +53,13 @@ def _ratio(num: Column, den: Column, empty: Column) -> Column:
     return F.when(den == 0, empty).otherwise(num.cast("double") / den.cast("double"))
 
 
-NULL_DOUBLE = F.lit(None).cast("double")
+def _null_double() -> Column:
+    return F.lit(None).cast("double")
 
 
 def accuracy_expr() -> Column:
     n = F.col("TP") + F.col("FP") + F.col("FN") + F.col("TN")
-    return _ratio(F.col("TP") + F.col("TN"), n, NULL_DOUBLE)
+    return _ratio(F.col("TP") + F.col("TN"), n, _null_double())
 
 
 def _per_label(label_value: int) -> dict[str, Column]:
@@ -77,19 +78,19 @@ def precision_expr(label_value: int = 1) -> Column:
 def recall_expr(label_value: int = 1) -> Column:
     """TP / (TP + FN); NULL when no row has the class."""
     c = _per_label(label_value)
-    return _ratio(c["tp"], c["tp"] + c["fn"], NULL_DOUBLE)
+    return _ratio(c["tp"], c["tp"] + c["fn"], _null_double())
 
 
 def fpr_expr(label_value: int = 1) -> Column:
     """FP / (FP + TN); NULL when no row has another class."""
     c = _per_label(label_value)
-    return _ratio(c["fp"], c["fp"] + c["tn"], NULL_DOUBLE)
+    return _ratio(c["fp"], c["fp"] + c["tn"], _null_double())
 
 
 def f1_expr(label_value: int = 1) -> Column:
     """2PR / (P + R); 0.0 when P + R = 0; NULL when R is NULL."""
     p, r = precision_expr(label_value), recall_expr(label_value)
-    return F.when(r.isNull(), NULL_DOUBLE).when(p + r == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
+    return F.when(r.isNull(), _null_double()).when(p + r == 0, F.lit(0.0)).otherwise(2 * p * r / (p + r))
 
 
 def hard_auroc_expr() -> Column:
@@ -98,7 +99,7 @@ def hard_auroc_expr() -> Column:
     neg = F.col("FP") + F.col("TN")
     tpr = F.col("TP").cast("double") / pos
     tnr = F.col("TN").cast("double") / neg
-    return F.when((pos == 0) | (neg == 0), NULL_DOUBLE).otherwise((tpr + tnr) / 2)
+    return F.when((pos == 0) | (neg == 0), _null_double()).otherwise((tpr + tnr) / 2)
 
 
 def hard_auprc_expr() -> Column:
@@ -115,7 +116,7 @@ def hard_auprc_expr() -> Column:
     rec = F.col("TP").cast("double") / pos
     both = rec * prec + (1 - rec) * (prec + prevalence) / 2
     return (
-        F.when(pos == 0, NULL_DOUBLE)
+        F.when(pos == 0, _null_double())
         .when((predicted == 0) | (predicted == n), prevalence)
         .otherwise(both)
     )

@@ -49,3 +49,24 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(found)
     return found
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A fresh path for this run's own intermediate output, under the shared checkpoint folder.
+
+    When the session names no checkpoint folder and runs in local mode, a new
+    temporary folder is made and set as the checkpoint folder; on a cluster
+    the folder must be configured.
+    """
+    import os
+    import tempfile
+    import uuid
+
+    root = checkpoint_dir(spark)
+    if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        root = tempfile.mkdtemp(prefix="advancescore-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
+    return os.path.join(root.removeprefix("file:"), f"advancescore-{uuid.uuid4().hex}", name)

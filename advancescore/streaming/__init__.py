@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+The scoring jobs consume complete monthly extracts, so every job here is a
+batch job; the widening aggregates in ``operators.widen`` are the same
+``groupBy``/``sum`` expressions a Structured Streaming query would use, should
+extracts ever arrive continuously.
+"""
