@@ -132,6 +132,11 @@ def csv_named_sink(df: DataFrame, folder: str, name: str, single_file: bool = Tr
             parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
             if len(parts) != 1:
                 raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
+            # The staged part's checksum side file is this run's own; dropping it
+            # keeps the target folder free of a hidden ``.<name>.crc`` companion.
+            crc = jvm.org.apache.hadoop.fs.Path(staging_path, f".{parts[0].getName()}.crc")
+            if fs.exists(crc):
+                fs.delete(crc, False)
             _replace(spark, parts[0], target_path)
         else:
             if fs.exists(target_path):
