@@ -21,14 +21,24 @@ from advancescore.operators.columns import file_tag, select_drop, suffix_columns
 from advancescore.operators.joins import outer_join_many
 
 # Writer options that keep text exactly: no trimming of leading or trailing blanks.
+# NULL is written as an unquoted empty field and an empty string as ``""``.
 WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Reader options that keep the two apart again: an unquoted empty field is
+# NULL, a quoted empty field the empty string.  The NUL character stands in
+# as the parser's null marker so that it never equals a quoted empty value.
+READ_OPTIONS = {"header": "true", "nullValue": "\u0000", "emptyValue": ""}
+
 
 def csv_scan(
     spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False
 ) -> DataFrame:
-    """Read headed CSV text (any extension) with a positional schema or inferred types."""
-    reader = spark.read.option("header", "true").option("multiLine", str(multi_line).lower())
+    """Read headed CSV text (any extension) with a positional schema or inferred types.
+
+    An unquoted empty field reads as NULL and a quoted empty field as the
+    empty string.
+    """
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is None:
         reader = reader.option("inferSchema", "true")
     else:

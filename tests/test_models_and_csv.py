@@ -90,10 +90,14 @@ def test_named_sink_round_trip_keeps_text_and_nulls(spark, tmp_path):
     folder.mkdir()
     (folder / "keep.txt").write_text("untouched")
     path = csv_named_sink(df, str(folder), "people.csv")
-    path = csv_named_sink(df.limit(2), str(folder), "people.csv")
+    first = csv_scan(spark, path, schema=df.schema).collect()
+    assert Counter(tuple(r) for r in first) == Counter(rows)
+    smaller = df.where("N = 1")
+    path = csv_named_sink(smaller, str(folder), "people.csv")
     assert sorted(os.listdir(folder)) == ["keep.txt", "people.csv"]
+    assert (folder / "keep.txt").read_text() == "untouched"
     back = csv_scan(spark, path, schema=df.schema).collect()
-    assert Counter(tuple(r) for r in back) == Counter(tuple(r) for r in df.limit(2).collect())
+    assert Counter(tuple(r) for r in back) == Counter([rows[0]])
 
 
 def test_folder_join_orders_files_and_rejects_repeated_tags(spark, tmp_path):
