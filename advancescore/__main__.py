@@ -4,7 +4,8 @@
     python -m advancescore run cohort_outcomes --tables /data/extracts
     python -m advancescore run subscriber_wide --tables /data/extracts --out /data/exports --name raw_04.csv
 
-``--out``/``--name`` write the result as one headed CSV file of that name
+``--audit`` prints the job's row counts (inputs and result where the job
+has an audit, otherwise the result's row count).  ``--out``/``--name`` write the result as one headed CSV file of that name
 (replacing only that file); ``--parts`` writes a folder of part files
 instead, for large results.  Without ``--out`` the first rows are printed.
 """
@@ -14,7 +15,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from advancescore.plans.catalog import JOBS
+from advancescore.plans.catalog import AUDITS, JOBS
 from advancescore.session import build_session
 from advancescore.sources.csv import csv_named_sink
 
@@ -31,12 +32,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--parts", action="store_true", help="write a folder of part files")
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
+    run.add_argument("--audit", action="store_true", help="print the job's row-count audit first")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(master=args.master)
+    if args.audit:
+        audit = AUDITS.get(args.job)
+        if audit is None:
+            print(f"rows: {JOBS[args.job](spark, args.tables).count()}")
+        else:
+            audit(spark, args.tables).show(truncate=False)
     result = JOBS[args.job](spark, args.tables)
     if args.out:
         path = csv_named_sink(result, args.out, args.name or f"{args.job}.csv", single_file=not args.parts)

@@ -8,8 +8,11 @@ For a measure ``X`` held as ``X`` (current period) and ``X_01`` (previous):
   period and as ``A_SUM_PER_B_SUM`` on the sums,
 * ``is_X``   = ``X > 0`` as 0/1, on the current period and on the sum.
 
-The ``_01`` columns are dropped afterwards.  All values follow the NULL rule
-of ``functions.arithmetic``: anything computed from a NULL input is NULL.
+The ``_01`` columns are dropped.  All values follow the NULL rule of
+``functions.arithmetic``: anything computed from a NULL input is NULL, so a
+subscriber missing from one extract gets NULL in that extract's features.
+Each function returns the output columns as expressions over the widened
+columns, so several extracts' features can be computed in one projection.
 """
 
 from __future__ import annotations
@@ -22,47 +25,46 @@ from pyspark.sql import functions as F
 from advancescore.functions.arithmetic import guarded_ratio, long_sum, pair_average, positive_flag
 
 
+def _sum(m: str) -> Column:
+    return long_sum(F.col(f"{m}_01"), F.col(m))
+
+
 def sum_col(m: str) -> Column:
-    return long_sum(F.col(f"{m}_01"), F.col(m)).alias(f"{m}_SUM")
+    return _sum(m).alias(f"{m}_SUM")
 
 
 def avg_col(m: str) -> Column:
     return pair_average(F.col(f"{m}_01"), F.col(m)).alias(f"{m}_AVG")
 
 
-def ratio_col(a: str, b: str, suffix: str = "") -> Column:
-    return guarded_ratio(F.col(a + suffix), F.col(b + suffix)).alias(f"{a}{suffix}_PER_{b}{suffix}")
+def ratio_col(a: str, b: str) -> Column:
+    return guarded_ratio(F.col(a), F.col(b)).alias(f"{a}_PER_{b}")
 
 
-def flag_col(m: str, name: str, suffix: str = "") -> Column:
-    return positive_flag(F.col(m + suffix)).alias(f"is_{name}{suffix}")
+def sum_ratio_col(a: str, b: str) -> Column:
+    return guarded_ratio(_sum(a), _sum(b)).alias(f"{a}_SUM_PER_{b}_SUM")
 
 
-def call_features(wide: DataFrame, key: str = "ISDN") -> DataFrame:
-    """Sums and averages of outgoing call count and duration over the two periods."""
+def call_feature_columns() -> list[Column]:
+    """Call count and duration with their two-period sums and averages."""
     ms = ["TOTAL_CALL_OG", "TOTAL_DURATION_OG"]
-    return wide.select(F.col(key), *[F.col(m) for m in ms], *[sum_col(m) for m in ms], *[avg_col(m) for m in ms])
+    return [*[F.col(m) for m in ms], *[sum_col(m) for m in ms], *[avg_col(m) for m in ms]]
 
 
-def scratch_features(wide: DataFrame, key: str = "ISDN") -> DataFrame:
-    """The eight top-up ratio, flag, sum and average columns."""
-    with_sums = wide.select(
-        F.col(key), "TOTAL_SCRATCH", "TOTAL_SCRATCH_VALUE", "TOTAL_SCRATCH_01", "TOTAL_SCRATCH_VALUE_01",
-        sum_col("TOTAL_SCRATCH"), sum_col("TOTAL_SCRATCH_VALUE"),
-    )
-    return with_sums.select(
-        F.col(key),
-        "TOTAL_SCRATCH",
-        "TOTAL_SCRATCH_VALUE",
+def scratch_feature_columns() -> list[Column]:
+    """The top-up columns with ratio, flag, sum and average columns."""
+    return [
+        F.col("TOTAL_SCRATCH"),
+        F.col("TOTAL_SCRATCH_VALUE"),
         ratio_col("TOTAL_SCRATCH_VALUE", "TOTAL_SCRATCH"),
-        flag_col("TOTAL_SCRATCH", "SCRATCH"),
-        "TOTAL_SCRATCH_SUM",
-        "TOTAL_SCRATCH_VALUE_SUM",
-        ratio_col("TOTAL_SCRATCH_VALUE", "TOTAL_SCRATCH", "_SUM"),
-        flag_col("TOTAL_SCRATCH", "SCRATCH", "_SUM"),
+        positive_flag("TOTAL_SCRATCH").alias("is_SCRATCH"),
+        sum_col("TOTAL_SCRATCH"),
+        sum_col("TOTAL_SCRATCH_VALUE"),
+        sum_ratio_col("TOTAL_SCRATCH_VALUE", "TOTAL_SCRATCH"),
+        positive_flag(_sum("TOTAL_SCRATCH")).alias("is_SCRATCH_SUM"),
         avg_col("TOTAL_SCRATCH"),
         avg_col("TOTAL_SCRATCH_VALUE"),
-    )
+    ]
 
 
 LOAN_RATIOS: Sequence[tuple[str, str]] = (
@@ -74,20 +76,28 @@ LOAN_RATIOS: Sequence[tuple[str, str]] = (
 LOAN_MEASURES = ("LOAN", "LOAN_MONEY", "REFUND", "REFUND_MONEY")
 
 
-def loan_refund_features(wide: DataFrame, key: str = "ISDN") -> DataFrame:
-    """The twenty loan and repayment ratio, flag, sum and average columns."""
-    with_sums = wide.select(
-        F.col(key), *LOAN_MEASURES, *[f"{m}_01" for m in LOAN_MEASURES], *[sum_col(m) for m in LOAN_MEASURES]
-    )
-    return with_sums.select(
-        F.col(key),
-        *LOAN_MEASURES,
+def loan_feature_columns() -> list[Column]:
+    """The loan and repayment columns with twenty ratio, flag, sum and average columns."""
+    return [
+        *[F.col(m) for m in LOAN_MEASURES],
         *[ratio_col(a, b) for a, b in LOAN_RATIOS],
-        flag_col("REFUND", "REFUND"),
-        flag_col("LOAN", "LOAN"),
-        *[f"{m}_SUM" for m in LOAN_MEASURES],
-        *[ratio_col(a, b, "_SUM") for a, b in LOAN_RATIOS],
-        flag_col("REFUND", "REFUND", "_SUM"),
-        flag_col("LOAN", "LOAN", "_SUM"),
+        positive_flag("REFUND").alias("is_REFUND"),
+        positive_flag("LOAN").alias("is_LOAN"),
+        *[sum_col(m) for m in LOAN_MEASURES],
+        *[sum_ratio_col(a, b) for a, b in LOAN_RATIOS],
+        positive_flag(_sum("REFUND")).alias("is_REFUND_SUM"),
+        positive_flag(_sum("LOAN")).alias("is_LOAN_SUM"),
         *[avg_col(m) for m in LOAN_MEASURES],
-    )
+    ]
+
+
+def call_features(wide: DataFrame, key: str = "ISDN") -> DataFrame:
+    return wide.select(F.col(key), *call_feature_columns())
+
+
+def scratch_features(wide: DataFrame, key: str = "ISDN") -> DataFrame:
+    return wide.select(F.col(key), *scratch_feature_columns())
+
+
+def loan_refund_features(wide: DataFrame, key: str = "ISDN") -> DataFrame:
+    return wide.select(F.col(key), *loan_feature_columns())

@@ -74,54 +74,3 @@ def outer_join_many(dfs: Sequence[DataFrame], key: str = "ISDN") -> DataFrame:
 def inner_join(left: DataFrame, right: DataFrame, key: str = "ISDN") -> DataFrame:
     """Rows whose key occurs on both sides; repeated keys multiply, NULLs never match."""
     return left.join(right, key, "inner")
-
-
-def _zero_if_missing(df: DataFrame, name: str):
-    dtype = df.schema[name].dataType.typeName()
-    c = F.col(name)
-    if dtype in ("double", "float"):
-        return F.when(c.isNull() | F.isnan(c), F.lit(0).cast(dtype)).otherwise(c)
-    return F.coalesce(c, F.lit(0).cast(df.schema[name].dataType))
-
-
-def outer_join_fill_then_join(
-    early: Sequence[DataFrame], late: DataFrame, key: str = "ISDN"
-) -> DataFrame:
-    """``(full-join(early) with numeric NULLs filled by 0) full-join late``, planned as one spine.
-
-    Equals: full outer join of the ``early`` inputs on ``key``; every NULL (or
-    NaN) numeric column of that result becomes 0; then a full outer join with
-    ``late``.  Keys found only in ``late`` keep NULL in the early columns, and
-    ``late`` columns are never filled.  The key is never filled.
-
-    One spine of distinct keys, marked by whether a key occurs in an early
-    input, is left-joined to every input, so the wide result is never
-    re-shuffled between joins.
-    """
-    inputs = [*early, late]
-    cols = _output_columns(inputs, key)
-    spine = key_spine(inputs, key, marks=[True] * len(early) + [False])
-    out = spine
-    for df in inputs:
-        out = out.join(df.where(F.col(key).isNotNull()), key, "left")
-    numeric = set()
-    for df in early:
-        for c in df.columns:
-            if c != key and df.schema[c].dataType.typeName() in (
-                "byte", "short", "integer", "long", "float", "double", "decimal",
-            ):
-                numeric.add(c)
-    keyed = out.select(
-        key,
-        *[
-            (F.when(F.col("_marked"), _zero_if_missing(out, c)).otherwise(F.col(c)) if c in numeric else F.col(c)).alias(c)
-            for c in cols[1:]
-        ],
-    )
-    early_nulls = _union_all([df.where(F.col(key).isNull()) for df in early])
-    early_nulls = _union_all([early_nulls, late.where(F.lit(False))]).select(*cols)
-    early_nulls = early_nulls.select(
-        key, *[(_zero_if_missing(early_nulls, c) if c in numeric else F.col(c)).alias(c) for c in cols[1:]]
-    )
-    late_nulls = _union_all([late.where(F.col(key).isNull()), *[df.where(F.lit(False)) for df in early]]).select(*cols)
-    return _union_all([keyed, early_nulls, late_nulls]).select(*cols)

@@ -11,6 +11,8 @@ key (a shared service line with a tenth of the rows) before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,3 +53,79 @@ def suffixed(name: str, suffix: str) -> str:
 def period_columns(measures: Sequence[str], suffixes: Sequence[str]) -> list[str]:
     """Wide column names, period-major: ``[m_s for s in suffixes for m in measures]``."""
     return [suffixed(m, s) for s in suffixes for m in measures]
+
+
+@dataclass(frozen=True)
+class PeriodSource:
+    """One monthly extract to widen: its key, period column, periods and measures."""
+
+    df: DataFrame
+    key: str
+    period_col: str
+    periods: Mapping[str, object]
+    measures: Mapping[str, str]
+
+    def wide_columns(self) -> list[str]:
+        return [suffixed(name, s) for s in self.periods for name in self.measures]
+
+    def pivoted_rows(self, out_key: str) -> DataFrame:
+        """Kept rows as ``out_key`` plus one column per (measure, period), set only in the row's period."""
+        ptype = self.df.schema[self.period_col].dataType
+        values = {s: F.lit(str(v)).cast(ptype) for s, v in self.periods.items()}
+        kept = self.df.where(F.col(self.period_col).isin(list(values.values())))
+        cells = [
+            F.when(F.col(self.period_col) == v, F.col(src).cast("long")).alias(suffixed(name, s))
+            for s, v in values.items()
+            for name, src in self.measures.items()
+        ]
+        return kept.select(F.col(self.key).alias(out_key), *cells)
+
+
+def widen_many(
+    sources: Sequence[PeriodSource],
+    key_frames: Sequence[tuple[DataFrame, str, bool]] = (),
+    out_key: str = "ISDN",
+    mark_sources: bool = True,
+) -> DataFrame:
+    """Widen several extracts at once: one aggregate, one shuffle, each raw table read once.
+
+    Every source's kept rows are pivoted in place (a narrow projection), all
+    sources are unioned together with the keys of ``key_frames`` and grouped
+    by key.  The result has one row per non-NULL key seen in any input, with
+
+    * each source's wide columns: the per-period sums, 0 for a period without
+      values, and NULL when the key has no kept row in that source;
+    * ``_marked``: true when the key occurs in a source (if ``mark_sources``)
+      or in a key frame whose mark is true.
+
+    Aggregating keys and measures together lets the result serve as the key
+    spine of later left joins without reading the raw extracts again.  NULL
+    keys are left out (see ``null_key_groups``).
+    """
+    parts = []
+    for i, src in enumerate(sources):
+        rows = src.pivoted_rows(out_key).where(F.col(out_key).isNotNull())
+        parts.append(rows.withColumn(f"_in{i}", F.lit(1)).withColumn("_mark", F.lit(mark_sources)))
+    for df, key, mark in key_frames:
+        parts.append(df.select(F.col(key).alias(out_key), F.lit(mark).alias("_mark")).where(F.col(out_key).isNotNull()))
+    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    aggs = [F.max("_mark").alias("_marked")]
+    for i, src in enumerate(sources):
+        present = F.count(f"_in{i}") > 0
+        for c in src.wide_columns():
+            aggs.append(F.when(present, F.coalesce(F.sum(c), F.lit(0).cast("long"))).alias(c))
+    return union.groupBy(out_key).agg(*aggs)
+
+
+def null_key_groups(sources: Sequence[PeriodSource], out_key: str = "ISDN") -> DataFrame:
+    """One row per source that has NULL-key rows: its wide columns summed, other sources' NULL.
+
+    The NULL-key filter is pushed into each scan, so Parquet skips row groups
+    whose statistics show no NULL keys.
+    """
+    parts = []
+    for src in sources:
+        rows = src.pivoted_rows(out_key).where(F.col(out_key).isNull())
+        sums = [F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c) for c in src.wide_columns()]
+        parts.append(rows.groupBy(out_key).agg(*sums))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)

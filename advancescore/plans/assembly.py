@@ -1,28 +1,37 @@
 """The wide subscriber table: calls, loans, revenue, top-ups, outcome and demographics.
 
-Assembly semantics: full outer join of the four widened tables and the
-outcome on ``ISDN`` (plain join semantics), every NULL numeric column set to
-0 - so a subscriber without an outcome gets ``AMOUNT = 0, STATUS = 0`` - and
-then a full outer join with demographics, whose own keys keep NULL measures.
-The whole assembly is planned around one spine of distinct keys (see
-``operators.joins``), so the wide table is built without re-shuffling it.
+Assembly semantics: full outer join of the widened calls, loans, revenue and
+top-ups and the outcome on ``ISDN`` (plain join semantics: repeated keys
+multiply, NULL keys never match), every NULL numeric column set to 0 - so a
+subscriber without an outcome gets ``AMOUNT = 0, STATUS = 0`` - and then a
+full outer join with demographics, whose own keys keep NULL measures.
+
+Plan: one aggregate reads the three monthly extracts once, widens them and
+collects the keys of every other input, which gives one row per subscriber
+already hash-partitioned by key.  That row set is the spine: the revenue
+extracts, the outcome and demographics are left-joined to it, each shuffled
+once, and the wide table itself is never re-shuffled.  For a key with ``c_i``
+rows in input ``i`` this yields ``prod(max(c_i, 1))`` rows, exactly as the
+chain of full outer joins.  NULL-key rows are appended as rows of their own.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancescore.operators.columns import rename_positional, select_drop
-from advancescore.operators.joins import outer_join_fill_then_join
+from advancescore.operators.widen import null_key_groups, widen_many
 from advancescore.plans.monthly import (
     INFO_RENAMES,
     OUTCOME_NAMES,
     REVENUE_2019_NAMES,
     REVENUE_2020_NAMES,
-    widen_calls,
-    widen_loans,
-    widen_topups,
+    call_source,
+    loan_source,
+    topup_source,
 )
 from advancescore.sources.tables import read_table
 
@@ -55,35 +64,55 @@ def info_table(subscriber_info: DataFrame) -> DataFrame:
     return subscriber_info.select(*[F.col(src).alias(dst) for src, dst in INFO_RENAMES.items()])
 
 
+def _union(dfs):
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), dfs)
+
+
 def assemble_subscribers(
-    calls_wide: DataFrame,
-    loans_wide: DataFrame,
+    calls: DataFrame,
+    loan_history: DataFrame,
+    topups: DataFrame,
     revenue_2019: DataFrame,
     revenue_2020: DataFrame,
-    scratch_wide: DataFrame,
     outcome: DataFrame,
     info: DataFrame,
 ) -> DataFrame:
-    """Assemble the wide subscriber table from widened tables, raw revenue, outcome and demographics.
-
-    The revenue extracts enter the spine as two inputs; a key with ``m`` rows
-    in one and ``n`` in the other contributes ``max(m,1) * max(n,1)`` rows,
-    exactly as their full outer join does.
-    """
+    """Assemble the wide subscriber table from the raw extracts, outcome and demographics."""
+    sources = [call_source(calls), loan_source(loan_history), topup_source(topups)]
     r19 = rename_positional(revenue_2019, REVENUE_2019_NAMES)
     r20 = select_drop(rename_positional(revenue_2020, REVENUE_2020_NAMES), drop=["REVENUE_202002"])
-    early = [calls_wide, loans_wide, r19, r20, scratch_wide, outcome]
-    return outer_join_fill_then_join(early, info, "ISDN").select(*SUBSCRIBER_COLUMNS)
+    joined_inputs = [r19, r20, outcome]
+    spine = widen_many(
+        sources, key_frames=[*[(df, "ISDN", True) for df in joined_inputs], (info, "ISDN", False)]
+    )
+    out = spine
+    for df in [*joined_inputs, info]:
+        out = out.join(df.where(F.col("ISDN").isNotNull()), "ISDN", "left")
+    measures = [c for c in SUBSCRIBER_COLUMNS if c not in INFO_COLUMNS and c != "ISDN"]
+    zero = {c: F.lit(0).cast("int" if c == "STATUS" else "long") for c in measures}
+    keyed = out.select(
+        "ISDN",
+        *[F.when(F.col("_marked"), F.coalesce(F.col(c), zero[c])).otherwise(F.col(c)).alias(c) for c in measures],
+        *INFO_COLUMNS,
+    )
+    early_nulls = _union(
+        [null_key_groups(sources), *[df.where(F.col("ISDN").isNull()) for df in joined_inputs], info.where(F.lit(False))]
+    )
+    early_nulls = early_nulls.select(
+        "ISDN", *[F.coalesce(F.col(c), zero[c]).alias(c) for c in measures], *INFO_COLUMNS
+    )
+    info_nulls = _union([info.where(F.col("ISDN").isNull()), keyed.where(F.lit(False))])
+    return _union([keyed, early_nulls, info_nulls]).select(*SUBSCRIBER_COLUMNS)
 
 
 def subscriber_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide subscriber table built from the stored extracts of ``tables_dir``."""
     return assemble_subscribers(
-        widen_calls(read_table(spark, tables_dir, "call_usage")),
-        widen_loans(read_table(spark, tables_dir, "loan_history")),
+        read_table(spark, tables_dir, "call_usage"),
+        read_table(spark, tables_dir, "loan_history"),
+        read_table(spark, tables_dir, "topups"),
         read_table(spark, tables_dir, "revenue_2019"),
         read_table(spark, tables_dir, "revenue_2020"),
-        widen_topups(read_table(spark, tables_dir, "topups")),
         outcome_table(read_table(spark, tables_dir, "loan_outcomes")),
         info_table(read_table(spark, tables_dir, "subscriber_info")),
     )

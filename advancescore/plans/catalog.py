@@ -103,3 +103,10 @@ JOBS = {
     # Exports
     "csv_named_sink": exports.csv_named_sink,
 }
+
+
+# Row-count audits printed before a job's result.
+AUDITS = {
+    "subscriber_wide": profiling.row_count_audit,
+    "loan_refund_wide": monthly.loan_slice_audit,
+}

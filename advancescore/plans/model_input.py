@@ -22,6 +22,19 @@ MODEL_INPUT_COLUMNS = [
     "AMOUNT_TOPUP_MONTH_CHECK", "ARPU_EACH_MONTH", "ARPU_AVG", "STATUS",
 ]
 
+# Schema of a stored model input file, bound to its columns by position.
+MODEL_INPUT_SCHEMA = (
+    "ISDN string, SEX string, SUB_AGE bigint, AMOUNT bigint, MONTH_ACTIVE bigint, AMOUNT_TOPUP_AVG_MONTH double, "
+    "AMOUNT_TOPUP_MONTH_CHECK bigint, ARPU_EACH_MONTH bigint, ARPU_AVG double, STATUS int"
+)
+
+
+def read_model_input(spark: SparkSession, path: str) -> DataFrame:
+    """A model input saved as headed CSV, read with the model input schema."""
+    from advancescore.sources.csv import csv_scan
+
+    return csv_scan(spark, path, schema=MODEL_INPUT_SCHEMA)
+
 
 def build_model_input(
     loan_outcomes: DataFrame, subscriber_info: DataFrame, topups: DataFrame, revenue_2019: DataFrame, revenue_2020: DataFrame

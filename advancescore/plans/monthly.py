@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from advancescore.operators.columns import fill_zero, rename_positional, select_drop
 from advancescore.operators.joins import outer_join_many
-from advancescore.operators.widen import widen_by_period
+from advancescore.operators.widen import PeriodSource, widen_by_period
 from advancescore.plans.periods import THREE_MONTH_STARTS, THREE_MONTHS
 from advancescore.sources.tables import read_table
 
@@ -38,22 +38,40 @@ INFO_RENAMES = {
 }
 
 
+def call_source(calls: DataFrame, periods: Mapping[str, str] = THREE_MONTHS) -> PeriodSource:
+    """The call extract, bound by header name: key, month and the two outgoing measures."""
+    picked = select_drop(calls, keep=["msisdn", "month", "total_call_og", "total_duration_og"])
+    return PeriodSource(picked, "msisdn", "month", periods, CALL_MEASURES)
+
+
+def topup_source(topups: DataFrame, periods: Mapping[str, str] = THREE_MONTHS) -> PeriodSource:
+    """The top-up extract, bound by position; the day column is dropped."""
+    named = select_drop(rename_positional(topups, TOPUP_NAMES), drop=["DATE_ID"])
+    return PeriodSource(named, "ISDN", "MONTH", periods, SCRATCH_MEASURES)
+
+
+def loan_source(history: DataFrame, periods: Mapping[str, str] = THREE_MONTH_STARTS) -> PeriodSource:
+    """The loan history, bound by position; periods are exact month-start stamps."""
+    return PeriodSource(rename_positional(history, LOAN_NAMES), "ISDN", "DATE_TRUNC", periods, LOAN_MEASURES)
+
+
+def _widen(src: PeriodSource) -> DataFrame:
+    return widen_by_period(src.df, src.key, src.period_col, src.periods, src.measures)
+
+
 def widen_calls(calls: DataFrame, periods: Mapping[str, str] = THREE_MONTHS) -> DataFrame:
     """Outgoing call count and duration per subscriber and period."""
-    picked = select_drop(calls, keep=["msisdn", "month", "total_call_og", "total_duration_og"])
-    return widen_by_period(picked, "msisdn", "month", periods, CALL_MEASURES)
+    return _widen(call_source(calls, periods))
 
 
 def widen_topups(topups: DataFrame, periods: Mapping[str, str] = THREE_MONTHS) -> DataFrame:
-    """Top-up card count and value per subscriber and period; the day column is dropped."""
-    named = select_drop(rename_positional(topups, TOPUP_NAMES), drop=["DATE_ID"])
-    return widen_by_period(named, "ISDN", "MONTH", periods, SCRATCH_MEASURES)
+    """Top-up card count and value per subscriber and period."""
+    return _widen(topup_source(topups, periods))
 
 
 def widen_loans(history: DataFrame, periods: Mapping[str, str] = THREE_MONTH_STARTS) -> DataFrame:
     """Advances and repayments per subscriber and period, by exact month-start stamp."""
-    named = rename_positional(history, LOAN_NAMES)
-    return widen_by_period(named, "ISDN", "DATE_TRUNC", periods, LOAN_MEASURES)
+    return _widen(loan_source(history, periods))
 
 
 def merge_revenue(revenue_2019: DataFrame, revenue_2020: DataFrame) -> DataFrame:
@@ -69,13 +87,23 @@ def merge_revenue(revenue_2019: DataFrame, revenue_2020: DataFrame) -> DataFrame
 
 
 def loan_slice_counts(history: DataFrame, periods: Mapping[str, str] = THREE_MONTH_STARTS) -> DataFrame:
-    """Row count of each month slice of the loan history, in one aggregate."""
+    """``SLICE, ROW_COUNT``: rows of each exact month-start slice of the loan history, in one aggregate."""
     named = rename_positional(history, LOAN_NAMES)
     ptype = named.schema["DATE_TRUNC"].dataType
-    aggs = [
-        F.count(F.when(F.col("DATE_TRUNC") == F.lit(v).cast(ptype), 1)).alias(f"slice_{s}") for s, v in periods.items()
-    ]
-    return named.agg(*aggs)
+    counts = named.agg(
+        *[F.count(F.when(F.col("DATE_TRUNC") == F.lit(v).cast(ptype), 1)).alias(f"c{s}") for s, v in periods.items()]
+    )
+    cells = [F.struct(F.lit(str(v)).alias("SLICE"), F.col(f"c{s}").alias("ROW_COUNT")) for s, v in periods.items()]
+    return counts.select(F.inline(F.array(*cells)))
+
+
+def loan_slice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the three loan-history month slices and of the widened result."""
+    history = read_table(spark, tables_dir, "loan_history")
+    result = widen_loans(history).agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(
+        F.lit("loan_refund_wide").alias("SLICE"), "ROW_COUNT"
+    )
+    return loan_slice_counts(history).unionByName(result)
 
 
 # Queries over a folder of stored tables -------------------------------------------------

@@ -1,9 +1,11 @@
 """The older two-period feature table, its labels and the reports built on it.
 
 Two-period layout: unsuffixed columns are 2020-02, ``_01`` columns 2020-01.
-Calls, top-ups and loans are each widened with one conditional aggregate,
-given their derived columns, and full-outer-joined on the key; the older
-labels are then attached.
+Calls, top-ups and loans are widened together by one aggregate (each extract
+read once, one shuffle), which equals the full outer join of the three
+widened tables because each has one row per key; the derived columns of all
+three are then computed in one projection.  NULL keys give one row per
+extract that has them.  The older labels are attached afterwards.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from advancescore.operators import features as FT
 from advancescore.operators.columns import fill_zero, rename_positional, select_drop
 from advancescore.operators.joins import inner_join as join_inner
 from advancescore.operators.joins import outer_join_many
-from advancescore.plans.monthly import widen_calls, widen_loans, widen_topups
+from advancescore.operators.widen import null_key_groups, widen_many
+from advancescore.plans.monthly import call_source, loan_source, topup_source, widen_calls, widen_loans, widen_topups
 from advancescore.plans.periods import TWO_MONTH_STARTS, TWO_MONTHS
 from advancescore.sources.tables import read_table
 
@@ -41,8 +44,14 @@ def label_table(label_history: DataFrame) -> DataFrame:
 
 def two_period_table(calls: DataFrame, topups: DataFrame, history: DataFrame) -> DataFrame:
     """Full outer join of the call, top-up and loan feature tables; nothing filled."""
-    return outer_join_many(
-        [call_features_table(calls), scratch_features_table(topups), loan_features_table(history)], "ISDN"
+    sources = [
+        call_source(calls, TWO_MONTHS),
+        topup_source(topups, TWO_MONTHS),
+        loan_source(history, TWO_MONTH_STARTS),
+    ]
+    wide = widen_many(sources).drop("_marked").unionByName(null_key_groups(sources), allowMissingColumns=True)
+    return wide.select(
+        "ISDN", *FT.call_feature_columns(), *FT.scratch_feature_columns(), *FT.loan_feature_columns()
     )
 
 

@@ -3,7 +3,7 @@
 import datetime as dt
 from collections import Counter
 
-from advancescore.operators.joins import outer_join_fill_then_join, outer_join_many
+from advancescore.operators.joins import outer_join_many
 from advancescore.operators.widen import widen_by_period
 
 
@@ -38,25 +38,6 @@ def test_outer_join_many_equals_chained_full_joins(spark):
     assert got == brute_full_join([a, b, c, d])
 
 
-def test_fill_then_join_keeps_late_only_keys_unfilled(spark):
-    early = [
-        spark.createDataFrame([("k1", 1), (None, 2)], "ISDN string, x long"),
-        spark.createDataFrame([("k2", 5), ("k2", 6)], "ISDN string, y long"),
-    ]
-    late = spark.createDataFrame([("k1", "F"), ("k9", "M"), (None, "U")], "ISDN string, SEX string")
-    got = Counter(tuple(r) for r in outer_join_fill_then_join(early, late, "ISDN").collect())
-    assert got == Counter(
-        [
-            ("k1", 1, 0, "F"),
-            ("k2", 0, 5, None),
-            ("k2", 0, 6, None),
-            (None, 2, 0, None),
-            ("k9", None, None, "M"),
-            (None, None, None, "U"),
-        ]
-    )
-
-
 def test_widening_sums_per_period_and_ignores_other_months(spark):
     nov, dec, feb = dt.date(2019, 11, 1), dt.date(2019, 12, 1), dt.date(2020, 2, 1)
     rows = [("a", nov, 1), ("a", nov, 1), ("a", dec, None), ("b", feb, 7), (None, dec, 3), (None, nov, 2)]
@@ -72,3 +53,34 @@ def test_widening_plan_has_one_shuffle_and_no_python(spark):
     plan = wide._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") <= 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_widen_many_equals_joined_single_widenings(spark):
+    from advancescore.operators.widen import PeriodSource, null_key_groups, widen_many
+
+    nov, dec = dt.date(2019, 11, 1), dt.date(2019, 12, 1)
+    calls = spark.createDataFrame(
+        [("a", nov, 1), ("a", nov, 2), ("b", dec, None), (None, nov, 5), ("c", dt.date(2020, 2, 1), 9)],
+        "k string, month date, m long",
+    )
+    loans = spark.createDataFrame([("a", dec, 7), ("d", nov, 1), (None, dec, 3), (None, dec, 4)], "k string, month date, n long")
+    periods = {"03": "2019-11-01", "02": "2019-12-01"}
+    sources = [PeriodSource(calls, "k", "month", periods, {"M": "m"}), PeriodSource(loans, "k", "month", periods, {"N": "n"})]
+    keys = spark.createDataFrame([("e",), ("a",), (None,)], "k string")
+    together = widen_many(sources, key_frames=[(keys, "k", False)])
+    got = {r["ISDN"]: (r["M_03"], r["M_02"], r["N_03"], r["N_02"], r["_marked"]) for r in together.collect()}
+    assert got == {
+        "a": (3, 0, 0, 7, True),
+        "b": (0, 0, None, None, True),
+        "d": (None, None, 1, 0, True),
+        "e": (None, None, None, None, False),
+    }
+    nulls = Counter((r["M_03"], r["M_02"], r["N_03"], r["N_02"]) for r in null_key_groups(sources).collect())
+    assert nulls == Counter([(5, 0, None, None), (None, None, 0, 7)])
+    separate = outer_join_many(
+        [widen_by_period(calls, "k", "month", periods, {"M": "m"}), widen_by_period(loans, "k", "month", periods, {"N": "n"})],
+        "ISDN",
+    )
+    expected = Counter(tuple(r) for r in separate.collect())
+    combined = together.drop("_marked").where("ISDN != 'e'").unionByName(null_key_groups(sources))
+    assert Counter(tuple(r) for r in combined.select(*separate.columns).collect()) == expected
