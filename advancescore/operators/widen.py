@@ -55,9 +55,19 @@ def period_columns(measures: Sequence[str], suffixes: Sequence[str]) -> list[str
     return [suffixed(m, s) for s in suffixes for m in measures]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class PeriodSource:
-    """One monthly extract to widen: its key, period column, periods and measures."""
+    """One monthly extract to widen: its key, period column, periods and measures.
+
+    The row-level expressions are written as SQL text and handed to
+    ``selectExpr`` in one call; Spark parses and optimises them exactly like
+    the equivalent ``Column`` expressions, with far fewer round trips from
+    Python while the plan is built.
+    """
 
     df: DataFrame
     key: str
@@ -68,17 +78,27 @@ class PeriodSource:
     def wide_columns(self) -> list[str]:
         return [suffixed(name, s) for s in self.periods for name in self.measures]
 
-    def pivoted_rows(self, out_key: str) -> DataFrame:
-        """Kept rows as ``out_key`` plus one column per (measure, period), set only in the row's period."""
-        ptype = self.df.schema[self.period_col].dataType
-        values = {s: F.lit(str(v)).cast(ptype) for s, v in self.periods.items()}
-        kept = self.df.where(F.col(self.period_col).isin(list(values.values())))
-        cells = [
-            F.when(F.col(self.period_col) == v, F.col(src).cast("long")).alias(suffixed(name, s))
-            for s, v in values.items()
+    def _period_literals(self) -> dict[str, str]:
+        sql_type = self.df.schema[self.period_col].dataType.simpleString()
+        return {s: f"CAST('{v}' AS {sql_type})" for s, v in self.periods.items()}
+
+    def kept_rows(self) -> DataFrame:
+        """Rows of the listed periods (an ``IN`` filter pushed into the scan)."""
+        values = ", ".join(self._period_literals().values())
+        return self.df.where(f"{_q(self.period_col)} IN ({values})")
+
+    def cell_exprs(self) -> list[str]:
+        """One SQL expression per wide column: the measure when the row is in that period, else NULL."""
+        lits = self._period_literals()
+        return [
+            f"CASE WHEN {_q(self.period_col)} = {lits[s]} THEN CAST({_q(src)} AS BIGINT) END AS {_q(suffixed(name, s))}"
+            for s in self.periods
             for name, src in self.measures.items()
         ]
-        return kept.select(F.col(self.key).alias(out_key), *cells)
+
+    def pivoted_rows(self, out_key: str) -> DataFrame:
+        """Kept rows as ``out_key`` plus one column per (measure, period), set only in the row's period."""
+        return self.kept_rows().selectExpr(f"{_q(self.key)} AS {_q(out_key)}", *self.cell_exprs())
 
 
 def widen_many(
@@ -102,18 +122,28 @@ def widen_many(
     spine of later left joins without reading the raw extracts again.  NULL
     keys are left out (see ``null_key_groups``).
     """
+    all_cols = [c for src in sources for c in src.wide_columns()]
+    flags = [f"_in{i}" for i in range(len(sources))]
+
+    def row(key_expr: str, cells: dict[str, str], own: int | None, mark: bool) -> list[str]:
+        out = [f"{key_expr} AS {_q(out_key)}"]
+        out += [cells.get(c, f"CAST(NULL AS BIGINT) AS {_q(c)}") for c in all_cols]
+        out += [f"{1 if i == own else 'CAST(NULL AS INT)'} AS {f}" for i, f in enumerate(flags)]
+        out.append(f"{str(mark).upper()} AS _mark")
+        return out
+
     parts = []
     for i, src in enumerate(sources):
-        rows = src.pivoted_rows(out_key).where(F.col(out_key).isNotNull())
-        parts.append(rows.withColumn(f"_in{i}", F.lit(1)).withColumn("_mark", F.lit(mark_sources)))
+        cells = dict(zip(src.wide_columns(), src.cell_exprs()))
+        kept = src.kept_rows().where(f"{_q(src.key)} IS NOT NULL")
+        parts.append(kept.selectExpr(*row(_q(src.key), cells, i, mark_sources)))
     for df, key, mark in key_frames:
-        parts.append(df.select(F.col(key).alias(out_key), F.lit(mark).alias("_mark")).where(F.col(out_key).isNotNull()))
-    union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    aggs = [F.max("_mark").alias("_marked")]
+        parts.append(df.where(f"{_q(key)} IS NOT NULL").selectExpr(*row(_q(key), {}, None, mark)))
+    union = reduce(lambda a, b: a.union(b), parts)
+    aggs = [F.expr("max(_mark) AS _marked")]
     for i, src in enumerate(sources):
-        present = F.count(f"_in{i}") > 0
         for c in src.wide_columns():
-            aggs.append(F.when(present, F.coalesce(F.sum(c), F.lit(0).cast("long"))).alias(c))
+            aggs.append(F.expr(f"CASE WHEN count(_in{i}) > 0 THEN coalesce(sum({_q(c)}), CAST(0 AS BIGINT)) END AS {_q(c)}"))
     return union.groupBy(out_key).agg(*aggs)
 
 
@@ -123,9 +153,16 @@ def null_key_groups(sources: Sequence[PeriodSource], out_key: str = "ISDN") -> D
     The NULL-key filter is pushed into each scan, so Parquet skips row groups
     whose statistics show no NULL keys.
     """
+    all_cols = [c for src in sources for c in src.wide_columns()]
     parts = []
     for src in sources:
-        rows = src.pivoted_rows(out_key).where(F.col(out_key).isNull())
-        sums = [F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c) for c in src.wide_columns()]
+        rows = src.kept_rows().where(f"{_q(src.key)} IS NULL").selectExpr(
+            f"{_q(src.key)} AS {_q(out_key)}", *src.cell_exprs()
+        )
+        own = set(src.wide_columns())
+        sums = [
+            F.expr(f"coalesce(sum({_q(c)}), CAST(0 AS BIGINT)) AS {_q(c)}" if c in own else f"CAST(NULL AS BIGINT) AS {_q(c)}")
+            for c in all_cols
+        ]
         parts.append(rows.groupBy(out_key).agg(*sums))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    return reduce(lambda a, b: a.union(b), parts)

@@ -87,21 +87,21 @@ def assemble_subscribers(
     )
     out = spine
     for df in [*joined_inputs, info]:
-        out = out.join(df.where(F.col("ISDN").isNotNull()), "ISDN", "left")
+        out = out.join(df.where("ISDN IS NOT NULL"), "ISDN", "left")
     measures = [c for c in SUBSCRIBER_COLUMNS if c not in INFO_COLUMNS and c != "ISDN"]
-    zero = {c: F.lit(0).cast("int" if c == "STATUS" else "long") for c in measures}
-    keyed = out.select(
+    zero = {c: "CAST(0 AS INT)" if c == "STATUS" else "CAST(0 AS BIGINT)" for c in measures}
+    keyed = out.selectExpr(
         "ISDN",
-        *[F.when(F.col("_marked"), F.coalesce(F.col(c), zero[c])).otherwise(F.col(c)).alias(c) for c in measures],
+        *[f"CASE WHEN _marked THEN coalesce({c}, {zero[c]}) ELSE {c} END AS {c}" for c in measures],
         *INFO_COLUMNS,
     )
     early_nulls = _union(
-        [null_key_groups(sources), *[df.where(F.col("ISDN").isNull()) for df in joined_inputs], info.where(F.lit(False))]
+        [null_key_groups(sources), *[df.where("ISDN IS NULL") for df in joined_inputs], info.where("FALSE")]
     )
-    early_nulls = early_nulls.select(
-        "ISDN", *[F.coalesce(F.col(c), zero[c]).alias(c) for c in measures], *INFO_COLUMNS
+    early_nulls = early_nulls.selectExpr(
+        "ISDN", *[f"coalesce({c}, {zero[c]}) AS {c}" for c in measures], *INFO_COLUMNS
     )
-    info_nulls = _union([info.where(F.col("ISDN").isNull()), keyed.where(F.lit(False))])
+    info_nulls = _union([info.where("ISDN IS NULL"), keyed.where("FALSE")])
     return _union([keyed, early_nulls, info_nulls]).select(*SUBSCRIBER_COLUMNS)
 
 
