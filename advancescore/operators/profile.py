@@ -83,34 +83,36 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, exact:
     values); with ``exact=False`` they come from ``percentile_approx`` with
     relative rank error ``1 / accuracy`` and bounded memory, for very large
     inputs.
+
+    The table is unpivoted on the fly into ``(column, value)`` pairs and
+    grouped by column, so the partial aggregates combine map-side and every
+    column's final merge runs as its own task instead of one task merging all
+    columns.  NULL values keep every column's group present, so a column
+    without values still gets a row (COUNT 0, NULL elsewhere).
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    aggs = []
-    for i, n in enumerate(cols):
-        v = F.when(~_missing(df, n), F.col(f"`{n}`").cast("double"))
-        q = F.percentile(v, probs) if exact else F.percentile_approx(v, probs, accuracy)
-        aggs += [
-            F.count(v).alias(f"n{i}"),
-            F.avg(v).alias(f"m{i}"),
-            F.stddev_samp(v).alias(f"s{i}"),
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-            q.alias(f"q{i}"),
-        ]
-    wide = df.agg(*aggs)
     cells = [
         F.struct(
             F.lit(n).alias("COLUMN_NAME"),
-            F.col(f"n{i}").alias("COUNT"),
-            F.col(f"m{i}").alias("MEAN"),
-            F.col(f"s{i}").alias("STD"),
-            F.col(f"lo{i}").alias("MIN"),
-            F.col(f"q{i}")[0].cast("double").alias("Q25"),
-            F.col(f"q{i}")[1].cast("double").alias("Q50"),
-            F.col(f"q{i}")[2].cast("double").alias("Q75"),
-            F.col(f"hi{i}").alias("MAX"),
+            F.when(~_missing(df, n), F.col(f"`{n}`").cast("double")).alias("v"),
         )
-        for i, n in enumerate(cols)
+        for n in cols
     ]
-    return wide.select(F.inline(F.array(*cells)))
+    long = df.select(F.inline(F.array(*cells)))
+    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+    q = F.percentile("v", probs) if exact else F.percentile_approx("v", probs, accuracy)
+    stats = long.groupBy("COLUMN_NAME").agg(
+        F.count("v").alias("COUNT"),
+        F.avg("v").alias("MEAN"),
+        F.stddev_samp("v").alias("STD"),
+        F.min("v").alias("MIN"),
+        q.alias("_q"),
+        F.max("v").alias("MAX"),
+    )
+    return stats.select(
+        "COLUMN_NAME", "COUNT", "MEAN", "STD", "MIN",
+        F.col("_q")[0].cast("double").alias("Q25"),
+        F.col("_q")[1].cast("double").alias("Q50"),
+        F.col("_q")[2].cast("double").alias("Q75"),
+        "MAX",
+    )
