@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,21 +74,108 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
-def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000) -> DataFrame:
+def range_cuts(long: DataFrame, buckets: int = 64, group: str = "COLUMN_NAME", value: str = "v"):
+    """Aggregate expressions giving each group's ``buckets - 1`` cut points and value count."""
+    cut_probs = [i / buckets for i in range(1, buckets)]
+    return [F.percentile_approx(value, cut_probs, 10000).alias("_cuts"), F.count(value).alias("_total")]
+
+
+def exact_quantiles(
+    long: DataFrame,
+    probs: Sequence[float] = (0.25, 0.5, 0.75),
+    buckets: int = 64,
+    group: str = "COLUMN_NAME",
+    value: str = "v",
+    cuts: DataFrame | None = None,
+) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per ``group``, without one task per group.
+
+    A quantile at ``p`` interpolates between the order statistics at ranks
+    ``floor(p (n - 1))`` and the next one.  Ranks come from running counts over
+    the distinct values (each with its multiplicity, so a value repeated on a
+    third of the rows is one row here).  The distinct values of each group
+    are cut into ``buckets`` ranges at approximate quantiles; running counts
+    are taken within each range in parallel and offset by the totals of the
+    lower ranges.  Only tables with one row per group or per (group, range)
+    are broadcast.  ``cuts`` may supply the per-group ``_cuts``/``_total``
+    columns of ``range_cuts`` when they are aggregated together with other
+    statistics.  Returns ``group`` plus one column ``q<i>`` per ``probs[i]``.
+    """
+    vals = long.where(F.col(value).isNotNull())
+    distinct = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    if cuts is None:
+        cuts = vals.groupBy(group).agg(*range_cuts(long, buckets, group, value))
+    cuts = cuts.select(group, "_cuts", "_total")
+    # One row per group, holding buckets - 1 cut points.
+    bucketed = distinct.join(F.broadcast(cuts), group).withColumn(
+        "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))
+    )
+    within = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    local = bucketed.withColumn("_lc", F.sum("_n").over(within))
+    totals = bucketed.groupBy(group, "_b").agg(F.sum("_n").alias("_bt"))
+    lower = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(group, "_b", F.coalesce(F.sum("_bt").over(lower), F.lit(0)).alias("_off"))
+    # At most groups x buckets rows.
+    ranked = local.join(F.broadcast(offsets), [group, "_b"]).select(
+        group, value, (F.col("_off") + F.col("_lc")).alias("_hi"), (F.col("_off") + F.col("_lc") - F.col("_n")).alias("_lo")
+    )
+    pos = {i: F.lit(float(p)) * (F.col("_total") - 1) for i, p in enumerate(probs)}
+    targets = cuts.select(
+        group,
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_p"),
+                        F.lit(k).alias("_k"),
+                        F.least(F.floor(pos[i]) + k, F.col("_total") - 1).alias("_r"),
+                        (pos[i] - F.floor(pos[i])).alias("_frac"),
+                    )
+                    for i in pos
+                    for k in (0, 1)
+                ]
+            )
+        ),
+    )
+    # Two target ranks per quantile and group.
+    t = F.broadcast(targets.withColumnRenamed(group, "_g"))
+    hits = ranked.join(t, (F.col(group) == F.col("_g")) & (F.col("_lo") <= F.col("_r")) & (F.col("_r") < F.col("_hi")))
+    picked = hits.groupBy(group).agg(
+        *[F.max(F.when((F.col("_p") == i) & (F.col("_k") == k), F.col(value))).alias(f"_v{i}_{k}") for i in pos for k in (0, 1)],
+        *[F.max(F.when(F.col("_p") == i, F.col("_frac"))).alias(f"_f{i}") for i in pos],
+    )
+    return picked.select(
+        group,
+        *[(F.col(f"_v{i}_0") + F.col(f"_f{i}") * (F.col(f"_v{i}_1") - F.col(f"_v{i}_0"))).alias(f"q{i}") for i in pos],
+    )
+
+
+def numeric_profile(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    exact: bool = True,
+    accuracy: int = 10000,
+    distributed_quantiles: bool = False,
+) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of every numeric column.
 
-    Values that are NULL or NaN are left out.  With ``exact=True`` the
-    quartiles interpolate linearly between order statistics at ``p (n - 1)``
-    (Spark ``percentile``, whose buffer grows with the number of distinct
-    values); with ``exact=False`` they come from ``percentile_approx`` with
-    relative rank error ``1 / accuracy`` and bounded memory, for very large
-    inputs.
+    Values that are NULL or NaN are left out.  Quartiles:
+
+    * ``exact=True`` (default): linear interpolation between order statistics
+      at ``p (n - 1)`` with Spark ``percentile``, whose buffer holds one entry
+      per distinct value of a column - fine for the integer money and count
+      measures of subscriber tables;
+    * ``distributed_quantiles=True``: the same exact values from
+      ``exact_quantiles``, which never holds a column's distinct values in one
+      task - for very high-cardinality columns, at the cost of more stages;
+    * ``exact=False``: ``percentile_approx`` with relative rank error
+      ``1 / accuracy`` and bounded memory.
 
     The table is unpivoted on the fly into ``(column, value)`` pairs and
-    grouped by column, so the partial aggregates combine map-side and every
-    column's final merge runs as its own task instead of one task merging all
-    columns.  NULL values keep every column's group present, so a column
-    without values still gets a row (COUNT 0, NULL elsewhere).
+    grouped by column, so partial aggregates combine map-side and each
+    column's final merge is its own task.  NULL values keep every column's
+    group present, so a column without values still gets a row (COUNT 0,
+    NULL elsewhere).
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     cells = [
@@ -99,20 +186,25 @@ def numeric_profile(df: DataFrame, columns: Sequence[str] | None = None, exact:
         for n in cols
     ]
     long = df.select(F.inline(F.array(*cells)))
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    q = F.percentile("v", probs) if exact else F.percentile_approx("v", probs, accuracy)
-    stats = long.groupBy("COLUMN_NAME").agg(
+    aggs = [
         F.count("v").alias("COUNT"),
         F.avg("v").alias("MEAN"),
         F.stddev_samp("v").alias("STD"),
         F.min("v").alias("MIN"),
-        q.alias("_q"),
         F.max("v").alias("MAX"),
-    )
-    return stats.select(
-        "COLUMN_NAME", "COUNT", "MEAN", "STD", "MIN",
-        F.col("_q")[0].cast("double").alias("Q25"),
-        F.col("_q")[1].cast("double").alias("Q50"),
-        F.col("_q")[2].cast("double").alias("Q75"),
-        "MAX",
-    )
+    ]
+    names = ("Q25", "Q50", "Q75")
+    if exact and distributed_quantiles:
+        stats = long.groupBy("COLUMN_NAME").agg(*aggs, *range_cuts(long))
+        quartiles = exact_quantiles(long, cuts=stats).select(
+            "COLUMN_NAME", *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)]
+        )
+        # ``quartiles`` has one row per profiled column.
+        stats = stats.join(F.broadcast(quartiles), "COLUMN_NAME", "left")
+    else:
+        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
+        q = F.percentile("v", probs) if exact else F.percentile_approx("v", probs, accuracy)
+        stats = long.groupBy("COLUMN_NAME").agg(*aggs, q.alias("_q")).select(
+            "*", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)]
+        )
+    return stats.select("COLUMN_NAME", "COUNT", "MEAN", "STD", "MIN", "Q25", "Q50", "Q75", "MAX")

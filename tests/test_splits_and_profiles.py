@@ -38,6 +38,8 @@ def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = numeric_profile(df).first()
     assert (r.COUNT, r.Q25, r.Q50, r.Q75, r.MIN, r.MAX) == (4, 1.75, 2.5, 4.75, 1.0, 10.0)
+    spread = numeric_profile(df, distributed_quantiles=True).first()
+    assert (spread.Q25, spread.Q50, spread.Q75) == (1.75, 2.5, 4.75)
     approx = numeric_profile(df, exact=False).first()
     assert approx.MIN <= approx.Q25 <= approx.Q50 <= approx.Q75 <= approx.MAX
     single = numeric_profile(spark.createDataFrame([(5.0,)], "x double")).first()
@@ -54,3 +56,27 @@ def test_null_counts_and_key_audit(spark):
     assert (r.ROWS, r.NULL_KEY_ROWS, r.DISTINCT_KEYS, r.REPEATED_KEYS, r.MAX_ROWS_PER_KEY, r.REPEATED_ROWS) == (
         7, 2, 3, 1, 3, 1,
     )
+
+
+def test_exact_quantiles_match_sorting_with_many_ranges(spark):
+    import random
+
+    from advancescore.operators.profile import exact_quantiles
+
+    rng = random.Random(3)
+    rows = [("a", float(rng.randint(0, 50))) for _ in range(300)] + [("b", float(rng.gauss(0, 5))) for _ in range(41)]
+    rows += [("c", 7.0)] + [("d", None)]
+    long = spark.createDataFrame(rows, "COLUMN_NAME string, v double")
+    got = {r.COLUMN_NAME: (r.q0, r.q1, r.q2) for r in exact_quantiles(long, buckets=9).collect()}
+
+    def interpolated(values, p):
+        values = sorted(values)
+        pos = p * (len(values) - 1)
+        lo = int(math.floor(pos))
+        hi = min(lo + 1, len(values) - 1)
+        return values[lo] + (pos - lo) * (values[hi] - values[lo])
+
+    for name in ("a", "b", "c"):
+        values = [v for c, v in rows if c == name]
+        assert got[name] == pytest.approx(tuple(interpolated(values, p) for p in (0.25, 0.5, 0.75)))
+    assert "d" not in got
