@@ -102,6 +102,8 @@ JOBS = {
     "top_feature_importance": modelling.top_feature_importance,
     # Exports
     "csv_named_sink": exports.csv_named_sink,
+    "loan_slice_audit": monthly.loan_slice_audit,
+    "two_period_row_count_audit": two_period.two_period_row_count_audit,
 }
 
 
@@ -109,4 +111,5 @@ JOBS = {
 AUDITS = {
     "subscriber_wide": profiling.row_count_audit,
     "loan_refund_wide": monthly.loan_slice_audit,
+    "attach_labels": two_period.two_period_row_count_audit,
 }

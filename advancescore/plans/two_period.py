@@ -149,3 +149,24 @@ def preview(labelled: DataFrame, n: int = 20) -> DataFrame:
 def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 labelled rows without an advance amount, in key order."""
     return preview(labelled_table(spark, tables_dir))
+
+
+def two_period_row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of the inputs and result of the older two-period flow.
+
+    One row per table: the call, top-up and loan feature tables, the two-period
+    feature table, the stored labels and the labelled result.
+    """
+    from advancescore.operators.profile import row_counts
+
+    labels = label_table(read_table(spark, tables_dir, "label_history"))
+    return row_counts(
+        {
+            "call_features": call_features(spark, tables_dir),
+            "scratch_features": scratch_features(spark, tables_dir),
+            "loan_refund_features": loan_refund_features(spark, tables_dir),
+            "two_period_features": two_period_features(spark, tables_dir),
+            "label_history": labels,
+            "attach_labels": attach_labels(spark, tables_dir),
+        }
+    )
