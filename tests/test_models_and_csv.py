@@ -121,3 +121,15 @@ def test_folder_join_orders_files_and_rejects_repeated_tags(spark, tmp_path):
     (empty / "notes.txt").write_text("no csv here")
     with pytest.raises(FileNotFoundError):
         csv_folder_join(spark, str(empty), "isdn")
+
+
+def test_named_sink_multi_part_output(spark, tmp_path):
+    df = spark.range(0, 1000).selectExpr("CAST(id AS STRING) AS ISDN", "id % 7 AS N").repartition(4)
+    path = csv_named_sink(df, str(tmp_path), "parts", single_file=False)
+    parts = [f for f in os.listdir(path) if f.startswith("part-")]
+    assert len(parts) > 1
+    back = csv_scan(spark, path, schema=df.schema)
+    assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in df.collect())
+    with pytest.raises(FileExistsError):
+        csv_named_sink(df, str(tmp_path), "parts", single_file=False)
+    assert [f for f in os.listdir(tmp_path) if f.startswith(".staging")] == []
