@@ -1,7 +1,10 @@
 """Exact per-row arithmetic of the feature and rule formulas.
 
-Every helper returns a ``Column`` built from native Spark expressions, so the
-work stays inside whole-stage code generation; nothing here is a Python UDF.
+Every helper returns a native Spark expression, so the work stays inside
+whole-stage code generation; nothing here is a Python UDF.  Each formula is
+written once as SQL text (the ``*_sql`` builders, which take SQL expressions
+and nest freely) and wrapped as a ``Column`` over named columns; Spark parses
+the text once per expression, which keeps wide feature sets cheap to build.
 
 The formulas follow the scoring jobs' integer-and-double arithmetic:
 
@@ -15,57 +18,72 @@ The formulas follow the scoring jobs' integer-and-double arithmetic:
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ColumnOrName = Column | str
 
+def q(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
-def _c(x: ColumnOrName) -> Column:
-    return F.col(x) if isinstance(x, str) else x
 
+def round_half_up_sql(x: str, places: int = 2) -> str:
+    """SQL: ``x`` as a double rounded half up; NULL stays NULL, NaN and infinities pass through."""
+    d = f"CAST({x} AS DOUBLE)"
+    scale = f"CAST({float(10 ** places)!r} AS DOUBLE)"
+    return (
+        f"CASE WHEN isnan({d}) OR abs({d}) = CAST('Infinity' AS DOUBLE) THEN {d} "
+        f"ELSE CAST(floor({d} * {scale} + CAST(0.5 AS DOUBLE)) AS DOUBLE) / {scale} END"
+    )
 
-def any_null(*cols: ColumnOrName) -> Column:
-    """True when at least one of the columns is NULL."""
-    return reduce(lambda a, b: a | b, [_c(c).isNull() for c in cols])
 
+def guarded_ratio_sql(a: str, b: str, places: int = 2) -> str:
+    """SQL: a / b rounded half up; 0.0 when either side is 0; NULL when either is NULL."""
+    ratio = round_half_up_sql(f"CAST({a} AS DOUBLE) / CAST({b} AS DOUBLE)", places)
+    return (
+        f"CASE WHEN {a} IS NULL OR {b} IS NULL THEN CAST(NULL AS DOUBLE) "
+        f"WHEN {a} = 0 OR {b} = 0 THEN CAST(0.0 AS DOUBLE) ELSE {ratio} END"
+    )
 
-def round_half_up(x: ColumnOrName, places: int = 2) -> Column:
-    """Round a double to ``places`` decimals with ties towards +infinity.
 
-    NULL stays NULL and NaN or infinities pass through unchanged.
-    """
-    x = _c(x).cast("double")
-    scale = float(10 ** places)
-    rounded = F.floor(x * F.lit(scale) + F.lit(0.5)).cast("double") / F.lit(scale)
-    return F.when(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))), x).otherwise(rounded)
+def long_sum_sql(*xs: str) -> str:
+    """SQL: the sum in 64-bit integers; NULL when any addend is NULL."""
+    return "(" + " + ".join(f"CAST({x} AS BIGINT)" for x in xs) + ")"
 
 
-def guarded_ratio(a: ColumnOrName, b: ColumnOrName, places: int = 2) -> Column:
-    """a / b rounded half up; 0.0 when either side is 0; NULL when either is NULL."""
-    a, b = _c(a), _c(b)
-    return (
-        F.when(any_null(a, b), F.lit(None).cast("double"))
-        .when((a == 0) | (b == 0), F.lit(0.0))
-        .otherwise(round_half_up(a.cast("double") / b.cast("double"), places))
-    )
+def pair_average_sql(a: str, b: str, places: int = 2) -> str:
+    """SQL: (a + b) / 2 as a double, rounded half up; NULL when either is NULL."""
+    return round_half_up_sql(f"CAST({long_sum_sql(a, b)} AS DOUBLE) / CAST(2.0 AS DOUBLE)", places)
+
+
+def positive_flag_sql(x: str) -> str:
+    """SQL: 1 when x > 0, else 0; NULL when x is NULL."""
+    return f"CAST({x} > 0 AS INT)"
+
+
+def round_half_up(name: str, places: int = 2) -> Column:
+    """Round a named column half up to ``places`` decimals."""
+    return F.expr(round_half_up_sql(q(name), places))
+
+
+def guarded_ratio(a: str, b: str, places: int = 2) -> Column:
+    """Guarded, rounded ratio of two named columns."""
+    return F.expr(guarded_ratio_sql(q(a), q(b), places))
 
 
-def long_sum(*cols: ColumnOrName) -> Column:
-    """Sum of the columns in 64-bit integers; NULL when any addend is NULL."""
-    return reduce(lambda a, b: a + b, [_c(c).cast("long") for c in cols])
+def long_sum(*names: str) -> Column:
+    """64-bit sum of named columns."""
+    return F.expr(long_sum_sql(*[q(n) for n in names]))
 
 
-def pair_average(a: ColumnOrName, b: ColumnOrName, places: int = 2) -> Column:
-    """(a + b) / 2 as a double, rounded half up; NULL when either is NULL."""
-    return round_half_up(long_sum(a, b).cast("double") / F.lit(2.0), places)
+def pair_average(a: str, b: str, places: int = 2) -> Column:
+    """Rounded average of two named columns."""
+    return F.expr(pair_average_sql(q(a), q(b), places))
 
 
-def positive_flag(x: ColumnOrName) -> Column:
-    """1 when x > 0, else 0; NULL when x is NULL."""
-    return (_c(x) > 0).cast("int")
+def positive_flag(name: str) -> Column:
+    """0/1 flag of a named column being positive."""
+    return F.expr(positive_flag_sql(q(name)))
 
 
 def truncated_avg3(a: str, b: str, c: str) -> Column:
@@ -74,4 +92,4 @@ def truncated_avg3(a: str, b: str, c: str) -> Column:
     Uses SQL ``div``, which truncates like Java integer division; NULL when any
     input is NULL.
     """
-    return F.expr(f"(CAST(`{a}` AS BIGINT) + CAST(`{b}` AS BIGINT) + CAST(`{c}` AS BIGINT)) div 3")
+    return F.expr(f"{long_sum_sql(q(a), q(b), q(c))} div 3")

@@ -25,7 +25,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from advancescore.functions.arithmetic import any_null, truncated_avg3
 
 REVENUE = ("REVENUE_03", "REVENUE_02", "REVENUE_01")
 TOPUP_VALUE = ("TOTAL_SCRATCH_VALUE_03", "TOTAL_SCRATCH_VALUE_02", "TOTAL_SCRATCH_VALUE_01")
@@ -35,103 +34,102 @@ REFUNDS = ("REFUND_03", "REFUND_02", "REFUND_01")
 AMOUNT = "AMOUNT"
 
 
-def flag(condition: Column, inputs: Sequence[str]) -> Column:
-    """1 when ``condition`` holds, 0 when not, NULL when any input is NULL."""
-    return (
-        F.when(any_null(*inputs), F.lit(None).cast("int"))
-        .when(condition, F.lit(1))
-        .otherwise(F.lit(0))
-    )
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _all(conds: Sequence[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
+def _avg3(cols: Sequence[str]) -> str:
+    a, b, c = (f"CAST({_q(x)} AS BIGINT)" for x in cols)
+    return f"(({a} + {b} + {c}) div 3)"
 
 
-def _any(conds: Sequence[Column]) -> Column:
-    out = conds[0]
-    for c in conds[1:]:
-        out = out | c
-    return out
+def _d(amount: str) -> str:
+    return f"CAST({_q(amount)} AS BIGINT)"
+
+
+def _num(x: float) -> str:
+    # A double literal, so that fractional factors stay IEEE doubles.
+    return f"CAST({float(x)!r} AS DOUBLE)"
+
+
+def flag(condition: str, inputs: Sequence[str]) -> Column:
+    """1 when the SQL ``condition`` holds, 0 when not, NULL when any input is NULL.
+
+    Rules are written as SQL text and become one native expression each; Spark
+    parses them once, which keeps building wide rule sets cheap.
+    """
+    nulls = " OR ".join(f"{_q(c)} IS NULL" for c in inputs)
+    return F.expr(f"CASE WHEN {nulls} THEN CAST(NULL AS INT) WHEN {condition} THEN 1 ELSE 0 END")
 
 
 def revenue_any(bar: int = 55000, revenue: Sequence[str] = REVENUE) -> Column:
     """``REVENUE_CHECK``: some period's revenue reaches ``bar`` (inclusive)."""
-    return flag(_any([F.col(r) >= F.lit(bar) for r in revenue]), revenue)
+    return flag(" OR ".join(f"{_q(r)} >= {int(bar)}" for r in revenue), revenue)
 
 
 def scratch_avg_covers(topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT) -> Column:
     """``ScratchAvgAmt``: avg3(Top) >= d + (d div 10), all in integers."""
-    bound = F.expr(f"CAST(`{amount}` AS BIGINT) + (CAST(`{amount}` AS BIGINT) div 10)")
-    return flag(truncated_avg3(*topup) >= bound, [*topup, amount])
+    return flag(f"{_avg3(topup)} >= {_d(amount)} + ({_d(amount)} div 10)", [*topup, amount])
 
 
 def scratch_all_cover(
     multiple: int = 2, factor: float = 1.1, topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT
 ) -> Column:
     """``ScratchAllAmt``: every Top_k >= (d * multiple) * factor."""
-    bound = (F.col(amount).cast("long") * F.lit(multiple)) * F.lit(float(factor))
-    return flag(_all([F.col(t) >= bound for t in topup]), [*topup, amount])
+    bound = f"(({_d(amount)} * {int(multiple)}) * {_num(factor)})"
+    return flag(" AND ".join(f"{_q(t)} >= {bound}" for t in topup), [*topup, amount])
 
 
 def revenue_all_cover(
     multiple: int = 1, factor: float = 1.1, revenue: Sequence[str] = REVENUE, amount: str = AMOUNT
 ) -> Column:
     """``RevenueAllAmt``: every Rev_k >= (d * multiple) * factor."""
-    bound = (F.col(amount).cast("long") * F.lit(multiple)) * F.lit(float(factor))
-    return flag(_all([F.col(r) >= bound for r in revenue]), [*revenue, amount])
+    bound = f"(({_d(amount)} * {int(multiple)}) * {_num(factor)})"
+    return flag(" AND ".join(f"{_q(r)} >= {bound}" for r in revenue), [*revenue, amount])
 
 
 def scratch_two_cover(
     multiple: int = 2, factor: float = 1.1, topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT
 ) -> Column:
     """``ScratchAllAmt2``: at least two Top_k >= (d * multiple) * factor."""
-    bound = (F.col(amount).cast("long") * F.lit(multiple)) * F.lit(float(factor))
-    hits = None
-    for t in topup:
-        h = (F.col(t) >= bound).cast("int")
-        hits = h if hits is None else hits + h
-    return flag(hits >= F.lit(2), [*topup, amount])
+    bound = f"(({_d(amount)} * {int(multiple)}) * {_num(factor)})"
+    hits = " + ".join(f"CAST({_q(t)} >= {bound} AS INT)" for t in topup)
+    return flag(f"{hits} >= 2", [*topup, amount])
 
 
 def scratch_all_small(
     factor: float = 1.1, multiple: int = 7, topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT
 ) -> Column:
     """``ScratchAllAmtSmall``: every Top_k < (d * factor) * multiple, strictly."""
-    bound = (F.col(amount).cast("long") * F.lit(float(factor))) * F.lit(multiple)
-    return flag(_all([F.col(t) < bound for t in topup]), [*topup, amount])
+    bound = f"(({_d(amount)} * {_num(factor)}) * {int(multiple)})"
+    return flag(" AND ".join(f"{_q(t)} < {bound}" for t in topup), [*topup, amount])
 
 
 def refund_covers_loan(loans: Sequence[str] = LOANS, refunds: Sequence[str] = REFUNDS) -> Column:
     """``isRefundBigger``: LOAN_k <= REFUND_k in every period (counts, not money)."""
-    return flag(_all([F.col(l) <= F.col(r) for l, r in zip(loans, refunds)]), [*loans, *refunds])
+    cond = " AND ".join(f"{_q(l)} <= {_q(r)}" for l, r in zip(loans, refunds))
+    return flag(cond, [*loans, *refunds])
 
 
 def continuous(latest: str, previous: str) -> Column:
     """``revenueContinuous`` / ``scratchContinuous``: both latest periods > 0."""
-    return flag((F.col(latest) > 0) & (F.col(previous) > 0), [latest, previous])
+    return flag(f"{_q(latest)} > 0 AND {_q(previous)} > 0", [latest, previous])
 
 
 def revenue_threshold(multiple: float = 1.5, revenue: Sequence[str] = REVENUE, amount: str = AMOUNT) -> Column:
     """``revenueThreshold``: avg3(Rev) >= d * multiple (double)."""
-    bound = F.col(amount).cast("long") * F.lit(float(multiple))
-    return flag(truncated_avg3(*revenue) >= bound, [*revenue, amount])
+    return flag(f"{_avg3(revenue)} >= {_d(amount)} * {_num(multiple)}", [*revenue, amount])
 
 
 def scratch_threshold(multiple: int = 2, topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT) -> Column:
     """``scratchThreshold``: avg3(Top) >= multiple * d, in integers."""
-    bound = F.lit(multiple).cast("long") * F.col(amount).cast("long")
-    return flag(truncated_avg3(*topup) >= bound, [*topup, amount])
+    return flag(f"{_avg3(topup)} >= CAST({int(multiple)} AS BIGINT) * {_d(amount)}", [*topup, amount])
 
 
 def recent_stability(periods: Sequence[str], share: float = 0.8) -> Column:
     """``ratio*Variance``: latest period >= avg3 * share (double).  Not a variance."""
-    oldest, middle, latest = periods
-    bound = truncated_avg3(oldest, middle, latest) * F.lit(float(share))
-    return flag(F.col(latest) >= bound, periods)
+    latest = periods[-1]
+    return flag(f"{_q(latest)} >= {_avg3(periods)} * {_num(share)}", periods)
 
 
 def live_rules() -> dict[str, Column]:
@@ -168,7 +166,11 @@ POLICY_GROUPS: tuple[tuple[str, ...], ...] = (
 )
 
 
+def policy_sql(groups: Sequence[Sequence[str]] = POLICY_GROUPS) -> str:
+    """The policy as SQL text: every group has a flag equal to 1; NULL never counts as 1."""
+    return " AND ".join("(" + " OR ".join(f"coalesce({_q(f)} = 1, false)" for f in g) + ")" for g in groups)
+
+
 def policy(groups: Sequence[Sequence[str]] = POLICY_GROUPS) -> Column:
     """True when every group has a flag equal to 1; a NULL flag never counts as 1."""
-    parts = [_any([F.coalesce(F.col(f) == 1, F.lit(False)) for f in g]) for g in groups]
-    return _all(parts)
+    return F.expr(policy_sql(groups))

@@ -22,27 +22,39 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from advancescore.functions.arithmetic import guarded_ratio, long_sum, pair_average, positive_flag
+from advancescore.functions.arithmetic import guarded_ratio_sql, long_sum_sql, pair_average_sql, positive_flag_sql, q
 
 
-def _sum(m: str) -> Column:
-    return long_sum(F.col(f"{m}_01"), F.col(m))
+def _sum(m: str) -> str:
+    return long_sum_sql(q(f"{m}_01"), q(m))
+
+
+def _col(sql: str, name: str) -> Column:
+    return F.expr(f"{sql} AS {q(name)}")
 
 
 def sum_col(m: str) -> Column:
-    return _sum(m).alias(f"{m}_SUM")
+    return _col(_sum(m), f"{m}_SUM")
 
 
 def avg_col(m: str) -> Column:
-    return pair_average(F.col(f"{m}_01"), F.col(m)).alias(f"{m}_AVG")
+    return _col(pair_average_sql(q(f"{m}_01"), q(m)), f"{m}_AVG")
 
 
 def ratio_col(a: str, b: str) -> Column:
-    return guarded_ratio(F.col(a), F.col(b)).alias(f"{a}_PER_{b}")
+    return _col(guarded_ratio_sql(q(a), q(b)), f"{a}_PER_{b}")
 
 
 def sum_ratio_col(a: str, b: str) -> Column:
-    return guarded_ratio(_sum(a), _sum(b)).alias(f"{a}_SUM_PER_{b}_SUM")
+    return _col(guarded_ratio_sql(_sum(a), _sum(b)), f"{a}_SUM_PER_{b}_SUM")
+
+
+def flag_col(m: str, name: str) -> Column:
+    return _col(positive_flag_sql(q(m)), name)
+
+
+def sum_flag_col(m: str, name: str) -> Column:
+    return _col(positive_flag_sql(_sum(m)), name)
 
 
 def call_feature_columns() -> list[Column]:
@@ -57,11 +69,11 @@ def scratch_feature_columns() -> list[Column]:
         F.col("TOTAL_SCRATCH"),
         F.col("TOTAL_SCRATCH_VALUE"),
         ratio_col("TOTAL_SCRATCH_VALUE", "TOTAL_SCRATCH"),
-        positive_flag("TOTAL_SCRATCH").alias("is_SCRATCH"),
+        flag_col("TOTAL_SCRATCH", "is_SCRATCH"),
         sum_col("TOTAL_SCRATCH"),
         sum_col("TOTAL_SCRATCH_VALUE"),
         sum_ratio_col("TOTAL_SCRATCH_VALUE", "TOTAL_SCRATCH"),
-        positive_flag(_sum("TOTAL_SCRATCH")).alias("is_SCRATCH_SUM"),
+        sum_flag_col("TOTAL_SCRATCH", "is_SCRATCH_SUM"),
         avg_col("TOTAL_SCRATCH"),
         avg_col("TOTAL_SCRATCH_VALUE"),
     ]
@@ -81,12 +93,12 @@ def loan_feature_columns() -> list[Column]:
     return [
         *[F.col(m) for m in LOAN_MEASURES],
         *[ratio_col(a, b) for a, b in LOAN_RATIOS],
-        positive_flag("REFUND").alias("is_REFUND"),
-        positive_flag("LOAN").alias("is_LOAN"),
+        flag_col("REFUND", "is_REFUND"),
+        flag_col("LOAN", "is_LOAN"),
         *[sum_col(m) for m in LOAN_MEASURES],
         *[sum_ratio_col(a, b) for a, b in LOAN_RATIOS],
-        positive_flag(_sum("REFUND")).alias("is_REFUND_SUM"),
-        positive_flag(_sum("LOAN")).alias("is_LOAN_SUM"),
+        sum_flag_col("REFUND", "is_REFUND_SUM"),
+        sum_flag_col("LOAN", "is_LOAN_SUM"),
         *[avg_col(m) for m in LOAN_MEASURES],
     ]
 

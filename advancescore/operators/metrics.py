@@ -207,7 +207,10 @@ def roc_points(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
     """
     g = score_counts(df, label, score)
     cum = cumulative_from_top(g.withColumn("one", F.lit(1)), **kw)
-    rate = lambda num, den: F.when(den > 0, num.cast("double") / den)
+
+    def rate(num: Column, den: Column) -> Column:
+        return F.when(den > 0, num.cast("double") / den)
+
     mid = cum.select(
         F.col("cum_one").cast("int").alias("POINT"),
         rate(F.col("cum_neg"), F.col("tot_neg")).alias("FPR"),

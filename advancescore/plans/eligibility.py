@@ -45,10 +45,10 @@ def cohort_counts(df: DataFrame, cohort: str = "SEGMENT", status: str = "STATUS"
     Every cohort present in the input appears, with 0 when nothing passes;
     NULL cohorts form one group.  Flags must already be present.
     """
-    passing = R.policy()
+    passing = R.policy_sql()
     return df.groupBy(cohort).agg(
-        F.count(F.when(passing, True)).alias("ELIGIBLE"),
-        F.count(F.when(passing & (F.col(status) == 1), True)).alias("POSITIVE"),
+        F.expr(f"count_if({passing}) AS ELIGIBLE"),
+        F.expr(f"count_if(({passing}) AND `{status}` = 1) AS POSITIVE"),
     )
 
 
@@ -61,23 +61,14 @@ def rule_value_counts(
     in neither value.
     """
     aggs = []
-    for r in rule_names:
+    cells = []
+    for i, r in enumerate(rule_names):
         for v in (0, 1):
-            hit = F.col(r) == v
-            aggs.append(F.count(F.when(hit, True)).alias(f"n|{r}|{v}"))
-            aggs.append(F.count(F.when(hit & (F.col(status) == 1), True)).alias(f"p|{r}|{v}"))
+            aggs.append(F.expr(f"count_if(`{r}` = {v}) AS n{i}_{v}"))
+            aggs.append(F.expr(f"count_if(`{r}` = {v} AND `{status}` = 1) AS p{i}_{v}"))
+            cells.append(f"struct('{r}' AS RULE, {v} AS VALUE, n{i}_{v} AS N_ROWS, p{i}_{v} AS N_POSITIVE)")
     wide = df.groupBy(cohort).agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(r).alias("RULE"),
-            F.lit(v).alias("VALUE"),
-            F.col(f"`n|{r}|{v}`").alias("N_ROWS"),
-            F.col(f"`p|{r}|{v}`").alias("N_POSITIVE"),
-        )
-        for r in rule_names
-        for v in (0, 1)
-    ]
-    return wide.select(F.col(cohort).alias("SEGMENT"), F.inline(F.array(*cells)))
+    return wide.selectExpr(f"`{cohort}` AS SEGMENT", f"inline(array({', '.join(cells)}))")
 
 
 # Queries ---------------------------------------------------------------------------------

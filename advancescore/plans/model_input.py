@@ -77,8 +77,8 @@ def build_model_input(
 
 
 def model_input(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = lambda n: read_table(spark, tables_dir, n)
-    return build_model_input(t("loan_outcomes"), t("subscriber_info"), t("topups"), t("revenue_2019"), t("revenue_2020"))
+    names = ("loan_outcomes", "subscriber_info", "topups", "revenue_2019", "revenue_2020")
+    return build_model_input(*[read_table(spark, tables_dir, n) for n in names])
 
 
 def model_input_table(spark: SparkSession, tables_dir: str) -> DataFrame:
