@@ -34,15 +34,9 @@ def widen_by_period(
     period is absent.  Repeated rows add, NULL measures are skipped, and a
     period with nothing to add gives 0.  NULL keys form one group.
     """
-    ptype = df.schema[period_col].dataType
-    values = {suffix: F.lit(str(v)).cast(ptype) for suffix, v in periods.items()}
-    kept = df.where(F.col(period_col).isin(list(values.values())))
-    aggs = []
-    for suffix, v in values.items():
-        for name, src in measures.items():
-            summed = F.sum(F.when(F.col(period_col) == v, F.col(src).cast("long")))
-            aggs.append(F.coalesce(summed, F.lit(0).cast("long")).alias(suffixed(name, suffix)))
-    return kept.groupBy(F.col(key).alias(out_key)).agg(*aggs)
+    src = PeriodSource(df, key, period_col, periods, measures)
+    sums = [F.expr(f"coalesce(sum({_q(c)}), CAST(0 AS BIGINT)) AS {_q(c)}") for c in src.wide_columns()]
+    return src.pivoted_rows(out_key).groupBy(out_key).agg(*sums)
 
 
 def suffixed(name: str, suffix: str) -> str:
