@@ -7,7 +7,12 @@ find the shared folder for checkpoints and staged output.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import os
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -37,36 +42,29 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
 
 
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; raises when the session names none.
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder, set on the Spark context so that ``DataFrame.checkpoint`` works.
 
-    Intermediate tables and staged output go under this folder, never under a
-    machine-local temporary folder, so they survive the loss of an executor.
+    When the session names no folder and runs in local mode, a new temporary
+    folder is made; on a cluster the folder must be configured, because
+    intermediate tables have to survive the loss of an executor.
     """
-    found = checkpoint_dir(spark)
-    if not found:
-        raise RuntimeError("set spark.checkpoint.dir (or SparkContext.setCheckpointDir) to a shared folder")
+    root = checkpoint_dir(spark)
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        root = tempfile.mkdtemp(prefix="advancescore-checkpoints-")
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(found)
-    return found
+        spark.sparkContext.setCheckpointDir(root)
+    return spark.sparkContext.getCheckpointDir() or root
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh path for this run's own intermediate output, under the shared checkpoint folder.
+    """A fresh path for this run's own intermediate output, under the shared checkpoint folder."""
+    return os.path.join(ensure_checkpoint_dir(spark).removeprefix("file:"), f"advancescore-{uuid.uuid4().hex}", name)
 
-    When the session names no checkpoint folder and runs in local mode, a new
-    temporary folder is made and set as the checkpoint folder; on a cluster
-    the folder must be configured.
-    """
-    import os
-    import tempfile
-    import uuid
 
-    root = checkpoint_dir(spark)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        root = tempfile.mkdtemp(prefix="advancescore-checkpoints-")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return os.path.join(root.removeprefix("file:"), f"advancescore-{uuid.uuid4().hex}", name)
+def staged(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared checkpoint folder, so later reads neither recompute nor lose it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
