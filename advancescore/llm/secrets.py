@@ -27,7 +27,8 @@ KEY_LIKE = (LIVE, r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A
 MOST_OWNERS = 2
 MASK = "<secret>"
 
-SPAN = "struct<kind:string,start:bigint,end:bigint,rank:int,value:bigint>"
+#: ``value_at`` is where the value begins inside the span; it always ends with the span.
+SPAN = "struct<kind:string,start:bigint,end:bigint,rank:int,value_at:bigint,value:bigint>"
 
 
 def _spans(text: Column, hits: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
@@ -44,7 +45,7 @@ def _spans(text: Column, hits: Column, kind: str, rank: int, pattern: str, group
         value = F.regexp_extract(hit, pattern, group) if group else hit
         start = done["at"] + step["gap"]
         end = start + F.coalesce(F.length(hit), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.xxhash64(value).alias("value"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), end - F.length(value), F.xxhash64(value))
         more = F.when(F.length(value) >= least, F.array(span.cast(SPAN))).otherwise(none)
         return F.struct(end.alias("at"), F.concat(done["spans"], more).alias("spans"))
 
@@ -79,7 +80,7 @@ def with_live_spans(rows: DataFrame, most_owners: int = MOST_OWNERS) -> DataFram
     by_owner = candidates.select("value", "owner", "row").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owned = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = candidates.join(owned, "value").withColumn("is_live", F.col("owners") <= most_owners)
-    live = F.struct(F.lit(LIVE).alias("kind"), "start", "end", F.lit(len(KINDS)).alias("rank"), "value").cast(SPAN)
+    live = F.struct(F.lit(LIVE).alias("kind"), "value_at", "end", F.lit(len(KINDS)).alias("rank"), "value_at", "value").cast(SPAN)
     found = judged.groupBy("row").agg(
         F.array_distinct(F.collect_list(F.when(F.col("is_live"), live))).alias("live"),
         F.count(F.when(~F.col("is_live"), 1)).alias("copied"),
@@ -95,7 +96,7 @@ def find_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, id_col: str =
     Pattern spans are of the kinds assign, access and hex; spans of the kind
     ``live`` are added for candidate values, of these kinds or key-like, that
     at most ``most_owners`` owners have in the whole corpus.  Spans are
-    ``kind:start:end`` in code points, the end exclusive.  A NULL text counts
+    ``kind:start:end`` in code points, the end exclusive; a live one covers the value alone.  A NULL text counts
     as empty and NULL owners as one owner; repeated rows count as repositories
     of their owner; other columns are ignored.
     """
