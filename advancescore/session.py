@@ -68,3 +68,14 @@ def staged(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the shared checkpoint folder, so later reads neither recompute nor lose it."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def with_bounded_batches(df: DataFrame) -> DataFrame:
+    """``df``, in a session that hands Python at most 8 MB of rows at a time.
+
+    The usual batch of 10,000 rows has no bound in bytes, and long texts would
+    fill the memory of an executor's Python workers.  The setting stays on in
+    the session; it changes no result.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    return df
