@@ -11,13 +11,16 @@ reduced to the least name in each of a fixed number of slots, are the fingerprin
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
+from advancescore.session import with_bounded_batches
+
 SLOTS = 64
 #: Names of this level and above enter the fingerprint; a level-3 phrase covers about 35 bytes.
 FIRST_LEVEL = 3
@@ -162,3 +165,13 @@ def fingerprint_of(texts: pd.Series) -> pd.Series:
 def likeness_of(one: pd.Series, other: pd.Series) -> pd.Series:
     """Likeness of two fingerprint columns, from 0 to 1."""
     return pd.Series([likeness(a, b) for a, b in zip(one, other, strict=True)], dtype="float64")
+
+
+def add_fingerprints(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """``df`` with fingerprints in place of text columns; ``columns`` maps text columns to new names.
+
+    All other columns stay, but for those that have one of the new names.
+    Rows may repeat and any column may be NULL.
+    """
+    others = [c for c in df.columns if c not in columns and c not in columns.values()]
+    return with_bounded_batches(df).select(*others, *[fingerprint_of(F.col(text).cast("string")).alias(name) for text, name in columns.items()])

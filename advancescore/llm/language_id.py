@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advancescore.session import with_bounded_batches
+
 UNDETERMINED = "und"
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -235,7 +237,7 @@ def identify_language(docs: DataFrame, net: Network, id_col: str = "doc_id", tex
     NULL; repeated rows are answered alike; other columns are ignored.
     """
     found = language_of(net)(F.col(text_col).cast("string"))
-    return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+    return with_bounded_batches(docs).select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
 def in_known_language(docs: DataFrame, net: Network, least_score: float, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -243,6 +245,6 @@ def in_known_language(docs: DataFrame, net: Network, least_score: float, text_co
 
     Rows without a letter go, and those whose pooled probability is under ``least_score``.
     """
-    found = docs.withColumn("__found", language_of(net)(F.col(text_col).cast("string")))
+    found = with_bounded_batches(docs).withColumn("__found", language_of(net)(F.col(text_col).cast("string")))
     kept = found.where((F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= least_score))
     return kept.withColumn(lang_col, F.coalesce(lang_col, "__found.lang_pred")).select(*docs.columns)

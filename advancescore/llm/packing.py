@@ -21,12 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advancescore.llm.tokens import Encoder, tokenizer_folder
+from advancescore.session import with_bounded_batches
 
 WINDOW = 2048
 #: Lengths are rounded up to multiples of this for the histogram.
 UNIT = 16
 #: Pieces that are packed together.
-BLOCK = 8192
+BLOCK = 4096
 SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -189,7 +190,7 @@ def pack_documents(
             packer = packer or Packer(int(batch["task"].iloc[0]) << 36, window, unit, block)
             for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
                 packer.add(doc_id, np.append(encoder.ids(text), np.uint32(end_id)))
-                if len(packer.rows) >= 4096:
+                if len(packer.rows) >= 1024:
                     yield table(packer)
         if packer:
             packer.pack(last=True)
@@ -200,4 +201,4 @@ def pack_documents(
         return pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     columns = (F.spark_partition_id().alias("task"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return docs.select(*columns).mapInPandas(run, SCHEMA)
+    return with_bounded_batches(docs.select(*columns)).mapInPandas(run, SCHEMA)

@@ -18,6 +18,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from advancescore.session import with_bounded_batches
+
 #: (bytes up to, lowest ratio, highest ratio): compressed size over raw size that prose of this length keeps within.
 BANDS = (
     (256, 0.30, 1.15),
@@ -121,4 +123,5 @@ def compression_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    return docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text")).mapInPandas(run, SCHEMA)
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return with_bounded_batches(rows).mapInPandas(run, SCHEMA)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advancescore.llm.graph import components
-from advancescore.session import staged
+from advancescore.session import staged, with_bounded_batches
 
 SEED = 42
 BITS = 64
@@ -53,7 +53,7 @@ def fingerprinted(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_co
 
     text = F.col(text_col).cast("string")
     rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return rows.mapInPandas(run, "doc_id bigint, text_key bigint, print bigint")
+    return with_bounded_batches(rows).mapInPandas(run, "doc_id bigint, text_key bigint, print bigint")
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:

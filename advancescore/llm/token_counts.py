@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from advancescore.llm.tokens import Encoder, pieces_of, tokenizer_folder
+from advancescore.session import with_bounded_batches
 
 #: Characters in one leaf, about: the pre-tokens that an edit inside it has encoded again.
 LEAF_CHARS = 96
@@ -125,4 +126,4 @@ def recount_edited(docs: DataFrame, folder: str | None = None, id_col: str = "do
     whole = F.transform(given, lambda e: F.struct(*[F.coalesce(e[c], F.lit(d)).alias(c) for c, d in (("start", 0), ("length", 0), ("replacement", ""))]))
     kept = F.col(tree_col).cast("binary") if tree_col else F.lit(None).cast("binary")
     columns = (F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"), whole.alias("edits"), kept.alias("tree"))
-    return docs.select(*columns).mapInPandas(run, SCHEMA)
+    return with_bounded_batches(docs.select(*columns)).mapInPandas(run, SCHEMA)
