@@ -28,7 +28,7 @@ WINDOW = 2048
 UNIT = 16
 #: Pieces that are packed together.
 BLOCK = 4096
-SCHEMA = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
+SCHEMA = "doc_id string, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
 @lru_cache(maxsize=2)
@@ -188,7 +188,7 @@ def pack_documents(
             if not len(batch):
                 continue
             packer = packer or Packer(int(batch["task"].iloc[0]) << 36, window, unit, block)
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 packer.add(doc_id, np.append(encoder.ids(text), np.uint32(end_id)))
                 if len(packer.rows) >= 1024:
                     yield table(packer)
@@ -198,7 +198,8 @@ def pack_documents(
 
     def table(packer: Packer) -> pd.DataFrame:
         rows, packer.rows = packer.rows, []
-        return pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+        return pd.DataFrame(rows, columns=names)
 
-    columns = (F.spark_partition_id().alias("task"), F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return with_bounded_batches(docs.select(*columns)).mapInPandas(run, SCHEMA)
+    # ids pass through Python as text: pandas would turn a column with NULLs into floats
+    columns = (F.spark_partition_id().alias("task"), F.col(id_col).cast("bigint").cast("string").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return with_bounded_batches(docs.select(*columns)).mapInPandas(run, SCHEMA).withColumn("doc_id", F.col("doc_id").cast("bigint"))

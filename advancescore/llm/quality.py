@@ -37,7 +37,7 @@ WHITE_SPACE = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
 
 SCHEMA = (
-    "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
+    "doc_id string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
     "base_failed boolean, kept boolean, ratio double, chunks bigint, chunks_outside bigint"
 )
 
@@ -123,5 +123,6 @@ def compression_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    return with_bounded_batches(rows).mapInPandas(run, SCHEMA)
+    # ids pass through Python as text: pandas would turn a column with NULLs into floats
+    rows = docs.select(F.col(id_col).cast("bigint").cast("string").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    return with_bounded_batches(rows).mapInPandas(run, SCHEMA).withColumn("doc_id", F.col("doc_id").cast("bigint"))

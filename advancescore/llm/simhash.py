@@ -51,9 +51,10 @@ def fingerprinted(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_co
             prints = np.array([fingerprint(t, shingle) for t in batch["text"]], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "text_key": batch["text_key"], "print": prints.view(np.int64)})
 
+    # ids pass through Python as text: pandas would turn a column with NULLs into floats
     text = F.col(text_col).cast("string")
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
-    return with_bounded_batches(rows).mapInPandas(run, "doc_id bigint, text_key bigint, print bigint")
+    rows = docs.select(F.col(id_col).cast("bigint").cast("string").alias("doc_id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    return with_bounded_batches(rows).mapInPandas(run, "doc_id string, text_key bigint, print bigint").withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def bit_planes(prints: np.ndarray) -> np.ndarray:

@@ -20,7 +20,7 @@ from advancescore.session import with_bounded_batches
 
 #: Characters in one leaf, about: the pre-tokens that an edit inside it has encoded again.
 LEAF_CHARS = 96
-SCHEMA = "doc_id bigint, tokens_before bigint, tokens_after bigint, n_chars bigint, chars_encoded_again bigint, tree binary"
+SCHEMA = "doc_id string, tokens_before bigint, tokens_after bigint, n_chars bigint, chars_encoded_again bigint, tree binary"
 EDITS = "array<struct<start:int,length:int,replacement:string>>"
 
 
@@ -120,10 +120,11 @@ def recount_edited(docs: DataFrame, folder: str | None = None, id_col: str = "do
                     text, n = tree.edit(text, e["start"], e["length"], e["replacement"], encoder)
                     again += n
                 rows.append((doc_id, before, tree.tokens, tree.chars, again, tree.to_bytes()))
-            yield pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=names)
 
     given = F.coalesce(F.filter(F.col(edits_col).cast(EDITS), lambda e: e.isNotNull()), F.array().cast(EDITS))
     whole = F.transform(given, lambda e: F.struct(*[F.coalesce(e[c], F.lit(d)).alias(c) for c, d in (("start", 0), ("length", 0), ("replacement", ""))]))
     kept = F.col(tree_col).cast("binary") if tree_col else F.lit(None).cast("binary")
-    columns = (F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"), whole.alias("edits"), kept.alias("tree"))
-    return with_bounded_batches(docs.select(*columns)).mapInPandas(run, SCHEMA)
+    # ids pass through Python as text: pandas would turn a column with NULLs into floats
+    columns = (F.col(id_col).cast("bigint").cast("string").alias("doc_id"), F.col(text_col).cast("string").alias("text"), whole.alias("edits"), kept.alias("tree"))
+    return with_bounded_batches(docs.select(*columns)).mapInPandas(run, SCHEMA).withColumn("doc_id", F.col("doc_id").cast("bigint"))

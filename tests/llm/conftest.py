@@ -22,7 +22,7 @@ def odd_rows() -> list[tuple]:
     """Documents with NULLs, empty and very long texts, copies, repeated rows and repeated ids."""
     texts = [invented_prose(k, 30 + 7 * k) for k in range(40)] + [None, "", " \n ", "word", invented_prose(99, 30_000), "a" * 50_000, invented_prose(1, 37), invented_prose(1, 37)]
     rows = [(k, t, "xx" if k % 5 else None, f"src{k % 4}" if k % 7 else None, len(t or "")) for k, t in enumerate(texts)]
-    rows += [(3, "the same id with another text", "xx", "src1", 29), (None, invented_prose(5, 50), "xx", "src1", 0), (None, None, None, None, None), rows[6], rows[6]]
+    rows += [(3, "the same id with another text", "xx", "src1", 29), (2**62 + 1, "an id beyond exact floats", "xx", "src1", 25), (None, invented_prose(5, 50), "xx", "src1", 0), (None, None, None, None, None), rows[6], rows[6]]
     # the last three columns clash with names that operators use
     return [(*r, 9, "r", "s") for r in rows]
 

@@ -68,13 +68,13 @@ def brute_ring(shards, rows):
 
 
 def test_shards_are_balanced_whole_and_gapless(spark, odd_docs, odd_rows):
-    placed = ring.shard_on_ring(odd_docs, shards=7).toPandas()
+    placed = ring.shard_on_ring(odd_docs, shards=7).withColumn("doc_id", F.col("doc_id").cast("string")).toPandas()
     assert len(placed) == len(odd_rows)
     slots = placed.groupby("shard")["slot"].apply(sorted)
     assert all(s == list(range(len(s))) for s in slots)
     assert sorted(map(len, slots)) == sorted(brute_ring(7, len(odd_rows)))
     expected = Counter((r[0], len((r[1] or "").encode()) + 16, zlib.crc32((r[1] or "").encode())) for r in odd_rows)
-    assert Counter((None if i != i else int(i), s, c) for i, s, c in zip(placed["doc_id"], placed["size"], placed["text_crc32"], strict=True)) == expected
+    assert Counter((None if i is None else int(i), s, c) for i, s, c in zip(placed["doc_id"], placed["size"], placed["text_crc32"], strict=True)) == expected
 
 
 def test_one_key_on_most_rows_spills_over(spark):
@@ -147,7 +147,7 @@ def test_planned_repeats_never_exceed_the_histogram():
 
 def test_packed_pieces_give_back_every_document(odd_docs, odd_rows, no_docs):
     window = 64
-    pieces = packing.pack_documents(odd_docs, window=window, unit=4, block=16).toPandas()
+    pieces = packing.pack_documents(odd_docs, window=window, unit=4, block=16).withColumn("doc_id", F.col("doc_id").cast("string")).toPandas()
     encoder = Encoder(tokenizer_folder())
     by_sequence = pieces.sort_values("offset").groupby("sequence_id")
     for _, s in by_sequence:
@@ -156,12 +156,12 @@ def test_packed_pieces_give_back_every_document(odd_docs, odd_rows, no_docs):
     assert pieces["length"].sum() / (by_sequence.ngroups * window) > 0.9
     ids = defaultdict(list)
     for p in pieces.sort_values("start").itertuples():
-        ids[p.doc_id if p.doc_id == p.doc_id else None].append((p.start, p.doc_tokens, p.ids))
+        ids[p.doc_id].append((p.start, p.doc_tokens, p.ids))
     for doc_id, text, *_ in odd_rows:
         if doc_id is not None and doc_id not in (3, 6):  # these ids occur more than once
             expected = [*encoder.ids(text), 1]
-            assert np.frombuffer(b"".join(i for _, _, i in ids[doc_id]), dtype="<u4").tolist() == expected
-            assert {n for _, n, _ in ids[doc_id]} == {len(expected)}
+            assert np.frombuffer(b"".join(i for _, _, i in ids[str(doc_id)]), dtype="<u4").tolist() == expected
+            assert {n for _, n, _ in ids[str(doc_id)]} == {len(expected)}
     total = sum(len(encoder.ids(r[1])) + 1 for r in odd_rows)
     assert pieces["length"].sum() == total
     assert packing.pack_documents(no_docs).count() == 0
