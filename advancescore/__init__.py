@@ -15,7 +15,6 @@ Layout:
   output).
 * ``plans`` - the jobs: each composes sources and operators into one query
   over a folder of tables and returns a DataFrame.
-* ``streaming`` - incremental ingestion of monthly extracts as they arrive.
 """
 
 __version__ = "0.1.0"

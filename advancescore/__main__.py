@@ -1,5 +1,6 @@
 """Command line: run one job over a folder of stored tables.
 
+    python -m advancescore import --csv /data/csv --tables /data/extracts
     python -m advancescore list
     python -m advancescore run cohort_outcomes --tables /data/extracts
     python -m advancescore run subscriber_wide --tables /data/extracts --out /data/exports --name raw_04.csv
@@ -18,6 +19,7 @@ import sys
 from advancescore.plans.catalog import AUDITS, JOBS
 from advancescore.session import build_session
 from advancescore.sources.csv import csv_named_sink
+from advancescore.sources.ingest import import_csv_tables
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -33,12 +35,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     run.add_argument("--master", help="Spark master, e.g. local[8]")
     run.add_argument("--audit", action="store_true", help="print the job's row-count audit first")
+    load = sub.add_parser("import", help="turn headed CSV extracts into the tables that the jobs read")
+    load.add_argument("--csv", required=True, help="folder holding <table>.csv files or folders")
+    load.add_argument("--tables", required=True, help="folder for the <table>.parquet tables")
+    load.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
     spark = build_session(master=args.master)
+    if args.command == "import":
+        import_csv_tables(spark, args.csv, args.tables)
+        return 0
     if args.audit:
         audit = AUDITS.get(args.job)
         if audit is None:

@@ -121,9 +121,10 @@ def revenue_threshold(multiple: float = 1.5, revenue: Sequence[str] = REVENUE, a
     return flag(f"{_avg3(revenue)} >= {_d(amount)} * {_num(multiple)}", [*revenue, amount])
 
 
-def scratch_threshold(multiple: int = 2, topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT) -> Column:
-    """``scratchThreshold``: avg3(Top) >= multiple * d, in integers."""
-    return flag(f"{_avg3(topup)} >= CAST({int(multiple)} AS BIGINT) * {_d(amount)}", [*topup, amount])
+def scratch_threshold(multiple: float = 2, topup: Sequence[str] = TOPUP_VALUE, amount: str = AMOUNT) -> Column:
+    """``scratchThreshold``: avg3(Top) >= multiple * d, in integers if the multiple is whole."""
+    times = f"CAST({int(multiple)} AS BIGINT)" if float(multiple).is_integer() else _num(multiple)
+    return flag(f"{_avg3(topup)} >= {times} * {_d(amount)}", [*topup, amount])
 
 
 def recent_stability(periods: Sequence[str], share: float = 0.8) -> Column:

@@ -62,11 +62,14 @@ def outer_join_many(dfs: Sequence[DataFrame], key: str = "ISDN") -> DataFrame:
     cols = _output_columns(dfs, key)
     if len(dfs) == 1:
         return dfs[0].select(*cols)
+    keyed = [df.where(F.col(key).isNotNull()) for df in dfs]
     if len(dfs) == 2:
-        return dfs[0].join(dfs[1], key, "full").select(*cols)
-    out = key_spine(dfs, key)
-    for df in dfs:
-        out = out.join(df.where(F.col(key).isNotNull()), key, "left")
+        out = keyed[0].join(keyed[1], key, "full")
+    else:
+        out = key_spine(dfs, key)
+        for df in keyed:
+            out = out.join(df, key, "left")
+    # rows without a key match nothing; joined, they would all be shuffled to one task
     null_rows = _union_all([df.where(F.col(key).isNull()) for df in dfs])
     return _union_all([out.select(*cols), null_rows]).select(*cols)
 

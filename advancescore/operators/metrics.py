@@ -11,17 +11,22 @@ curve point is ``(TP(t) - pos(t), FP(t) - neg(t))``.  The cumulative counts are
 computed without a single-task window: distinct scores are cut into buckets at
 approximate quantiles, running sums are taken within each bucket in
 parallel, and each bucket is offset by the totals of the buckets above it (a
-table with one row per bucket).
+table with one row per bucket).  The plan is the same for every size of input.
 """
 
 from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from advancescore.session import staged
+
 LABELS = (0, 1)
+#: Ranges of scores that the running counts of a curve are taken in.
+RANGES = 64
 
 
 def _count(cond: Column) -> Column:
@@ -153,33 +158,34 @@ def score_counts(df: DataFrame, label: str, score: str) -> DataFrame:
     )
 
 
-def cumulative_from_top(
-    g: DataFrame, columns=("pos", "neg", "one"), rows_per_bucket: int = 1_000_000, relative_error: float = 1e-4
-) -> DataFrame:
+def range_splits(scored: DataFrame, parts: int, relative_error: float) -> list[float]:
+    """Borders of about ``parts`` ranges of ``score`` with equal numbers of rows.
+
+    A score that fills a whole range by itself gets one that holds nothing else.
+    """
+    found = scored.approxQuantile("score", [i / parts for i in range(1, parts)], relative_error)
+    repeated = {a for a, b in zip(found, found[1:]) if a == b}
+    cuts = {*found, *(math.nextafter(c, math.inf) for c in repeated)}
+    return [-math.inf, *sorted(cuts or {0.0}), math.inf]
+
+
+def in_ranges(scored: DataFrame, splits: list[float]) -> DataFrame:
+    """Add ``_b``, the number of the range that ``score`` lies in."""
+    return Bucketizer(splits=splits, inputCol="score", outputCol="_b").transform(scored)
+
+
+def cumulative_from_top(g: DataFrame, columns=("pos", "neg", "one"), ranges: int = RANGES) -> DataFrame:
     """Add ``cum_<c>`` (sum over all scores >= this one) and ``tot_<c>`` for each column.
 
-    ``g`` holds one row per distinct ``score``.  When it has more rows than
-    ``rows_per_bucket``, scores are cut at approximate quantiles into buckets
-    (``Bucketizer``: a binary search per row), the running sums run within each
-    bucket in parallel, and each bucket is offset by the totals of the buckets
-    above it - a table with one row per bucket, so its size is known before it
-    is broadcast.
+    ``g`` holds one row per distinct ``score``.  Scores are cut at approximate
+    quantiles into ``ranges``, the running sums run within each range in
+    parallel, and each range is offset by the totals of the ranges above it -
+    a table with one row per range, which bounds what is broadcast.  Larger
+    clusters take more ranges.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    n = g.count()
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    if buckets == 1:
-        bucketed = g.withColumn("_b", F.lit(0.0))
-    else:
-        probs = [i / buckets for i in range(1, buckets)]
-        cuts = sorted(set(g.approxQuantile("score", probs, relative_error)))
-        splits = [-math.inf, *cuts, math.inf]
-        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="_b").transform(g)
+    bucketed = in_ranges(g, range_splits(g, ranges, 0.1 / ranges))
     within = Window.partitionBy("_b").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.select(
-        "*", *[F.sum(c).over(within).alias(f"_l_{c}") for c in columns]
-    )
+    local = bucketed.select("*", *[F.sum(c).over(within).alias(f"_l_{c}") for c in columns])
     totals = bucketed.groupBy("_b").agg(*[F.sum(c).alias(f"_t_{c}") for c in columns])
     above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy(F.lit(0))
@@ -196,17 +202,18 @@ def cumulative_from_top(
     )
 
 
-def _curve(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
-    return cumulative_from_top(score_counts(df, label, score).withColumn("one", F.lit(1)), **kw)
+def _curve(df: DataFrame, label: str, score: str, ranges: int = RANGES) -> DataFrame:
+    """Cumulative counts per distinct score; the scored rows are read once."""
+    return cumulative_from_top(staged(score_counts(df, label, score).withColumn("one", F.lit(1))), ranges=ranges)
 
 
-def roc_points(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
+def roc_points(df: DataFrame, label: str, score: str, ranges: int = RANGES) -> DataFrame:
     """``POINT, FPR, TPR``: (0, 0), then ``(FP(t)/N, TP(t)/P)`` per distinct score descending, then (1, 1).
 
     Rates are NULL when there are no negatives (FPR) or no positives (TPR).
     """
-    g = score_counts(df, label, score)
-    cum = cumulative_from_top(g.withColumn("one", F.lit(1)), **kw)
+    g = staged(score_counts(df, label, score).withColumn("one", F.lit(1)))
+    cum = cumulative_from_top(g, ranges=ranges)
 
     def rate(num: Column, den: Column) -> Column:
         return F.when(den > 0, num.cast("double") / den)
@@ -236,23 +243,29 @@ def roc_points(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
     return ends.unionByName(mid)
 
 
-def area_under_roc(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
+def _wins(cum_pos: Column) -> Column:
+    """Twice the pairs won by positives against this score's negatives, as doubles: the product outgrows 64 bits."""
+    return F.col("neg").cast("double") * (2.0 * cum_pos.cast("double") - F.col("pos").cast("double"))
+
+
+def area_of_curve(cum: DataFrame) -> DataFrame:
+    """``AUROC`` from rows with ``pos``, ``neg`` and ``cum_pos`` per score or per range of scores."""
+    p, n = F.sum("pos").cast("double"), F.sum("neg").cast("double")
+    return cum.agg(F.when((p > 0) & (n > 0), F.sum(_wins(F.col("cum_pos"))) / (2.0 * p * n)).alias("AUROC"))
+
+
+def area_under_roc(df: DataFrame, label: str, score: str, ranges: int = RANGES) -> DataFrame:
     """``AUROC``: trapezoid area under the ROC points; ties count one half; NULL without both labels.
 
     Equals the share of (positive, negative) pairs where the positive scores
     higher, ties counting one half.
     """
-    cum = _curve(df, label, score, **kw)
-    area = F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos")))
-    p, n = F.sum("pos"), F.sum("neg")
-    return cum.agg(
-        F.when((p > 0) & (n > 0), area.cast("double") / (2.0 * p.cast("double") * n.cast("double"))).alias("AUROC")
-    )
+    return area_of_curve(_curve(df, label, score, ranges))
 
 
-def area_under_pr(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
+def area_under_pr(df: DataFrame, label: str, score: str, ranges: int = RANGES) -> DataFrame:
     """``AUPRC``: trapezoid area over recall, starting at (0, precision of the top score); NULL without positives."""
-    cum = _curve(df, label, score, **kw)
+    cum = _curve(df, label, score, ranges)
     tp, fp = F.col("cum_pos").cast("double"), F.col("cum_neg").cast("double")
     prec = tp / (tp + fp)
     prev_tp, prev_fp = tp - F.col("pos"), fp - F.col("neg")
@@ -262,33 +275,17 @@ def area_under_pr(df: DataFrame, label: str, score: str, **kw) -> DataFrame:
     return cum.agg(F.when(p > 0, area / p.cast("double")).alias("AUPRC"))
 
 
-def binned_area_under_roc(
-    df: DataFrame, label: str, score: str, bins: int = 2000, tolerance: float = 0.005, relative_error: float = 1e-4
-) -> DataFrame:
-    """``AUROC`` estimated from score bins, for very large scored sets.
+def binned_area_under_roc(df: DataFrame, label: str, score: str, bins: int = 2000) -> DataFrame:
+    """``AUROC`` estimated from score bins, for very large scored sets; NULL without both labels.
 
-    Scores are cut at ``bins`` approximate quantiles; pairs in different bins
-    are ordered by bin and pairs in the same bin count one half.  The error is
-    at most ``sum_b pos_b * neg_b / (2 P N)``; that bound is computed with the
-    bins and, when it exceeds ``tolerance``, the exact area is returned
-    instead.  Only the per-bin table (one row per bin) is windowed.
+    Scores are cut at ``bins`` approximate quantiles, and a score that many
+    rows share has a bin of its own.  Pairs in different bins are ordered by
+    bin and pairs in one bin count one half, which is exact for shared scores;
+    other bins hold at most about two ``bins``-ths of the rows, so the error is
+    at most about ``2 / bins``.  Only the table of bins is windowed.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    y = F.col(label)
-    scored = df.select(F.col(score).cast("double").alias("score"), y.alias("_y"))
-    probs = [i / bins for i in range(1, bins)]
-    cuts = sorted(set(scored.approxQuantile("score", probs, relative_error)))
-    splits = [-math.inf, *cuts, math.inf]
-    binned = Bucketizer(splits=splits, inputCol="score", outputCol="_b", handleInvalid="keep").transform(scored)
+    scored = df.select(F.col(score).cast("double").alias("score"), F.col(label).alias("_y"))
+    binned = in_ranges(scored, range_splits(scored, bins, 0.1 / bins))
     per_bin = binned.groupBy("_b").agg(_count(F.col("_y") == 1).alias("pos"), _count(F.col("_y") == 0).alias("neg"))
-    cum = cumulative_from_top(per_bin.withColumnRenamed("_b", "score"), columns=("pos", "neg"))
-    p, n = F.sum("pos").cast("double"), F.sum("neg").cast("double")
-    est = cum.agg(
-        F.when((p > 0) & (n > 0), F.sum(F.col("neg") * (2 * F.col("cum_pos") - F.col("pos"))) / (2.0 * p * n)).alias("AUROC"),
-        F.when((p > 0) & (n > 0), F.sum(F.col("pos") * F.col("neg")) / (2.0 * p * n)).alias("BOUND"),
-    )
-    bound = est.select("BOUND").first()["BOUND"]
-    if bound is not None and bound > tolerance:
-        return area_under_roc(df, label, score)
-    return est.select("AUROC")
+    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    return area_of_curve(per_bin.withColumn("cum_pos", F.sum("pos").over(above)))

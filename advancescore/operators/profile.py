@@ -151,25 +151,15 @@ def exact_quantiles(
 
 
 def numeric_profile(
-    df: DataFrame,
-    columns: Sequence[str] | None = None,
-    exact: bool = True,
-    accuracy: int = 10000,
-    distributed_quantiles: bool = False,
+    df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000, ranges: int = 64
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of every numeric column.
 
-    Values that are NULL or NaN are left out.  Quartiles:
-
-    * ``exact=True`` (default): linear interpolation between order statistics
-      at ``p (n - 1)`` with Spark ``percentile``, whose buffer holds one entry
-      per distinct value of a column - fine for the integer money and count
-      measures of subscriber tables;
-    * ``distributed_quantiles=True``: the same exact values from
-      ``exact_quantiles``, which never holds a column's distinct values in one
-      task - for very high-cardinality columns, at the cost of more stages;
-    * ``exact=False``: ``percentile_approx`` with relative rank error
-      ``1 / accuracy`` and bounded memory.
+    Values that are NULL or NaN are left out.  Quartiles interpolate between
+    order statistics at ``p (n - 1)`` (``exact_quantiles``: a column's values are
+    counted in ``ranges`` parts, never in one task; larger clusters take more).
+    With ``exact=False`` they are ``percentile_approx`` with relative rank error
+    ``1 / accuracy``, which takes fewer stages.
 
     The table is unpivoted on the fly into ``(column, value)`` pairs and
     grouped by column, so partial aggregates combine map-side and each
@@ -194,17 +184,12 @@ def numeric_profile(
         F.max("v").alias("MAX"),
     ]
     names = ("Q25", "Q50", "Q75")
-    if exact and distributed_quantiles:
-        stats = long.groupBy("COLUMN_NAME").agg(*aggs, *range_cuts(long))
-        quartiles = exact_quantiles(long, cuts=stats).select(
-            "COLUMN_NAME", *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)]
-        )
+    if exact:
+        stats = long.groupBy("COLUMN_NAME").agg(*aggs, *range_cuts(long, ranges))
+        quartiles = exact_quantiles(long, buckets=ranges, cuts=stats).select("COLUMN_NAME", *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)])
         # ``quartiles`` has one row per profiled column.
         stats = stats.join(F.broadcast(quartiles), "COLUMN_NAME", "left")
     else:
-        probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-        q = F.percentile("v", probs) if exact else F.percentile_approx("v", probs, accuracy)
-        stats = long.groupBy("COLUMN_NAME").agg(*aggs, q.alias("_q")).select(
-            "*", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)]
-        )
+        quartiles = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
+        stats = long.groupBy("COLUMN_NAME").agg(*aggs, quartiles.alias("_q")).select("*", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
     return stats.select("COLUMN_NAME", "COUNT", "MEAN", "STD", "MIN", "Q25", "Q50", "Q75", "MAX")

@@ -44,11 +44,6 @@ def suffixed(name: str, suffix: str) -> str:
     return f"{name}_{suffix}" if suffix else name
 
 
-def period_columns(measures: Sequence[str], suffixes: Sequence[str]) -> list[str]:
-    """Wide column names, period-major: ``[m_s for s in suffixes for m in measures]``."""
-    return [suffixed(m, s) for s in suffixes for m in measures]
-
-
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -63,6 +63,9 @@ JOBS = {
     "cohort_outcomes": eligibility.cohort_outcomes,
     "ever_loan_cohort_outcomes": eligibility.ever_loan_cohort_outcomes,
     "rule_outcomes": eligibility.rule_outcomes,
+    "rule_lift_by_cohort": eligibility.rule_lift_by_cohort,
+    "policy_threshold_sweep": eligibility.policy_threshold_sweep,
+    "loan_vintages": monthly.loan_vintages,
     # Audits and profiles
     "row_count_audit": profiling.row_count_audit,
     "distinct_subscribers": profiling.distinct_subscribers,
@@ -96,8 +99,7 @@ JOBS = {
     "logistic_tuned_model": modelling.logistic_tuned_model,
     "batch_score": modelling.batch_score,
     "model_roundtrip": modelling.model_roundtrip,
-    "forest_tune": modelling.forest_tune,
-    "forest_tuned_model": modelling.forest_tuned_model,
+    "forest_search": modelling.forest_search,
     "forest_on_columns": modelling.forest_on_columns,
     "top_feature_importance": modelling.top_feature_importance,
     # Exports
@@ -107,8 +109,9 @@ JOBS = {
 }
 
 
-# Row-count audits printed before a job's result.
+# What is printed before a job's result: row counts, or the rows behind a report.
 AUDITS = {
+    "dormant_by_amount": two_period.preview_rows,
     "subscriber_wide": profiling.row_count_audit,
     "loan_refund_wide": monthly.loan_slice_audit,
     "attach_labels": two_period.two_period_row_count_audit,

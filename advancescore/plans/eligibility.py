@@ -71,6 +71,48 @@ def rule_value_counts(
     return wide.selectExpr(f"`{cohort}` AS SEGMENT", f"inline(array({', '.join(cells)}))")
 
 
+def rule_lift(df: DataFrame, rule_names: Sequence[str], cohort: str = "SEGMENT", status: str = "STATUS", amount: str = "AMOUNT") -> DataFrame:
+    """Per cohort and rule: positive rates of requests with flag 1 and flag 0, their ratio and the rule's rank.
+
+    Rules are ranked within a cohort by the distance between the two rates.
+    Only rows with a positive amount count, but every cohort of ``df`` appears.
+    """
+    aggs, cells = [], []
+    for i, r in enumerate(rule_names):
+        for v in (0, 1):
+            aggs.append(F.expr(f"count_if(`{r}` = {v} AND `{amount}` > 0) AS n{i}_{v}"))
+            aggs.append(F.expr(f"count_if(`{r}` = {v} AND `{amount}` > 0 AND `{status}` = 1) AS p{i}_{v}"))
+        cells.append(f"struct('{r}' AS RULE, n{i}_1 AS FLAGGED, n{i}_0 AS UNFLAGGED, p{i}_1 / nullif(n{i}_1, 0) AS FLAGGED_RATE, p{i}_0 / nullif(n{i}_0, 0) AS UNFLAGGED_RATE)")
+    rates = df.groupBy(cohort).agg(*aggs).selectExpr(f"`{cohort}` AS SEGMENT", f"inline(array({', '.join(cells)}))")
+    distance = "round(abs(FLAGGED_RATE - UNFLAGGED_RATE), 9)"
+    return rates.selectExpr(
+        "*",
+        "FLAGGED_RATE / nullif(UNFLAGGED_RATE, 0) AS LIFT",
+        f"CASE WHEN {distance} IS NOT NULL THEN rank() OVER (PARTITION BY SEGMENT ORDER BY {distance} DESC NULLS LAST) END AS RULE_RANK",
+    )
+
+
+def threshold_sweep(
+    df: DataFrame, revenue_multiples: Sequence[float], scratch_multiples: Sequence[float], cohort: str = "SEGMENT", status: str = "STATUS", amount: str = "AMOUNT"
+) -> DataFrame:
+    """Per cohort and pair of threshold multiples: rows passing the policy, positives and requests among them.
+
+    All pairs are counted in one aggregate over the flagged rows.
+    """
+    flags = {f"_revenue_{i}": R.revenue_threshold(m) for i, m in enumerate(revenue_multiples)}
+    flags |= {f"_scratch_{i}": R.scratch_threshold(m) for i, m in enumerate(scratch_multiples)}
+    aggs, cells = [], []
+    for i, revenue in enumerate(revenue_multiples):
+        for j, scratch in enumerate(scratch_multiples):
+            swapped = {"revenueThreshold": f"_revenue_{i}", "scratchThreshold": f"_scratch_{j}"}
+            passing = R.policy_sql([[swapped.get(f, f) for f in group] for group in R.POLICY_GROUPS])
+            counts = {"ELIGIBLE": "true", "POSITIVE": f"`{status}` = 1", "REQUESTS": f"`{amount}` > 0"}
+            aggs += [F.expr(f"count_if(({passing}) AND {also}) AS {name}_{i}_{j}") for name, also in counts.items()]
+            named = ", ".join(f"{name}_{i}_{j} AS {name}" for name in counts)
+            cells.append(f"struct({float(revenue)}D AS REVENUE_MULTIPLE, {float(scratch)}D AS SCRATCH_MULTIPLE, {named})")
+    return df.withColumns(flags).groupBy(cohort).agg(*aggs).selectExpr(f"`{cohort}` AS SEGMENT", f"inline(array({', '.join(cells)}))")
+
+
 # Queries ---------------------------------------------------------------------------------
 
 
@@ -176,3 +218,17 @@ def rule_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, rule and flag value: rows and positive rows, one rule at a time."""
     flags = R.all_rules()
     return rule_value_counts(add_flags(subscriber_table(spark, tables_dir), flags), list(flags))
+
+
+def rule_lift_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, how well each rule separates good requests from bad ones."""
+    flags = R.all_rules()
+    return rule_lift(add_flags(subscriber_table(spark, tables_dir), flags), list(flags))
+
+
+SWEPT_MULTIPLES = (1.0, 1.5, 2.0, 2.5, 3.0)
+
+
+def policy_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cohort, what the policy would let through at other revenue and top-up thresholds."""
+    return threshold_sweep(add_flags(subscriber_table(spark, tables_dir)), SWEPT_MULTIPLES, SWEPT_MULTIPLES)

@@ -15,9 +15,12 @@ from advancescore.sources.csv import csv_scan
 
 
 def export_and_read_back(df: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write ``df`` as one named CSV file in ``folder`` and read that file back with ``df``'s schema."""
+    """Write ``df`` as one named CSV file in ``folder`` and read that file back with ``df``'s schema.
+
+    Text may hold line breaks, so the file is read as one stream.
+    """
     path = write_named(df, folder, name)
-    return csv_scan(df.sparkSession, path, schema=df.schema)
+    return csv_scan(df.sparkSession, path, schema=df.schema, multi_line=True)
 
 
 def csv_named_sink(

@@ -15,13 +15,9 @@ from pyspark.sql import functions as F
 from advancescore.operators.splits import exact_holdout, hash_folds, hash_split
 from advancescore.plans.eligibility import ever_loan_subscribers
 from advancescore.plans.periods import THREE_MONTHS
+from advancescore.session import staged
 from advancescore.sources.tables import read_table
 
-MODEL_INPUT_COLUMNS = [
-    "ISDN", "SEX", "SUB_AGE", "AMOUNT", "MONTH_ACTIVE", "AMOUNT_TOPUP_AVG_MONTH",
-    "AMOUNT_TOPUP_MONTH_CHECK", "ARPU_EACH_MONTH", "ARPU_AVG", "STATUS",
-]
-
 # Schema of a stored model input file, bound to its columns by position.
 MODEL_INPUT_SCHEMA = (
     "ISDN string, SEX string, SUB_AGE bigint, AMOUNT bigint, MONTH_ACTIVE bigint, AMOUNT_TOPUP_AVG_MONTH double, "
@@ -108,8 +104,12 @@ def fold_assignment(spark: SparkSession, tables_dir: str, fold_seed: int = FOLD_
 
 
 def ever_borrower_holdout(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
-    """Ever-borrower wide rows with exactly ``ceil(0.3 n)`` test rows by seeded key hash."""
-    return exact_holdout(ever_loan_subscribers(spark, tables_dir), "ISDN", 0.3, seed)
+    """Ever-borrower wide rows with exactly ``ceil(0.3 n)`` test rows by seeded key hash.
+
+    The rows are assembled once and kept in the shared checkpoint folder: the
+    ranking, the counts and any later model read them from there.
+    """
+    return exact_holdout(staged(ever_loan_subscribers(spark, tables_dir)), "ISDN", 0.3, seed)
 
 
 def exact_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:

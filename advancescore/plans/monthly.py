@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from advancescore.operators.columns import fill_zero, rename_positional, select_drop
@@ -140,3 +140,29 @@ def outer_join_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
         ],
         "ISDN",
     )
+
+
+def vintages(loan_history: DataFrame) -> DataFrame:
+    """Money lent and repaid by the month of a subscriber's first advance and the months since then.
+
+    Rows are summed per subscriber and month first, so neither a repeated key
+    nor the missing one gathers rows in one task.  Rows without a subscriber,
+    or of one who never took an advance, form one group of their own.
+    """
+    monthly = loan_history.groupBy("isdn", F.trunc("date_trunc", "month").alias("month")).agg(
+        F.sum("loan_money").alias("lent"), F.sum("refund_money").alias("repaid"), F.max("loan").alias("loan")
+    )
+    first = F.min(F.expr("IF(loan > 0 AND isdn IS NOT NULL, month, NULL)")).over(Window.partitionBy("isdn"))
+    since = "CAST((year(month) - year(VINTAGE)) * 12 + month(month) - month(VINTAGE) AS INT)"
+    groups = monthly.withColumn("VINTAGE", first).withColumn("MONTHS_SINCE", F.expr(since)).groupBy("VINTAGE", "MONTHS_SINCE").agg(
+        F.countDistinct("isdn").alias("SUBSCRIBERS"),
+        F.coalesce(F.sum("lent"), F.lit(0)).alias("LOAN_MONEY"),
+        F.coalesce(F.sum("repaid"), F.lit(0)).alias("REFUND_MONEY"),
+    )
+    so_far = "OVER (PARTITION BY VINTAGE ORDER BY MONTHS_SINCE ROWS UNBOUNDED PRECEDING)"
+    return groups.selectExpr("*", f"sum(REFUND_MONEY) {so_far} / CAST(nullif(sum(LOAN_MONEY) {so_far}, 0) AS DOUBLE) AS REPAID_SHARE")
+
+
+def loan_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow each month's new borrowers: what they were lent and have repaid since."""
+    return vintages(read_table(spark, tables_dir, "loan_history"))

@@ -15,6 +15,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from advancescore.operators.columns import file_tag, select_drop, suffix_columns
@@ -52,22 +53,38 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType | str
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
-    """Paths of the ``*.csv`` files directly in ``folder``, sorted by name.
+    """Paths of the ``*.csv`` files directly in ``folder`` (any file system that Spark reads), sorted by name."""
+    fs, path = _fs(spark, folder)
+    files = [s.getPath() for s in fs.listStatus(path) if s.isFile() and s.getPath().getName().endswith(".csv")]
+    return sorted((f.toString() for f in files), key=lambda f: f.rsplit("/", 1)[-1])
 
-    Listing uses the ``binaryFile`` source with only its ``path`` column, so no
-    file content is read; the list has one entry per file.
+
+def _tagged_files(spark: SparkSession, folder: str, tag: Callable[[str], str]) -> dict[str, str]:
+    """Tag and path of each CSV file of a folder, in name order; no files or a repeated tag is an error."""
+    files = list_csv_files(spark, folder)
+    if not files:
+        raise FileNotFoundError(f"no CSV files directly in {folder}")
+    tags = [tag(f.rsplit("/", 1)[-1]) for f in files]
+    repeated = sorted({t for t in tags if tags.count(t) > 1})
+    if repeated:
+        raise ValueError(f"files in {folder} share tags {repeated}; every file needs its own tag")
+    return dict(zip(tags, files))
+
+
+def csv_folder_totals(
+    spark: SparkSession, folder: str, key: str, measures: Sequence[str], schema: T.StructType | str | None = None, tag: Callable[[str], str] = file_tag
+) -> DataFrame:
+    """One row per non-NULL ``key``: the sums of ``measures`` in every CSV file of a folder, suffixed with its tag.
+
+    Each file is summed before the join, so a key that is repeated in every
+    file, like a shared service line, still gives one row.  A file without the
+    key gives NULL.
     """
-    listing = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "false")
-        .load(folder)
-        .select("path")
-    )
-    paths = [r["path"] for r in listing.collect()]
-    parent = folder.rstrip("/").removeprefix("file:")
-    direct = [p for p in paths if p.removeprefix("file:").rsplit("/", 1)[0].rstrip("/") == parent]
-    return sorted(direct, key=lambda p: p.rsplit("/", 1)[-1])
+    tables = []
+    for t, f in _tagged_files(spark, folder, tag).items():
+        rows = csv_scan(spark, f, schema).where(F.col(key).isNotNull())
+        tables.append(rows.groupBy(key).agg(*[F.sum(m).alias(f"{m}_{t}") for m in measures]))
+    return outer_join_many(tables, key)
 
 
 def csv_folder_join(
@@ -87,14 +104,8 @@ def csv_folder_join(
     result with join type ``how``.  Nothing is filled.  An empty folder or two
     files with the same tag is an error.
     """
-    files = list_csv_files(spark, folder)
-    if not files:
-        raise FileNotFoundError(f"no CSV files directly in {folder}")
-    tags = [tag(f.rsplit("/", 1)[-1]) for f in files]
-    repeated = sorted({t for t in tags if tags.count(t) > 1})
-    if repeated:
-        raise ValueError(f"files in {folder} share tags {repeated}; every file needs its own tag")
-    tables = [suffix_columns(select_drop(csv_scan(spark, f, schema), drop=list(drop)), key, t) for f, t in zip(files, tags)]
+    files = _tagged_files(spark, folder, tag)
+    tables = [suffix_columns(select_drop(csv_scan(spark, f, schema), drop=list(drop)), key, t) for t, f in files.items()]
     if how in ("full", "outer", "full_outer", "fullouter"):
         return outer_join_many(tables, key)
     out = tables[0]

@@ -51,19 +51,3 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table by name."""
     return spark.read.parquet(table_path(tables_dir, name))
-
-
-class Tables:
-    """Lazy accessor for the stored tables of one folder: ``Tables(spark, d).topups``."""
-
-    def __init__(self, spark: SparkSession, tables_dir: str):
-        self.spark = spark
-        self.tables_dir = tables_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
-
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)

@@ -84,3 +84,10 @@ def test_widen_many_equals_joined_single_widenings(spark):
     expected = Counter(tuple(r) for r in separate.collect())
     combined = together.drop("_marked").where("ISDN != 'e'").unionByName(null_key_groups(sources))
     assert Counter(tuple(r) for r in combined.select(*separate.columns).collect()) == expected
+
+
+def test_two_inputs_keep_their_rows_without_a_key(spark):
+    left = spark.createDataFrame([(None, 1)] * 50 + [("a", 2)], "ISDN string, x int")
+    right = spark.createDataFrame([(None, 3)] * 40 + [("a", 4), ("b", 5)], "ISDN string, y int")
+    rows = Counter(map(tuple, outer_join_many([left, right]).collect()))
+    assert rows == Counter({(None, 1, None): 50, (None, None, 3): 40, ("a", 2, 4): 1, ("b", None, 5): 1})

@@ -55,12 +55,12 @@ def test_bucketed_cumulative_counts_match_brute_force(spark):
     rows = [(rng.randint(0, 1), float(rng.randint(0, 40))) for _ in range(400)]
     df = spark.createDataFrame(rows, "label int, score double")
     g = M.score_counts(df, "label", "score").withColumn("one", M.F.lit(1))
-    cum = {r.score: (r.cum_pos, r.cum_neg, r.cum_one) for r in M.cumulative_from_top(g, rows_per_bucket=7).collect()}
+    cum = {r.score: (r.cum_pos, r.cum_neg, r.cum_one) for r in M.cumulative_from_top(g, ranges=7).collect()}
     for s, (tp, fp, k) in cum.items():
         assert tp == sum(1 for y, x in rows if x >= s and y == 1)
         assert fp == sum(1 for y, x in rows if x >= s and y == 0)
         assert k == len({x for _, x in rows if x >= s})
-    auc = M.area_under_roc(df, "label", "score", rows_per_bucket=5).first()[0]
+    auc = M.area_under_roc(df, "label", "score", ranges=5).first()[0]
     assert auc == pytest.approx(brute_auc(rows))
 
 
@@ -70,3 +70,23 @@ def test_binned_area_is_within_tolerance(spark):
     df = spark.createDataFrame(rows, "label int, score double")
     est = M.binned_area_under_roc(df, "label", "score", bins=200).first()[0]
     assert abs(est - brute_auc(rows)) <= 0.005
+
+
+def test_binned_area_with_many_ties_is_exact_for_them(spark):
+    rng = random.Random(4)
+    rows = [(rng.randint(0, 1), float(rng.choice([0, 0, 0, 1, 2]))) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "label int, score double")
+    assert M.binned_area_under_roc(df, "label", "score", bins=100).first()[0] == pytest.approx(brute_auc(rows))
+
+
+def test_areas_without_rows_or_with_one_label_are_null(spark):
+    df = spark.createDataFrame([(1, 0.5), (1, 0.7)], "label int, score double")
+    for scored in (df, df.limit(0)):
+        assert M.area_under_roc(scored, "label", "score").first()[0] is None
+        assert M.binned_area_under_roc(scored, "label", "score").first()[0] is None
+    assert M.roc_points(df.limit(0), "label", "score").count() == 2
+
+
+def test_area_of_billions_of_rows(spark):
+    counts = spark.sql("SELECT * FROM VALUES (2.0D, 5000000000L, 0L, 1), (1.0D, 0L, 5000000000L, 1) AS t(score, pos, neg, one)")
+    assert M.area_of_curve(M.cumulative_from_top(counts)).first()[0] == 1.0

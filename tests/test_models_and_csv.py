@@ -1,16 +1,20 @@
 """Feature hashing against a direct MurmurHash3, model laws, and CSV round trips."""
 
+import math
 import os
 from collections import Counter
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from advancescore.operators.metrics import area_under_roc
-from advancescore.operators.models import hashed_vector_arrays
-from advancescore.plans import modelling
+from advancescore.operators.models import column_forest, forest_pipeline, hashed_vector_arrays
+from advancescore.plans import eligibility, exports, modelling
 from advancescore.plans.model_input import model_input
-from advancescore.sources.csv import csv_folder_join, csv_named_sink, csv_scan
+from advancescore.sources.csv import csv_folder_join, csv_folder_totals, csv_named_sink, csv_scan
+from advancescore.sources.ingest import import_csv_tables
+from advancescore.sources.tables import SUBSCRIBER_TABLES, read_table
 
 
 def murmur3_32(data: bytes, seed: int = 42) -> int:
@@ -133,3 +137,86 @@ def test_named_sink_multi_part_output(spark, tmp_path):
     with pytest.raises(FileExistsError):
         csv_named_sink(df, str(tmp_path), "parts", single_file=False)
     assert [f for f in os.listdir(tmp_path) if f.startswith(".staging")] == []
+
+
+def test_folder_totals_give_one_row_per_key(spark, tmp_path):
+    (tmp_path / "t_201911.csv").write_text("isdn,n\nx,1\nx,5\n,7\n")
+    (tmp_path / "t_201912.csv").write_text("isdn,n\nx,2\nx,2\ny,3\n")
+    for folder in (str(tmp_path), f"file://{tmp_path}"):
+        totals = csv_folder_totals(spark, folder, "isdn", ["n"], schema="isdn string, n long")
+        assert sorted(map(tuple, totals.collect())) == [("x", 6, 4), ("y", None, 3)]
+
+
+def test_export_round_trip_keeps_line_breaks(spark, tmp_path):
+    df = spark.createDataFrame([("a", "one\ntwo"), ("b", None)], "ISDN string, CODE string")
+    assert sorted(map(tuple, exports.export_and_read_back(df, str(tmp_path), "x.csv").collect())) == [("a", "one\ntwo"), ("b", None)]
+
+
+def test_logistic_search_marks_its_best_point(spark, small_dir):
+    rows = modelling.logistic_tune(spark, small_dir).collect()
+    assert len({(r.NUM_FEATURES, r.REG_PARAM) for r in rows}) == len(rows) == 6
+    best = [r for r in rows if r.CHOSEN]
+    assert len(best) == 1 and best[0].MEAN_AUROC == max(r.MEAN_AUROC for r in rows)
+
+
+def test_tuned_logistic_reports_every_test_row(spark, small_dir):
+    report = modelling.logistic_tuned_model(spark, small_dir).first()
+    _, test = modelling.labelled_split(model_input(spark, small_dir), 11)
+    assert report.TP + report.FP + report.FN + report.TN == test.count()
+
+
+def test_batch_scores_are_logistic(spark, small_dir):
+    rows = modelling.batch_score(spark, small_dir).collect()
+    assert len(rows) == model_input(spark, small_dir).count()
+    assert all(r.PROBABILITY == pytest.approx(1 / (1 + math.exp(-r.RAW_SCORE))) for r in rows)
+
+
+def test_forest_search_point_equals_a_separate_fit(spark, small_dir):
+    tuned, rf, _ = modelling.tune_forest(spark, small_dir, trees=(5, 9), depths=(3,), impurities=("gini",))
+    train, _ = modelling.labelled_split(model_input(spark, small_dir), 5043)
+    pipe, _, _ = forest_pipeline(modelling.FOREST_FEATURES, num_trees=9, max_depth=3)
+    areas = []
+    train = train.cache()
+    for fold in range(5):
+        scored = pipe.fit(train.where(F.col("FOLD") != fold)).transform(train.where(F.col("FOLD") == fold))
+        areas.append(area_under_roc(scored.withColumn("s", vector_to_array("rawPrediction")[1]), "label", "s").first()[0])
+    assert [p[rf.numTrees] for p in tuned.grid] == [5, 9]
+    assert tuned.mean_metrics[1] == pytest.approx(sum(areas) / 5, abs=0.02)
+
+
+def test_forest_fit_scores_test_rows(spark, small_dir):
+    rows = modelling.forest_fit(spark, small_dir).collect()
+    assert rows and all(0 <= r.PROBABILITY <= 1 and (r.PREDICTION == 1.0) == (r.PROBABILITY > 0.5) for r in rows)
+
+
+def test_column_forest_beats_the_majority_and_reads_the_assembly_once(spark, small_dir):
+    rows = modelling._column_forest_rows(spark, small_dir)
+    assert "parquet" not in rows._jdf.queryExecution().executedPlan().toString().lower()
+    model = column_forest(modelling.COLUMN_FOREST_FEATURES, num_trees=60, max_depth=12).fit(rows.where("SPLIT = 'train'"))
+    assert sum(model.stages[-1].featureImportances.toArray()) == pytest.approx(1)
+    quality = {r.SPLIT: r for r in modelling.split_quality(model.transform(rows)).collect()}
+    majority = max(r["count"] for r in rows.where("SPLIT = 'train'").groupBy("label").count().collect()) / quality["train"].ROWS
+    assert quality["train"].ACCURACY > majority
+
+
+def test_too_deep_trees_are_an_error(spark, small_dir):
+    with pytest.raises(ValueError, match="31"):
+        modelling.tune_forest(spark, small_dir, depths=(31,))
+
+
+def test_rule_lift_on_hand_built_requests(spark):
+    rows = [("p", 1, 1, 5, 1)] * 3 + [("p", 1, 0, 5, 0)] + [("p", 0, 1, 5, 0)] * 3 + [("p", 0, 0, 5, 1)] + [("p", 1, 1, 0, 0)] * 9 + [("q", 1, None, None, 0)]
+    df = spark.createDataFrame(rows, "SEGMENT string, a int, b int, AMOUNT long, STATUS int")
+    got = {(r.SEGMENT, r.RULE): tuple(r)[2:] for r in eligibility.rule_lift(df, ["a", "b"]).collect()}
+    assert got["p", "a"] == (4, 4, 0.75, 0.25, 3.0, 1)
+    assert got["p", "b"] == (6, 2, 0.5, 0.5, 1.0, 2)
+    assert got["q", "a"] == got["q", "b"] == (0, 0, None, None, None, None)
+
+
+def test_jobs_give_the_same_from_csv_extracts(spark, small_dir, tmp_path):
+    for name in SUBSCRIBER_TABLES:
+        csv_named_sink(read_table(spark, small_dir, name), str(tmp_path / "csv"), f"{name}.csv")
+    import_csv_tables(spark, str(tmp_path / "csv"), str(tmp_path / "tables"))
+    one, two = (eligibility.rule_flags(spark, d) for d in (small_dir, str(tmp_path / "tables")))
+    assert one.schema == two.schema
+    assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0

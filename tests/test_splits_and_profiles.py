@@ -38,8 +38,8 @@ def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = numeric_profile(df).first()
     assert (r.COUNT, r.Q25, r.Q50, r.Q75, r.MIN, r.MAX) == (4, 1.75, 2.5, 4.75, 1.0, 10.0)
-    spread = numeric_profile(df, distributed_quantiles=True).first()
-    assert (spread.Q25, spread.Q50, spread.Q75) == (1.75, 2.5, 4.75)
+    empty = numeric_profile(df.where("x IS NULL")).first()
+    assert (empty.COUNT, empty.Q50, empty.MAX) == (0, None, None)
     approx = numeric_profile(df, exact=False).first()
     assert approx.MIN <= approx.Q25 <= approx.Q50 <= approx.Q75 <= approx.MAX
     single = numeric_profile(spark.createDataFrame([(5.0,)], "x double")).first()
