@@ -38,6 +38,7 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("import", help="turn headed CSV extracts into the tables that the jobs read")
     load.add_argument("--csv", required=True, help="folder holding <table>.csv files or folders")
     load.add_argument("--tables", required=True, help="folder for the <table>.parquet tables")
+    load.add_argument("--monthly", nargs="*", default=[], help="tables that are a folder with one file per month, named by month")
     load.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(master=args.master)
     if args.command == "import":
-        import_csv_tables(spark, args.csv, args.tables)
+        import_csv_tables(spark, args.csv, args.tables, monthly=args.monthly)
         return 0
     if args.audit:
         audit = AUDITS.get(args.job)

@@ -133,6 +133,13 @@ def recent_stability(periods: Sequence[str], share: float = 0.8) -> Column:
     return flag(f"{_q(latest)} >= {_avg3(periods)} * {_num(share)}", periods)
 
 
+def largest_amount(periods: Sequence[str], multiple: float) -> Column:
+    """The largest whole d with avg3(periods) >= d * multiple; NULL when a period is NULL."""
+    average, times = F.expr(_avg3(periods)), F.lit(float(multiple))
+    near = F.floor(average / times)  # the division may round across a whole number
+    return F.when((near + 1) * times <= average, near + 1).when(near * times > average, near - 1).otherwise(near)
+
+
 def live_rules() -> dict[str, Column]:
     """The six flags the eligibility policy reads, by output column name."""
     return {

@@ -248,10 +248,15 @@ def _wins(cum_pos: Column) -> Column:
     return F.col("neg").cast("double") * (2.0 * cum_pos.cast("double") - F.col("pos").cast("double"))
 
 
+def area_expr() -> Column:
+    """Aggregate of ``pos``, ``neg`` and ``cum_pos`` per score, or per range of scores, to the area; NULL without both labels."""
+    p, n = F.sum("pos").cast("double"), F.sum("neg").cast("double")
+    return F.when((p > 0) & (n > 0), F.sum(_wins(F.col("cum_pos"))) / (2.0 * p * n))
+
+
 def area_of_curve(cum: DataFrame) -> DataFrame:
     """``AUROC`` from rows with ``pos``, ``neg`` and ``cum_pos`` per score or per range of scores."""
-    p, n = F.sum("pos").cast("double"), F.sum("neg").cast("double")
-    return cum.agg(F.when((p > 0) & (n > 0), F.sum(_wins(F.col("cum_pos"))) / (2.0 * p * n)).alias("AUROC"))
+    return cum.agg(area_expr().alias("AUROC"))
 
 
 def area_under_roc(df: DataFrame, label: str, score: str, ranges: int = RANGES) -> DataFrame:
@@ -263,6 +268,25 @@ def area_under_roc(df: DataFrame, label: str, score: str, ranges: int = RANGES)
     return area_of_curve(_curve(df, label, score, ranges))
 
 
+def area_under_roc_by_group(df: DataFrame, group: str, label: str, score: str) -> DataFrame:
+    """``group, N_POSITIVE, N_NEGATIVE, AUROC``: the exact area of every group; rows without a score are left out.
+
+    Rows are first counted per group and distinct score.  These counts are
+    dealt to ranges of group and score; running sums run within each range and
+    are offset by the group's totals in the ranges above.
+    """
+    y = F.col(label)
+    scored = df.where(F.col(score).isNotNull())
+    counts = scored.groupBy(group, F.col(score).cast("double").alias("score")).agg(_count(y == 1).alias("pos"), _count(y == 0).alias("neg"))
+    ranged = staged(counts.repartitionByRange(F.col(group), F.col("score").desc()).withColumn("_b", F.spark_partition_id()))
+    within = Window.partitionBy(group, "_b").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    above = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(group, "_b").agg(F.sum("pos").alias("_t"))
+    offsets = totals.select(group, "_b", F.coalesce(F.sum("_t").over(above), F.lit(0)).alias("_o"))
+    cum = ranged.withColumn("_l", F.sum("pos").over(within)).join(offsets, [group, "_b"]).withColumn("cum_pos", F.col("_l") + F.col("_o"))
+    return cum.groupBy(group).agg(F.sum("pos").alias("N_POSITIVE"), F.sum("neg").alias("N_NEGATIVE"), area_expr().alias("AUROC"))
+
+
 def area_under_pr(df: DataFrame, label: str, score: str, ranges: int = RANGES) -> DataFrame:
     """``AUPRC``: trapezoid area over recall, starting at (0, precision of the top score); NULL without positives."""
     cum = _curve(df, label, score, ranges)

@@ -65,6 +65,7 @@ JOBS = {
     "rule_outcomes": eligibility.rule_outcomes,
     "rule_lift_by_cohort": eligibility.rule_lift_by_cohort,
     "policy_threshold_sweep": eligibility.policy_threshold_sweep,
+    "advance_limits": eligibility.advance_limits,
     "loan_vintages": monthly.loan_vintages,
     # Audits and profiles
     "row_count_audit": profiling.row_count_audit,
@@ -73,6 +74,7 @@ JOBS = {
     "null_counts": profiling.null_counts,
     "numeric_profile": profiling.numeric_profile,
     "numeric_profile_approx": profiling.numeric_profile_approx,
+    "measure_separation": profiling.measure_separation,
     # Rule-score evaluation
     "confusion_matrix": evaluation.confusion_matrix,
     "accuracy": evaluation.accuracy,
@@ -98,6 +100,7 @@ JOBS = {
     "logistic_tune": modelling.logistic_tune,
     "logistic_tuned_model": modelling.logistic_tuned_model,
     "batch_score": modelling.batch_score,
+    "score_bands": modelling.score_bands,
     "model_roundtrip": modelling.model_roundtrip,
     "forest_search": modelling.forest_search,
     "forest_on_columns": modelling.forest_on_columns,
@@ -113,6 +116,7 @@ JOBS = {
 AUDITS = {
     "dormant_by_amount": two_period.preview_rows,
     "subscriber_wide": profiling.row_count_audit,
+    "advance_limits": profiling.row_count_audit,
     "loan_refund_wide": monthly.loan_slice_audit,
     "attach_labels": two_period.two_period_row_count_audit,
 }

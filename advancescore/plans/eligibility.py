@@ -113,6 +113,18 @@ def threshold_sweep(
     return df.withColumns(flags).groupBy(cohort).agg(*aggs).selectExpr(f"`{cohort}` AS SEGMENT", f"inline(array({', '.join(cells)}))")
 
 
+def largest_advances(df: DataFrame, revenue_multiple: float = 1.5, scratch_multiple: float = 2, key: str = "ISDN") -> DataFrame:
+    """Per non-NULL key the largest advance that the policy would grant one of its rows, 0 when it grants none.
+
+    The policy's conditions other than the thresholds don't depend on the
+    amount; the thresholds are solved for it.  Flags must already be present.
+    """
+    thresholds = {"revenueThreshold", "scratchThreshold"}
+    others = R.policy([group for group in R.POLICY_GROUPS if not thresholds & set(group)])
+    covered = F.greatest(R.largest_amount(R.REVENUE, revenue_multiple), R.largest_amount(R.TOPUP_VALUE, scratch_multiple), F.lit(0))
+    return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.when(others, covered).otherwise(0)).cast("bigint").alias("MAX_AMOUNT"))
+
+
 # Queries ---------------------------------------------------------------------------------
 
 
@@ -232,3 +244,8 @@ SWEPT_MULTIPLES = (1.0, 1.5, 2.0, 2.5, 3.0)
 def policy_threshold_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cohort, what the policy would let through at other revenue and top-up thresholds."""
     return threshold_sweep(add_flags(subscriber_table(spark, tables_dir)), SWEPT_MULTIPLES, SWEPT_MULTIPLES)
+
+
+def advance_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer list: for each subscriber the largest advance that the eligibility policy would grant."""
+    return largest_advances(add_flags(subscriber_table(spark, tables_dir)))

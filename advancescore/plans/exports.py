@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from advancescore.plans.assembly import subscriber_table
+from advancescore.plans.eligibility import advance_limits
+from advancescore.plans.profiling import row_count_audit
 from advancescore.session import scratch_path
 from advancescore.sources.csv import csv_named_sink as write_named
 from advancescore.sources.csv import csv_scan
+from advancescore.sources.ingest import import_csv_tables
+from advancescore.sources.tables import SUBSCRIBER_TABLES
 
 
 def export_and_read_back(df: DataFrame, folder: str, name: str) -> DataFrame:
@@ -33,3 +37,17 @@ def csv_named_sink(
     """
     wide = subscriber_table(spark, tables_dir)
     return export_and_read_back(wide, folder or scratch_path(spark, "exports"), name)
+
+
+def offer_list(spark: SparkSession, csv_dir: str, folder: str, name: str = "advance_limits.csv") -> DataFrame:
+    """From CSV extracts to the offer list of ``advance_limits``, written as one named CSV file and read back.
+
+    ``csv_dir`` holds ``<table>.csv`` files, and folders ``call_usage`` and
+    ``topups`` with one file per month.  The row counts of the inputs and of
+    the assembled table are printed.
+    """
+    tables_dir = scratch_path(spark, "tables")
+    tables = [t for t in SUBSCRIBER_TABLES if t != "label_history"]
+    import_csv_tables(spark, csv_dir, tables_dir, tables, monthly=("call_usage", "topups"))
+    row_count_audit(spark, tables_dir).show(truncate=False)
+    return export_and_read_back(advance_limits(spark, tables_dir), folder, name)

@@ -16,6 +16,7 @@ from advancescore.operators.splits import exact_holdout, hash_folds, hash_split
 from advancescore.plans.eligibility import ever_loan_subscribers
 from advancescore.plans.periods import THREE_MONTHS
 from advancescore.session import staged
+from advancescore.sources.csv import csv_scan
 from advancescore.sources.tables import read_table
 
 # Schema of a stored model input file, bound to its columns by position.
@@ -24,12 +25,16 @@ MODEL_INPUT_SCHEMA = (
     "AMOUNT_TOPUP_MONTH_CHECK bigint, ARPU_EACH_MONTH bigint, ARPU_AVG double, STATUS int"
 )
 
+# The logistic model's own input files lack sex and age.
+LOGISTIC_INPUT_SCHEMA = (
+    "ISDN string, AMOUNT bigint, MONTH_ACTIVE bigint, AMOUNT_TOPUP_AVG_MONTH double, "
+    "AMOUNT_TOPUP_MONTH_CHECK bigint, ARPU_EACH_MONTH bigint, ARPU_AVG double, STATUS int"
+)
 
-def read_model_input(spark: SparkSession, path: str) -> DataFrame:
-    """A model input saved as headed CSV, read with the model input schema."""
-    from advancescore.sources.csv import csv_scan
 
-    return csv_scan(spark, path, schema=MODEL_INPUT_SCHEMA)
+def read_model_input(spark: SparkSession, path: str, schema: str = MODEL_INPUT_SCHEMA) -> DataFrame:
+    """A model input saved as headed CSV; ``schema`` names its columns by position."""
+    return csv_scan(spark, path, schema=schema)
 
 
 def build_model_input(

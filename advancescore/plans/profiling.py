@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancescore.operators import profile as P
+from advancescore.operators.columns import numeric_columns
+from advancescore.operators.metrics import area_under_roc_by_group
 from advancescore.plans.assembly import info_table, outcome_table, subscriber_table
 from advancescore.plans.monthly import call_wide, loan_refund_wide, revenue_wide, scratch_wide
 from advancescore.sources.tables import SUBSCRIBER_TABLES, TABLE_KEYS, read_table
@@ -59,3 +61,30 @@ def numeric_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def numeric_profile_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numeric summary of the wide subscriber table with approximate quartiles (bounded memory)."""
     return P.numeric_profile(subscriber_table(spark, tables_dir), exact=False)
+
+
+def separation(df: DataFrame, amount: str = "AMOUNT", status: str = "STATUS") -> DataFrame:
+    """How well each numeric column alone separates good from bad requests (rows with a positive ``amount``).
+
+    One row per column with the area under its ROC curve, ranked by the
+    distance from 0.5; a column without values, or with one outcome only, has
+    neither area nor rank.
+    """
+    names = numeric_columns(df, exclude=[status])
+    cells = [F.struct(F.lit(n).alias("MEASURE"), F.col(n).cast("double").alias("value")) for n in names]
+    outcome = F.coalesce(F.col(status) == 1, F.lit(False)).cast("int").alias("outcome")
+    areas = area_under_roc_by_group(df.where(F.col(amount) > 0).select(outcome, F.inline(F.array(*cells))), "MEASURE", "outcome", "value")
+    measures = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("MEASURE"))
+    distance = "round(abs(AUROC - 0.5), 9)"
+    return measures.join(areas, "MEASURE", "left").selectExpr(
+        "MEASURE",
+        "coalesce(N_POSITIVE, 0) AS N_POSITIVE",
+        "coalesce(N_NEGATIVE, 0) AS N_NEGATIVE",
+        "AUROC",
+        f"CASE WHEN AUROC IS NOT NULL THEN rank() OVER (ORDER BY {distance} DESC NULLS LAST) END AS MEASURE_RANK",
+    )
+
+
+def measure_separation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric measures of the wide subscriber table, ranked by how well each separates the outcomes of requests."""
+    return separation(subscriber_table(spark, tables_dir))

@@ -32,16 +32,16 @@ READ_OPTIONS = {"header": "true", "nullValue": "\u0000", "emptyValue": ""}
 
 
 def csv_scan(
-    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False
+    spark: SparkSession, path: str, schema: T.StructType | str | None = None, multi_line: bool = False, infer: bool = True
 ) -> DataFrame:
-    """Read headed CSV text (any extension) with a positional schema or inferred types.
+    """Read headed CSV text (any extension) with a positional schema or inferred types; without both, all is text.
 
     An unquoted empty field reads as NULL and a quoted empty field as the
     empty string.
     """
     reader = spark.read.options(**READ_OPTIONS).option("multiLine", str(multi_line).lower())
     if schema is None:
-        reader = reader.option("inferSchema", "true")
+        reader = reader.option("inferSchema", str(infer).lower())
     else:
         reader = reader.schema(schema).option("enforceSchema", "true")
     return reader.csv(path)
