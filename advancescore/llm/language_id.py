@@ -245,6 +245,8 @@ def in_known_language(docs: DataFrame, net: Network, least_score: float, text_co
 
     Rows without a letter go, and those whose pooled probability is under ``least_score``.
     """
-    found = with_bounded_batches(docs).withColumn("__found", language_of(net)(F.col(text_col).cast("string")))
+    # a repeatable function would run twice per text: once for the filter pushed below, once for the column
+    once = language_of(net).asNondeterministic()
+    found = with_bounded_batches(docs).withColumn("__found", once(F.col(text_col).cast("string")))
     kept = found.where((F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= least_score))
     return kept.withColumn(lang_col, F.coalesce(lang_col, "__found.lang_pred")).select(*docs.columns)
