@@ -1,4 +1,4 @@
-"""URL filters: path rules, and a list of blocked keys held in a Bloom filter cascade.
+"""URL filters: path rules and a list of blocked keys, both held in Bloom filter cascades.
 
 A Bloom filter alone lets some unlisted keys through.  The cascade knows all
 keys that the corpus has: its second level holds the unlisted keys that pass
@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advancescore.llm.literals import literal_table
 from advancescore.session import staged
 
 ALLOW, BLOCK = "allow", "block"
@@ -98,39 +99,46 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.when(has, F.translate(rest[0], upper, lower)).otherwise(""), F.when(has, rest[1]).otherwise("")
 
 
-def longest_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
-    """(rule, verdict) of the longest fitting rule, else NULL.
-
-    A rule is a host and a path prefix; it fits the host and its subdomains.
-    """
-    found = F.lit(None).cast("struct<rule:string,verdict:string>")
-    for rule, verdict in sorted(rules, key=lambda r: len(r[0])):
-        rule_host, _, rest = rule.partition("/")
-        fits = ((host == rule_host) | F.endswith(host, F.lit("." + rule_host))) & F.startswith(path, F.lit("/" + rest))
-        found = F.when(fits, F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)
-    return found
-
-
-def url_keys(host: Column, path: Column) -> Column:
-    """The keys by which a page can be listed: its host and every parent domain, and its host with its path."""
-    labels = F.split(host, r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda k: F.concat(F.array_join(F.slice(labels, k, F.size(labels)), "."), F.lit("/")))
-    return F.array_distinct(F.array_append(parents, F.concat(host, path)))
+def url_keys(host: Column, path: Column, labels: Sequence[int], begins: Sequence[int]) -> Column:
+    """Keys that stand for a page: its host cut to its last ``labels`` labels, each with the path's first ``begins`` characters."""
+    hosts = F.array_distinct(F.array(*[F.substring_index(host, ".", -n) for n in labels]))
+    paths = F.filter(F.array(*[F.substring(path, 1, n) for n in begins]), lambda start: F.length(start) > 0)
+    paths = F.array_distinct(paths)
+    return F.flatten(F.transform(paths, lambda start: F.transform(hosts, lambda name: F.concat(name, start))))
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """One row per page: page_id, host, path, rule and verdict.
 
-    The longest fitting rule decides; pages without one are blocked if their
+    A rule is a host with the beginning of a path, like ``example.org/a``, and
+    its verdict; it fits the host and its subdomains.  The longest fitting one
+    decides, of equally long ones the last in the alphabet.  Pages without a rule are blocked if their
     host, a parent domain or host and path are in ``listed`` (column ``key``,
-    like ``example.org/`` or ``example.org/a/b``), else allowed.  A NULL or
-    malformed URL has an empty host and path and is allowed; repeated pages
-    are judged alike; other columns are ignored.
+    like ``example.org/`` or ``example.org/a/b``), else allowed.  All three
+    questions - is a key a rule, does that rule allow, is a key listed - are
+    answered by Bloom filter cascades.  A NULL or malformed URL has an empty
+    host and path and is allowed; repeated pages are judged alike; other
+    columns are ignored.
     """
     host, path = host_and_path(F.col(url_col).cast("string"))
     parsed = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    keys = url_keys(F.col("host"), F.col("path"))
-    levels = cascade(parsed.select(F.explode(keys).alias("key")).distinct(), listed)
-    listed_key = F.exists(keys, lambda key: is_listed(levels, key))
-    ruled = parsed.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules))
-    return ruled.select("page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", F.when(listed_key, BLOCK).otherwise(ALLOW)).alias("verdict"))
+    # only keys of a shape that rules or list entries have can be found, so a page has few keys however long its URL is
+    shapes = {(rule.partition("/")[0].count(".") + 1, len(rule) - rule.index("/")) for rule, _ in rules}
+    rule_keys = url_keys(F.col("host"), F.col("path"), sorted({n for n, _ in shapes}), sorted({n for _, n in shapes}))
+    most_labels = listed.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()[0] or 1
+    parents = url_keys(F.col("host"), F.lit("/"), range(1, most_labels + 1), [1])
+    list_keys = F.array_distinct(F.array_append(parents, F.concat("host", "path")))
+
+    def corpus_keys(keys: Column) -> DataFrame:
+        return parsed.select(F.explode(keys).alias("key")).distinct()
+
+    verdicts = dict(rules)
+    known = literal_table(pages.sparkSession, [{"key": rule, "allows": verdict == ALLOW} for rule, verdict in verdicts.items()], "key string, allows boolean")
+    is_rule = cascade(corpus_keys(rule_keys), known.select("key"))
+    allows = cascade(known.select("key"), known.where("allows").select("key"))
+    in_list = cascade(corpus_keys(list_keys), listed)
+    fitting = F.filter(rule_keys, lambda key: is_listed(is_rule, key))
+    longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("key"))))["key"]
+    by_list = F.when(F.exists(list_keys, lambda key: is_listed(in_list, key)), BLOCK).otherwise(ALLOW)
+    by_rule = F.when(is_listed(allows, F.col("rule")), ALLOW).otherwise(BLOCK)
+    return parsed.withColumn("rule", longest).withColumn("verdict", F.when(F.col("rule").isNull(), by_list).otherwise(by_rule))

@@ -126,6 +126,24 @@ def test_url_verdicts(spark):
     assert url_filter.filter_urls(pages.limit(0), RULES, listed).count() == 0
 
 
+def test_many_url_rules_against_a_plain_search(spark):
+    rng = np.random.default_rng(3)
+    names = ["a", "b.a", "c.b.a", "d", "b.d"]
+    rules = {f"{rng.choice(names)}/{'xy'[i % 2] * int(rng.integers(0, 4))}": ("allow", "block")[i // 2 % 2] for i in range(24)}
+    urls = [(str(rng.choice(["", "q.", "c."])) + str(rng.choice(names)), "/" * int(rng.integers(0, 2)) + str(rng.choice(["", "x", "xx", "xxxy", "yyy/x"]))) for _ in range(400)]
+    urls = [(h, p if p.startswith("/") else "") for h, p in urls] + [("." * 50_000, "/" + "x" * 50_000)]
+
+    def plain(host, path):
+        fits = [r for r in rules if ("." + host).endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        best = max(fits, key=lambda r: (len(r), r), default=None)
+        return best, rules.get(best, "allow")
+
+    pages = spark.createDataFrame([(i, f"http://{h}{p}?q") for i, (h, p) in enumerate(urls)], "page_id int, url string")
+    none = spark.createDataFrame([], "key string")
+    got = {r["page_id"]: (r["rule"], r["verdict"]) for r in url_filter.filter_urls(pages, list(rules.items()), none).collect()}
+    assert [got[i] for i in range(len(urls))] == [plain(h, p) for h, p in urls]
+
+
 def test_least_squares_against_projected_gradient():
     rng = np.random.default_rng(4)
     a, b = rng.random((12, 30)), rng.random(12) * 5
