@@ -8,6 +8,7 @@ while most keys stay with the shard that the ring gives them.
 
 from __future__ import annotations
 
+import json
 import math
 
 from pyspark.sql import DataFrame
@@ -19,8 +20,8 @@ from advancescore.session import staged
 #: Equal arcs of the ring; virtual nodes stand at the ends of arcs.
 ARCS = 4096
 VIRTUAL_NODES = 32
-#: Parts in which the keys of an arc are numbered, so that one repeated key is spread over several tasks.
-LANES = 8
+#: About as many keys of an arc are numbered by one task; arcs with more, as a repeated key makes them, get several lanes.
+LANE_ROWS = 2_000_000
 
 
 def capacities(rows: int, shards: int, slack: float) -> list[int]:
@@ -35,7 +36,7 @@ def walk_ring(counts: dict[tuple[int, int], int], places: list[tuple[int, int]],
 
     ``places`` are (arc, shard) of the virtual nodes in clockwise order.  All
     keys first try their own shard; then those without room go on clockwise.
-    The work is bounded by the size of the ring, whatever the number of keys.
+    The work is bounded by the number of lanes: one per arc, and one more for every ``LANE_ROWS`` keys.
     """
     used = [0] * len(free)
     dealt = []
@@ -74,7 +75,7 @@ def walk_ring(counts: dict[tuple[int, int], int], places: list[tuple[int, int]],
     return dealt
 
 
-def shard_on_ring(docs: DataFrame, shards: int = 40, slack: float = 0.0, virtual_nodes: int = VIRTUAL_NODES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def shard_on_ring(docs: DataFrame, shards: int = 40, slack: float = 0.0, virtual_nodes: int = VIRTUAL_NODES, id_col: str = "doc_id", text_col: str = "text", lane_rows: int = LANE_ROWS) -> DataFrame:
     """One row per document: doc_id, size, text_crc32, shard (from 0) and its slot there (without gaps from 0).
 
     ``slack`` is how far a shard may exceed the mean number of rows; with 0
@@ -86,22 +87,27 @@ def shard_on_ring(docs: DataFrame, shards: int = 40, slack: float = 0.0, virtual
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
     row = F.monotonically_increasing_id()
-    rows = staged(
+    keys = staged(
         docs.select(
             F.col(id_col).alias("doc_id"),
             (F.octet_length(text) + F.lit(16).cast("bigint")).alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.shiftrightunsigned(F.xxhash64(F.col(id_col)), 64 - (ARCS - 1).bit_length()).cast("int").alias("arc"),
             row.alias("row"),
-        ).withColumn("lane", F.pmod(F.xxhash64("row"), F.lit(LANES)).cast("int"))
+        )
     )
+    lanes = [1] * ARCS
+    for r in keys.groupBy("arc").count().collect():
+        lanes[r["arc"]] = math.ceil(r["count"] / lane_rows)
+    lanes_of_arc = F.get(F.from_json(F.lit(json.dumps(lanes)), "array<int>"), F.col("arc"))
+    rows = keys.withColumn("lane", F.pmod(F.xxhash64("row"), lanes_of_arc).cast("int"))
     counts = {(r["arc"], r["lane"]): r["count"] for r in rows.groupBy("arc", "lane").count().collect()}
     node = F.shiftrightunsigned(F.xxhash64(F.col("id") % shards, F.floor(F.col("id") / shards), F.lit("node")), 64 - (ARCS - 1).bit_length())
     places = spark.range(shards * virtual_nodes).select(node.cast("int").alias("arc"), (F.col("id") % shards).cast("int").alias("shard")).distinct()
     dealt = walk_ring(counts, sorted((r["arc"], r["shard"]) for r in places.collect()), capacities(sum(counts.values()), shards, slack))
     table = literal_table(spark, dealt, "arc int, lane int, first bigint, last bigint, shard int, slot bigint")
     numbered = rows.selectExpr("*", "row_number() OVER (PARTITION BY arc, lane ORDER BY doc_id, text_crc32, row) - 1 AS number")
-    # the ring's size bounds the broadcast side: a few rows per arc and lane
+    # a few rows per lane: the ring's size bounds the broadcast side, but for one row in ``lane_rows`` keys
     return (
         numbered.join(F.broadcast(table), ["arc", "lane"])
         .where(F.col("number").between(F.col("first"), F.col("last")))

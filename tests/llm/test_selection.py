@@ -79,7 +79,9 @@ def test_shards_are_balanced_whole_and_gapless(spark, odd_docs, odd_rows):
 
 def test_one_key_on_most_rows_spills_over(spark):
     docs = spark.range(3000).selectExpr("IF(id % 3 = 0, id, 5) AS doc_id", "'t' AS text")
-    assert {r["count"] for r in ring.shard_on_ring(docs, shards=10).groupBy("shard").count().collect()} == {300}
+    for lane_rows in (ring.LANE_ROWS, 150):
+        placed = ring.shard_on_ring(docs, shards=10, lane_rows=lane_rows).groupBy("shard").agg(F.count("*"), F.count_distinct("slot"), F.max("slot")).collect()
+        assert {tuple(r)[1:] for r in placed} == {(300, 300, 299)}
 
 
 def test_bounded_loads_move_few_keys(spark):
