@@ -240,13 +240,15 @@ def identify_language(docs: DataFrame, net: Network, id_col: str = "doc_id", tex
     return with_bounded_batches(docs).select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
-def in_known_language(docs: DataFrame, net: Network, least_score: float, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def in_known_language(docs: DataFrame, net: Network, least_score: float, short: int = 48, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` without rows whose language can't be told; a missing ``lang_col`` value is filled in.
 
-    Rows without a letter go, and those whose pooled probability is under ``least_score``.
+    Rows without a letter go, and those whose pooled probability is under
+    ``least_score``.  A text of fewer than ``short`` characters is too little
+    to be sure of any language, so its probability does not count against it.
     """
     # a repeatable function would run twice per text: once for the filter pushed below, once for the column
     once = language_of(net).asNondeterministic()
     found = with_bounded_batches(docs).withColumn("__found", once(F.col(text_col).cast("string")))
-    kept = found.where((F.col("__found.lang_pred") != UNDETERMINED) & (F.col("__found.score") >= least_score))
+    kept = found.where((F.col("__found.lang_pred") != UNDETERMINED) & ((F.col("__found.score") >= least_score) | (F.length(text_col) < short)))
     return kept.withColumn(lang_col, F.coalesce(lang_col, "__found.lang_pred")).select(*docs.columns)
