@@ -192,21 +192,23 @@ def near_links(prints: DataFrame, radius: int, cell_rows: int = CELL_ROWS) -> Da
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document: doc_id, text_key, fingerprint (16 hex digits) and component_id.
+    """One row per document: doc_id, text_key, fingerprint (16 hex digits), component_id and component.
 
     ``component_id`` is the smallest doc_id that links of at most ``radius``
     differing bits reach, the document's own included; it is NULL only where
-    no document of the component has an id.  A NULL or wordless text has
-    fingerprint zero and is linked like any other.  Repeated rows stay, each
-    with the same answer; other columns are ignored.
+    no document of the component has an id.  Different texts may share an id,
+    so two components can have the same ``component_id``; ``component``, the
+    least fingerprint of each as a signed number, always tells them apart.  A
+    NULL or wordless text has fingerprint zero and is linked like any other.
+    Repeated rows stay, each with the same answer; other columns are ignored.
     """
     rows = staged(fingerprinted(docs, shingle, id_col, text_col))
     prints = staged(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")))
     joined = components(near_links(prints, radius))
     labelled = prints.join(joined, prints["print"] == joined["node"], "left").select("print", "first_id", F.coalesce("component", "print").alias("component"))
     smallest = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = labelled.join(smallest, "component").select("print", "component_id")
-    return rows.join(named, "print").select("doc_id", "text_key", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    named = labelled.join(smallest, "component").select("print", "component_id", "component")
+    return rows.join(named, "print").select("doc_id", "text_key", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id", "component")
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -216,10 +218,7 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, radius: int = 3, id_col
     the text's hash decides); repeated rows count as copies.
     """
     groups = near_duplicate_groups(docs, shingle, radius, id_col, text_col)
-    # a component without any id is told apart by its fingerprint's own text
-    best = groups.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("nameless")).agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("best")
-    )
+    best = groups.groupBy("component").agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")).alias("best"))
     kept = best.select(F.struct("best.no_id", F.coalesce("best.doc_id", F.lit(0)).alias("id"), "best.text_key").alias("__row"))
     own = F.struct(F.col(id_col).isNull().alias("no_id"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(0)).alias("id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_key"))
     return docs.withColumn("__row", own).join(kept, "__row", "left_semi").dropDuplicates(["__row"]).drop("__row")
