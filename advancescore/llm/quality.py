@@ -4,7 +4,9 @@ Repetitive text compresses far better than prose and random or encoded text
 hardly compresses at all, so a document is kept only when its compression
 ratio lies inside a band.  Short texts compress worse than long ones, so each
 length has its own band, and long documents are also judged by their fixed
-chunks, which shows junk that fills only part of a document.
+chunks, which shows junk that fills only part of a document.  The chunks are
+cut once from the beginning and once from the end, so that every byte counts
+and junk weighs the same at either end.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ BANDS = (
     (float("inf"), 0.08, 0.62),
 )
 CHUNK_BYTES = 4096
-#: Highest share of a document's whole chunks that may lie outside the band of their length.
+#: Highest share of a document's full chunks that may lie outside the band of their length.
 CHUNK_SHARE = 0.5
 WINDOW = 8
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -71,15 +73,24 @@ def band(n_bytes: int, bands=BANDS) -> tuple[float, float]:
 
 
 def compression(data: bytes, compressor: zstandard.ZstdCompressor, chunk_bytes: int, bands) -> tuple[float, int, int, bool]:
-    """Ratio of the whole text, its full chunks, those outside their band, and the verdict."""
+    """Ratio of the whole text, its full chunks, those outside their band, and the verdict.
+
+    Of the chunks cut from the beginning and those cut from the end, the ones
+    with more outside count.
+    """
     if not data:
         return 1.0, 0, 0, False
     ratio = len(compressor.compress(data)) / len(data)
     low, high = band(len(data), bands)
     chunk_low, chunk_high = band(chunk_bytes, bands)
-    chunks = [data[i : i + chunk_bytes] for i in range(0, len(data) - chunk_bytes + 1, chunk_bytes)] if len(data) > chunk_bytes else []
-    outside = sum(not chunk_low <= len(compressor.compress(c)) / chunk_bytes <= chunk_high for c in chunks)
-    return ratio, len(chunks), outside, low <= ratio <= high and outside <= CHUNK_SHARE * len(chunks)
+    chunks, rest = divmod(len(data), chunk_bytes) if len(data) > chunk_bytes else (0, 0)
+
+    def outside_from(start: int) -> int:
+        cut = (data[i : i + chunk_bytes] for i in range(start, start + chunks * chunk_bytes, chunk_bytes))
+        return sum(not chunk_low <= len(compressor.compress(c)) / chunk_bytes <= chunk_high for c in cut)
+
+    outside = max(map(outside_from, {0, rest}))
+    return ratio, chunks, outside, low <= ratio <= high and outside <= CHUNK_SHARE * chunks
 
 
 def judge(text: str | None, compressor: zstandard.ZstdCompressor, chunk_bytes: int = CHUNK_BYTES, bands=BANDS) -> tuple:
@@ -109,8 +120,8 @@ def compression_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     A document is dropped when it has under 20 words, when over 30 % of its
     words lie in repeated 8-word runs, when its compression ratio is outside
-    the band of its length, or when over half of its full chunks are outside
-    theirs.  A NULL text counts as empty and is dropped; a NULL id stays NULL;
+    the band of its length, or when over half of its full chunks, cut from
+    either end, are outside theirs.  A NULL text counts as empty and is dropped; a NULL id stays NULL;
     repeated rows are judged alike; other columns are ignored.
     """
     columns = re.findall(r"(\w+) \w+(?:, |$)", SCHEMA)
