@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame over the whole
 table.  ``documents`` has doc_id, text, lang, source and n_chars; ``pages``
-has page_id and url.
+has page_id, url and html.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from advancescore.llm.quality import compression_quality
 from advancescore.llm.ring import shard_on_ring
 from advancescore.llm.secrets import find_secrets
 from advancescore.llm.simhash import near_duplicate_groups
-from advancescore.llm.url_filter import filter_urls
+from advancescore.llm.url_filter import ALLOW, article_hash, copied_addresses, filter_urls, hosts_named_after
+from advancescore.session import staged
 
 #: Shares of the text that single sources are to have; the others keep their proportions in the rest.
 SOURCE_WEIGHTS = {"src0": 0.15, "src1": 0.08, "src2": 0.08}
@@ -29,8 +30,14 @@ URL_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Hosts known for link spam, blocked with their subdomains.
-BLOCKED_KEYS = ("spam-farm.example.org/", "spam-farm.example.com/", "spam-farm.example.net/")
+#: Words that hosts for adult content, gambling, medicine sales, advertising and spam are named after.
+UNWANTED_WORDS = (
+    *("adult", "escort", "escorts", "porn", "porno", "sex", "xxx"),
+    *("bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "slots"),
+    *("cialis", "pharmacy", "pills", "viagra"),
+    *("ad", "ads", "adserver", "adware", "banner", "banners", "popup", "tracker", "trackers"),
+    *("malware", "phishing", "spam", "spammer", "warez"),
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,10 +49,18 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(documents(spark, tables_dir), SOURCE_WEIGHTS)
 
 
+def blocked_keys(pages: DataFrame) -> DataFrame:
+    """(key): hosts named after unwanted content, and addresses that only repeat articles of other allowed pages."""
+    hosts = staged(hosts_named_after(pages, UNWANTED_WORDS))
+    articles = pages.select("url", article_hash(F.col("html").cast("string")).alias("article"))
+    allowed = filter_urls(articles, URL_RULES, hosts, id_col="article").where(F.col("verdict") == ALLOW)
+    return staged(hosts.unionByName(copied_addresses(allowed.withColumnRenamed("page_id", "article"))))
+
+
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page its host, path, the rule that fits best and whether it is allowed."""
-    listed = spark.range(1).select(F.explode(F.array(*map(F.lit, BLOCKED_KEYS))).alias("key"))
-    return filter_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES, listed)
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    return filter_urls(pages, URL_RULES, blocked_keys(pages))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -142,3 +142,33 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: Data
     by_list = F.when(F.exists(list_keys, lambda key: is_listed(in_list, key)), BLOCK).otherwise(ALLOW)
     by_rule = F.when(is_listed(allows, F.col("rule")), ALLOW).otherwise(BLOCK)
     return parsed.withColumn("rule", longest).withColumn("verdict", F.when(F.col("rule").isNull(), by_list).otherwise(by_rule))
+
+
+def hosts_named_after(pages: DataFrame, words: Sequence[str], url_col: str = "url") -> DataFrame:
+    """(key): a list entry for every host of ``pages`` that has one of ``words`` as a whole word in its name.
+
+    Words are runs of a to z, so ``essex.example`` is not taken for one with ``sex``.
+    """
+    host, _ = host_and_path(F.col(url_col).cast("string"))
+    hosts = pages.select(host.alias("host")).distinct()
+    named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, words)))
+    return hosts.where(named).select(F.concat("host", F.lit("/")).alias("key"))
+
+
+def copied_addresses(articles: DataFrame) -> DataFrame:
+    """(key): a list entry for every address that has only articles which another address has too.
+
+    ``articles`` has columns article, host and path.  Of the addresses with
+    the same article the shortest keeps it, of equally long ones the first in
+    the alphabet, so no article loses all of its addresses.  Rows without a
+    host or an article are ignored.
+    """
+    placed = articles.where("host != '' AND article IS NOT NULL").select("article", F.concat("host", "path").alias("key"))
+    first = placed.groupBy("article").agg(F.min(F.struct(F.length("key").alias("length"), "key")).alias("first"))
+    return placed.select("key").distinct().join(first.select("first.key").distinct(), "key", "left_anti")
+
+
+def article_hash(html: Column) -> Column:
+    """MD5 of a page's ``<article>``, or of the whole page where it has none."""
+    article = F.regexp_extract(html, r"(?s)<article\b.*</article>", 0)
+    return F.md5(F.when(article != "", article).otherwise(html).cast("binary"))

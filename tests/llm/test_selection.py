@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from advancescore.llm import mixing, packing, ring, url_filter
+from advancescore.llm import jobs, mixing, packing, ring, url_filter
 from advancescore.llm.tokens import Encoder, tokenizer_folder
 
 
@@ -146,6 +146,19 @@ def test_many_url_rules_against_a_plain_search(spark):
     assert [got[i] for i in range(len(urls))] == [plain(h, p) for h, p in urls]
 
 
+def test_blocked_keys_follow_the_pages(spark, tmp_path):
+    # hosts and pages made up for the test
+    rows = [(f"http://host{i}.org/{k}?q", f"<nav>{i}</nav><article>text {k}</article>") for i in range(3) for k in range(50)]
+    rows += [(f"http://www.best-casino{i}.org/0", "<article>text 0</article>") for i in range(40)]
+    rows += [("http://essex.org/a", "no article"), ("http://host2.org/3", "<article>another</article>"), ("http://a.net/es/1", "<article>b</article>"), ("http://long.b.org/1", "<article>b</article>")]
+    rows += [("no scheme", "<article>text 1</article>"), (None, None), ("http://empty.org/", None)]
+    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    got = {r["page_id"]: r["verdict"] for r in jobs.page_verdicts(spark, str(tmp_path)).collect()}
+    blocked = {rows[i][0] for i, verdict in got.items() if verdict == "block"}
+    copies = {f"http://host{i}.org/{k}?q" for i in (1, 2) for k in range(50)} - {"http://host2.org/3?q"}
+    assert blocked == copies | {f"http://www.best-casino{i}.org/0" for i in range(40)} | {"http://a.net/es/1"}
+
+
 def test_least_squares_against_projected_gradient():
     rng = np.random.default_rng(4)
     a, b = rng.random((12, 30)), rng.random(12) * 5
