@@ -139,10 +139,29 @@ def _gradients(net: Network, rows: np.ndarray, target: np.ndarray) -> list[np.nd
     return [d_inputs, d_recurrent, d_output, wrong.sum(axis=(0, 2))]
 
 
-def train(texts: list[str], languages: list[str], settings: Settings = Settings()) -> Network:
-    """Fit the network on texts and their languages with Adam; languages are drawn equally often."""
+def in_no_language(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
+    """Rows of text turned into rows of no known language, in three equal parts.
+
+    Shuffled bytes stand for junk, letters swapped for others for unknown
+    languages in the same script, and all bytes swapped for other scripts.
+    """
+    kind = np.arange(len(rows)) % 3
+    places = np.where(rows > 0, rng.random(rows.shape), 2).argsort(axis=1)
+    tables = np.tile(np.arange(256, dtype=np.uint8), (len(rows), 1))
+    for first, end, part in ((97, 123, kind == 1), (33, 256, kind == 2)):
+        tables[part, first:end] = rng.permuted(tables[part, first:end], axis=1)
+    return np.where((kind == 0)[:, None], np.take_along_axis(rows, places, axis=1), np.take_along_axis(tables, rows, axis=1))
+
+
+def train(texts: list[str], languages: list[str], settings: Settings = Settings(), unknown: bool = False) -> Network:
+    """Fit the network on texts and their languages with Adam; languages are drawn equally often.
+
+    With ``unknown`` it also learns UNDETERMINED, from the same texts made unreadable.
+    """
     rng = np.random.default_rng(settings.seed)
     names = sorted(set(languages))
+    if unknown and names:
+        names.append(UNDETERMINED)
     hidden = settings.hidden
     net = Network(
         names,
@@ -156,6 +175,8 @@ def train(texts: list[str], languages: list[str], settings: Settings = Settings(
         return net
     cut = [[windows_of(t.encode("utf-8", "replace"), settings.window) for t, x in zip(texts, languages, strict=True) if x == name and t] for name in names]
     rows = [np.concatenate(x) if x else np.ones((1, settings.window), dtype=np.uint8) for x in cut]
+    if unknown:
+        rows[-1] = in_no_language(rng.permutation(np.concatenate(rows[:-1])), rng)
     first = [np.zeros_like(w) for w in net.weights()]
     second = [np.zeros_like(w) for w in net.weights()]
     each = max(1, settings.batch // len(names))
@@ -205,18 +226,21 @@ def predict(net: Network, texts: list[str | None], rows_at_once: int = 1024) ->
     return languages, scores
 
 
-def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", settings: Settings = Settings()) -> Network:
+def fit_languages(
+    labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", settings: Settings = Settings(), unknown: bool = False
+) -> Network:
     """Train on a bounded sample: passages from the ``sample_rows`` documents that come first by a hash of id and text.
 
     Rows without text or language are left out.  Id and hash only choose the
-    sample; the network sees nothing but text.
+    sample; the network sees nothing but text.  With ``unknown`` the network
+    also learns to tell text in no known language.
     """
     text, key = F.col(text_col).cast("string"), F.xxhash64(F.col(id_col), F.col(text_col))
     room = F.greatest(F.length(text) - settings.sample_chars, F.lit(0)) + 1
     passage = F.substr(text, (F.pmod(key, room) + 1).cast("int"), F.lit(settings.sample_chars))
     rows = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
     chosen = rows.select(key.alias("key"), F.col(lang_col).cast("string").alias("lang"), passage.alias("passage")).orderBy("key", "passage", "lang").limit(settings.sample_rows).collect()
-    return train([r["passage"] for r in chosen], [r["lang"] for r in chosen], settings)
+    return train([r["passage"] for r in chosen], [r["lang"] for r in chosen], settings, unknown)
 
 
 def language_of(net: Network):
@@ -240,15 +264,19 @@ def identify_language(docs: DataFrame, net: Network, id_col: str = "doc_id", tex
     return with_bounded_batches(docs).select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
 
 
-def in_known_language(docs: DataFrame, net: Network, least_score: float, short: int = 48, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """``docs`` without rows whose language can't be told; a missing ``lang_col`` value is filled in.
+def in_known_language(docs: DataFrame, net: Network, least_unknown: float = 0.75, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` without texts in no known language; a missing ``lang_col`` value is filled in.
 
-    Rows without a letter go, and those whose pooled probability is under
-    ``least_score``.  A text of fewer than ``short`` characters is too little
-    to be sure of any language, so its probability does not count against it.
+    Rows without a letter go, and those of any length that ``net``, fitted with
+    ``unknown``, gives no language with a probability of ``least_unknown`` or
+    more.  A less certain one stays as ``und``.  A network that has learned no
+    language can't judge any: then all texts with letters stay as they are.
     """
+    if not net.languages:
+        return docs.where(F.col(text_col).cast("string").rlike(r"\p{L}"))
     # a repeatable function would run twice per text: once for the filter pushed below, once for the column
     once = language_of(net).asNondeterministic()
     found = with_bounded_batches(docs).withColumn("__found", once(F.col(text_col).cast("string")))
-    kept = found.where((F.col("__found.lang_pred") != UNDETERMINED) & ((F.col("__found.score") >= least_score) | (F.length(text_col) < short)))
+    # only texts without a letter have probability 0
+    kept = found.where((F.col("__found.lang_pred") != UNDETERMINED) | ((F.col("__found.score") > 0) & (F.col("__found.score") < least_unknown)))
     return kept.withColumn(lang_col, F.coalesce(lang_col, "__found.lang_pred")).select(*docs.columns)

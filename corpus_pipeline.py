@@ -17,13 +17,13 @@ from advancescore.llm.secrets import without_live_secrets
 from advancescore.llm.simhash import one_of_each_group
 from advancescore.session import scratch_path
 
-#: Documents whose language is less certain than this are left out; with four languages, chance alone gives 0.25.
-LEAST_LANGUAGE_SCORE = 0.35
+#: Documents that are in no known language with this probability are left out.
+LEAST_UNKNOWN_LANGUAGE = 0.75
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents without a recognisable language."""
-    return in_known_language(docs, fit_languages(docs), LEAST_LANGUAGE_SCORE)
+    """Leaves out documents in no language that the labelled ones have; without any label, only those without letters."""
+    return in_known_language(docs, fit_languages(docs, unknown=True), LEAST_UNKNOWN_LANGUAGE)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
