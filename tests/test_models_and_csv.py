@@ -2,6 +2,7 @@
 
 import math
 import os
+import threading
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from advancescore.operators.metrics import area_under_roc
-from advancescore.operators.models import column_forest, forest_pipeline, hashed_vector_arrays
+from advancescore.operators.models import column_forest, forest_pipeline, hashed_vector_arrays, run_in_threads
 from advancescore.plans import eligibility, exports, modelling
 from advancescore.plans.model_input import model_input
 from advancescore.sources.csv import csv_folder_join, csv_folder_totals, csv_named_sink, csv_scan
@@ -67,6 +68,39 @@ def test_feature_hash_matches_direct_hashing(spark):
         assert list(zip(r.INDICES, r.VALUES)) == expected_slots(r.asDict(), cols, 100)
 
 
+def test_feature_hash_of_any_width_reads_only_filled_slots(spark):
+    df = spark.range(2000).selectExpr("concat('k', id) AS NAME", "IF(id % 2 = 0, id, NULL) AS N")
+    wide = hashed_vector_arrays(df, df.columns, 262_144)
+    assert "vector_to_array" not in wide._jdf.queryExecution().optimizedPlan().toString()
+    for r in wide.collect():
+        assert list(zip(r.INDICES, r.VALUES)) == expected_slots(r.asDict(), df.columns, 262_144)
+
+
+def test_parallel_tasks_share_no_job_properties(spark):
+    sc = spark.sparkContext
+    together = threading.Barrier(4, timeout=30)
+    sc.setLocalProperty("caller", "known")
+
+    def task(i):
+        def run():
+            sc.setLocalProperty("own", str(i))
+            together.wait()
+            spark.range(10).count()
+            together.wait()
+            return sc.getLocalProperty("own"), sc.getLocalProperty("caller")
+
+        return run
+
+    assert run_in_threads([task(i) for i in range(8)], parallelism=4) == [(str(i), "known") for i in range(8)]
+    assert sc.getLocalProperty("own") is None
+    sc.setLocalProperty("caller", None)
+
+
+def test_an_error_in_a_parallel_task_is_raised(spark):
+    with pytest.raises(ZeroDivisionError):
+        run_in_threads([lambda: spark.range(3).count(), lambda: 1 // 0], parallelism=2)
+
+
 def test_logistic_fit_scores_test_rows_with_consistent_laws(spark, small_dir):
     scored = modelling.logistic_fit(spark, small_dir)
     rows = scored.collect()
