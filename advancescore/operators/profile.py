@@ -1,8 +1,7 @@
 """Table profiles: row counts, key audits, missing values, numeric summaries.
 
-Each profile is a single aggregate over the table (or two, for the key
-audit), unpivoted into one small row per column or table with ``inline`` - no
-per-column jobs and nothing collected to the driver.
+Each profile reads its table once, in an aggregate over rows unpivoted with
+``inline`` - no per-column jobs and nothing collected to the driver.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from advancescore.operators.columns import numeric_columns
+from advancescore.session import staged
 
 
 def _union(dfs: Sequence[DataFrame]) -> DataFrame:
@@ -74,98 +74,74 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*cells)))
 
 
-def range_cuts(long: DataFrame, buckets: int = 64, group: str = "COLUMN_NAME", value: str = "v"):
-    """Aggregate expressions giving each group's ``buckets - 1`` cut points and value count."""
-    cut_probs = [i / buckets for i in range(1, buckets)]
-    return [F.percentile_approx(value, cut_probs, 10000).alias("_cuts"), F.count(value).alias("_total")]
+def value_counts(long: DataFrame, group: str = "COLUMN_NAME", value: str = "v") -> DataFrame:
+    """How often each ``value`` occurs per ``group`` (column ``_n``), sorted by both, computed once and kept for later reads.
+
+    ``_range`` numbers the ranges that the sort deals the rows to.  NULL
+    counts as a value, so a group without any other one stays visible.
+    """
+    counts = long.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    return staged(counts.orderBy(group, value).withColumn("_range", F.spark_partition_id()))
 
 
-def exact_quantiles(
-    long: DataFrame,
-    probs: Sequence[float] = (0.25, 0.5, 0.75),
-    buckets: int = 64,
-    group: str = "COLUMN_NAME",
-    value: str = "v",
-    cuts: DataFrame | None = None,
+def count_statistics(
+    counts: DataFrame, probs: Sequence[float] = (0.25, 0.5, 0.75), group: str = "COLUMN_NAME", value: str = "v"
 ) -> DataFrame:
-    """Exact interpolated quantiles of ``value`` per ``group``, without one task per group.
+    """COUNT, MEAN, sample deviation STD, MIN, MAX and exact quantiles ``q<i>`` per group of a ``value_counts`` table.
 
     A quantile at ``p`` interpolates between the order statistics at ranks
-    ``floor(p (n - 1))`` and the next one.  Ranks come from running counts over
-    the distinct values (each with its multiplicity, so a value repeated on a
-    third of the rows is one row here).  The distinct values of each group
-    are cut into ``buckets`` ranges at approximate quantiles; running counts
-    are taken within each range in parallel and offset by the totals of the
-    lower ranges.  Only tables with one row per group or per (group, range)
-    are broadcast.  ``cuts`` may supply the per-group ``_cuts``/``_total``
-    columns of ``range_cuts`` when they are aggregated together with other
-    statistics.  Returns ``group`` plus one column ``q<i>`` per ``probs[i]``.
+    ``floor(p (n - 1))`` and the next one.  Ranks come from running counts,
+    taken within each range in parallel and offset by the totals of the lower
+    ranges, so no task holds all values of a group.
     """
-    vals = long.where(F.col(value).isNotNull())
-    distinct = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    if cuts is None:
-        cuts = vals.groupBy(group).agg(*range_cuts(long, buckets, group, value))
-    cuts = cuts.select(group, "_cuts", "_total")
-    # One row per group, holding buckets - 1 cut points.
-    bucketed = distinct.join(F.broadcast(cuts), group).withColumn(
-        "_b", F.size(F.filter("_cuts", lambda c: c < F.col(value)))
-    )
-    within = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    local = bucketed.withColumn("_lc", F.sum("_n").over(within))
-    totals = bucketed.groupBy(group, "_b").agg(F.sum("_n").alias("_bt"))
-    lower = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(group, "_b", F.coalesce(F.sum("_bt").over(lower), F.lit(0)).alias("_off"))
-    # At most groups x buckets rows.
-    ranked = local.join(F.broadcast(offsets), [group, "_b"]).select(
-        group, value, (F.col("_off") + F.col("_lc")).alias("_hi"), (F.col("_off") + F.col("_lc") - F.col("_n")).alias("_lo")
+    n = F.when(F.col(value).isNotNull(), F.col("_n")).otherwise(0)
+    totals = counts.groupBy(group, "_range").agg(
+        F.sum(n).alias("_size"), F.sum(F.col(value) * n).alias("_sum"), F.min(value).alias("_min"), F.max(value).alias("_max")
     )
-    pos = {i: F.lit(float(p)) * (F.col("_total") - 1) for i, p in enumerate(probs)}
-    targets = cuts.select(
+    whole = Window.partitionBy(group)
+    below = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    count = F.sum("_size").over(whole)
+    offsets = totals.select(
         group,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("_p"),
-                        F.lit(k).alias("_k"),
-                        F.least(F.floor(pos[i]) + k, F.col("_total") - 1).alias("_r"),
-                        (pos[i] - F.floor(pos[i])).alias("_frac"),
-                    )
-                    for i in pos
-                    for k in (0, 1)
-                ]
-            )
-        ),
-    )
-    # Two target ranks per quantile and group.
-    t = F.broadcast(targets.withColumnRenamed(group, "_g"))
-    hits = ranked.join(t, (F.col(group) == F.col("_g")) & (F.col("_lo") <= F.col("_r")) & (F.col("_r") < F.col("_hi")))
-    picked = hits.groupBy(group).agg(
-        *[F.max(F.when((F.col("_p") == i) & (F.col("_k") == k), F.col(value))).alias(f"_v{i}_{k}") for i in pos for k in (0, 1)],
-        *[F.max(F.when(F.col("_p") == i, F.col("_frac"))).alias(f"_f{i}") for i in pos],
-    )
-    return picked.select(
-        group,
-        *[(F.col(f"_v{i}_0") + F.col(f"_f{i}") * (F.col(f"_v{i}_1") - F.col(f"_v{i}_0"))).alias(f"q{i}") for i in pos],
+        "_range",
+        F.coalesce(F.sum("_size").over(below), F.lit(0)).alias("_below"),
+        count.alias("COUNT"),
+        (F.sum("_sum").over(whole) / F.nullif(count, F.lit(0))).alias("MEAN"),
+        F.min("_min").over(whole).alias("MIN"),
+        F.max("_max").over(whole).alias("MAX"),
     )
+    within = Window.partitionBy(group, "_range").orderBy(F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_upto", F.sum(n).over(within)).withColumn("_own", n)
+    # one row per group and range that it lies in
+    placed = ranked.join(F.broadcast(offsets), [group, "_range"])
+    picks, quantiles = [], []
+    for i, p in enumerate(probs):
+        rank = F.lit(float(p)) * (F.col("COUNT") - 1)
+        for k in (0, 1):
+            wanted = F.least(F.floor(rank) + k, F.col("COUNT") - 1) - F.col("_below")
+            picks.append(F.max(F.when((F.col("_upto") - F.col("_own") <= wanted) & (wanted < F.col("_upto")), F.col(value))).alias(f"_v{i}_{k}"))
+        picks.append(F.max(rank - F.floor(rank)).alias(f"_f{i}"))
+        quantiles.append((F.col(f"_v{i}_0") + F.col(f"_f{i}") * (F.col(f"_v{i}_1") - F.col(f"_v{i}_0"))).alias(f"q{i}"))
+    spread = F.sum(F.col("_own") * F.pow(F.col(value) - F.col("MEAN"), F.lit(2)))
+    same = [F.max(c).alias(c) for c in ("COUNT", "MEAN", "MIN", "MAX")]
+    picked = placed.groupBy(group).agg(*same, spread.alias("_spread"), *picks)
+    deviation = F.when(F.col("COUNT") > 1, F.sqrt(F.col("_spread") / (F.col("COUNT") - 1)))
+    return picked.select(group, "COUNT", "MEAN", deviation.alias("STD"), "MIN", "MAX", *quantiles)
 
 
 def numeric_profile(
-    df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000, ranges: int = 64
+    df: DataFrame, columns: Sequence[str] | None = None, exact: bool = True, accuracy: int = 10000
 ) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of every numeric column.
 
-    Values that are NULL or NaN are left out.  Quartiles interpolate between
-    order statistics at ``p (n - 1)`` (``exact_quantiles``: a column's values are
-    counted in ``ranges`` parts, never in one task; larger clusters take more).
-    With ``exact=False`` they are ``percentile_approx`` with relative rank error
-    ``1 / accuracy``, which takes fewer stages.
-
-    The table is unpivoted on the fly into ``(column, value)`` pairs and
-    grouped by column, so partial aggregates combine map-side and each
-    column's final merge is its own task.  NULL values keep every column's
-    group present, so a column without values still gets a row (COUNT 0,
-    NULL elsewhere).
+    Values that are NULL or NaN are left out.  The table is read once and
+    unpivoted on the fly into (column, value) pairs, of which only how often
+    each occurs is kept; all figures come from these counts.  Quartiles
+    interpolate between order statistics at ``p (n - 1)``.  With
+    ``exact=False`` they are ``percentile_approx`` with relative rank error
+    ``1 / accuracy``, from a single aggregate.
+
+    A column without values still gets a row (COUNT 0, NULL elsewhere).
     """
     cols = list(columns) if columns is not None else numeric_columns(df)
     cells = [
@@ -176,20 +152,17 @@ def numeric_profile(
         for n in cols
     ]
     long = df.select(F.inline(F.array(*cells)))
-    aggs = [
-        F.count("v").alias("COUNT"),
-        F.avg("v").alias("MEAN"),
-        F.stddev_samp("v").alias("STD"),
-        F.min("v").alias("MIN"),
-        F.max("v").alias("MAX"),
-    ]
     names = ("Q25", "Q50", "Q75")
     if exact:
-        stats = long.groupBy("COLUMN_NAME").agg(*aggs, *range_cuts(long, ranges))
-        quartiles = exact_quantiles(long, buckets=ranges, cuts=stats).select("COLUMN_NAME", *[F.col(f"q{i}").alias(n) for i, n in enumerate(names)])
-        # ``quartiles`` has one row per profiled column.
-        stats = stats.join(F.broadcast(quartiles), "COLUMN_NAME", "left")
+        stats = count_statistics(value_counts(long)).withColumnsRenamed({f"q{i}": n for i, n in enumerate(names)})
     else:
         quartiles = F.percentile_approx("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), accuracy)
-        stats = long.groupBy("COLUMN_NAME").agg(*aggs, quartiles.alias("_q")).select("*", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
+        stats = long.groupBy("COLUMN_NAME").agg(
+            F.count("v").alias("COUNT"),
+            F.avg("v").alias("MEAN"),
+            F.stddev_samp("v").alias("STD"),
+            F.min("v").alias("MIN"),
+            F.max("v").alias("MAX"),
+            quartiles.alias("_q"),
+        ).select("*", *[F.col("_q")[i].cast("double").alias(n) for i, n in enumerate(names)])
     return stats.select("COLUMN_NAME", "COUNT", "MEAN", "STD", "MIN", "Q25", "Q50", "Q75", "MAX")

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from advancescore.operators.profile import key_audit, null_counts, numeric_profile
+from advancescore.operators.profile import count_statistics, key_audit, null_counts, numeric_profile, value_counts
 from advancescore.operators.splits import exact_holdout, hash_folds, hash_split
 
 
@@ -58,16 +58,14 @@ def test_null_counts_and_key_audit(spark):
     )
 
 
-def test_exact_quantiles_match_sorting_with_many_ranges(spark):
+def test_exact_quantiles_match_sorting(spark):
     import random
 
-    from advancescore.operators.profile import exact_quantiles
-
     rng = random.Random(3)
     rows = [("a", float(rng.randint(0, 50))) for _ in range(300)] + [("b", float(rng.gauss(0, 5))) for _ in range(41)]
     rows += [("c", 7.0)] + [("d", None)]
     long = spark.createDataFrame(rows, "COLUMN_NAME string, v double")
-    got = {r.COLUMN_NAME: (r.q0, r.q1, r.q2) for r in exact_quantiles(long, buckets=9).collect()}
+    got = {r.COLUMN_NAME: (r.q0, r.q1, r.q2) for r in count_statistics(value_counts(long)).collect()}
 
     def interpolated(values, p):
         values = sorted(values)
@@ -79,4 +77,4 @@ def test_exact_quantiles_match_sorting_with_many_ranges(spark):
     for name in ("a", "b", "c"):
         values = [v for c, v in rows if c == name]
         assert got[name] == pytest.approx(tuple(interpolated(values, p) for p in (0.25, 0.5, 0.75)))
-    assert "d" not in got
+    assert got["d"] == (None, None, None)
