@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from advancescore.operators.splits import exact_holdout, hash_folds, hash_split
 from advancescore.plans.eligibility import ever_loan_subscribers
 from advancescore.plans.periods import THREE_MONTHS
-from advancescore.session import staged
 from advancescore.sources.csv import csv_scan
 from advancescore.sources.tables import read_table
 
@@ -111,10 +110,10 @@ def fold_assignment(spark: SparkSession, tables_dir: str, fold_seed: int = FOLD_
 def ever_borrower_holdout(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Ever-borrower wide rows with exactly ``ceil(0.3 n)`` test rows by seeded key hash.
 
-    The rows are assembled once and kept in the shared checkpoint folder: the
-    ranking, the counts and any later model read them from there.
+    The ranked rows are kept in the shared checkpoint folder, from where any
+    later model reads them.
     """
-    return exact_holdout(staged(ever_loan_subscribers(spark, tables_dir)), "ISDN", 0.3, seed)
+    return exact_holdout(ever_loan_subscribers(spark, tables_dir), "ISDN", 0.3, seed)
 
 
 def exact_holdout_split(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,30 +2,48 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancescore.operators import profile as P
 from advancescore.operators.columns import numeric_columns
 from advancescore.operators.metrics import area_under_roc_by_group
-from advancescore.plans.assembly import info_table, outcome_table, subscriber_table
-from advancescore.plans.monthly import call_wide, loan_refund_wide, revenue_wide, scratch_wide
+from advancescore.plans.assembly import subscriber_table
+from advancescore.plans.monthly import call_source, loan_source, topup_source
 from advancescore.sources.tables import SUBSCRIBER_TABLES, TABLE_KEYS, read_table
 
 
 def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts of each input of the subscriber-table assembly and of its result."""
-    return P.row_counts(
-        {
-            "call_wide": call_wide(spark, tables_dir),
-            "loan_refund_wide": loan_refund_wide(spark, tables_dir),
-            "revenue_wide": revenue_wide(spark, tables_dir),
-            "scratch_wide": scratch_wide(spark, tables_dir),
-            "loan_outcomes": outcome_table(read_table(spark, tables_dir, "loan_outcomes")),
-            "subscriber_info": info_table(read_table(spark, tables_dir, "subscriber_info")),
-            "subscriber_wide": subscriber_table(spark, tables_dir),
-        }
-    )
+    """Row counts of each input of the subscriber-table assembly and of its result.
+
+    All counts follow from how many rows each input has per subscriber, so
+    every extract is read once, for its key and month alone, and nothing is
+    joined: a key's rows in a full outer join are the product of its rows in
+    the inputs that have it, while rows without a key stay single.
+    """
+    widened = {
+        "call_wide": call_source(read_table(spark, tables_dir, "call_usage")),
+        "loan_refund_wide": loan_source(read_table(spark, tables_dir, "loan_history")),
+        "scratch_wide": topup_source(read_table(spark, tables_dir, "topups")),
+    }
+    as_stored = ("revenue_2019", "revenue_2020", "loan_outcomes", "subscriber_info")
+    keys = {name: source.kept_rows().select(F.col(source.key).alias("ISDN")) for name, source in widened.items()}
+    keys |= {name: read_table(spark, tables_dir, name).select(F.col("isdn").alias("ISDN")) for name in as_stored}
+    rows = reduce(DataFrame.union, [df.select("ISDN", F.lit(name).alias("input")) for name, df in keys.items()])
+    per_key = rows.groupBy("ISDN").agg(*[F.expr(f"count_if(input = '{name}') AS {name}") for name in keys])
+    # widening leaves one row per key, NULL being one
+    per_key = per_key.withColumns({name: F.least(F.col(name), F.lit(1)) for name in widened})
+
+    def joined(*names: str) -> str:
+        product, single = " * ".join(f"greatest({n}, 1)" for n in names), " + ".join(names)
+        return f"CASE WHEN ISDN IS NULL OR {single} = 0 THEN {single} ELSE {product} END"
+
+    counts = {name: name for name in (*widened, "loan_outcomes", "subscriber_info")}
+    counts |= {"revenue_wide": joined("revenue_2019", "revenue_2020"), "subscriber_wide": joined(*keys)}
+    totals = per_key.agg(*[F.expr(f"coalesce(sum({rows_of}), 0) AS {name}") for name, rows_of in counts.items()])
+    return totals.select(F.inline(F.array(*[F.struct(F.lit(name).alias("TABLE_NAME"), F.col(name).alias("ROW_COUNT")) for name in counts])))
 
 
 def distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from advancescore.plans import assembly, two_period
+from advancescore.plans import assembly, profiling, two_period
 from tests.test_reference_sql import QUERIES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -32,3 +32,10 @@ def test_assembly_reads_each_monthly_extract_once_plus_a_null_key_scan(spark, sm
 def test_two_period_table_has_no_joins(spark, small_dir):
     plan = physical_plan(two_period.two_period_features(spark, small_dir))
     assert "Join" not in plan
+
+
+def test_row_count_audit_reads_every_extract_once(spark, small_dir):
+    plan = physical_plan(profiling.row_count_audit(spark, small_dir))
+    assert "Join" not in plan
+    for table in ("call_usage", "topups", "loan_history", "revenue_2019", "subscriber_info"):
+        assert plan.count(f"{table}.parquet") == 1

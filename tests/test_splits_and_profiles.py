@@ -4,6 +4,7 @@ import hashlib
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from advancescore.operators.profile import count_statistics, key_audit, null_counts, numeric_profile, value_counts
 from advancescore.operators.splits import exact_holdout, hash_folds, hash_split
@@ -27,13 +28,25 @@ def test_hash_split_matches_md5_rule_and_ignores_partitioning(spark):
 def test_exact_holdout_takes_ceiling_share_in_hash_order(spark):
     rows = [(f"84{i % 97:09d}", i) for i in range(251)] + [(None, 1000)]
     df = spark.createDataFrame(rows, "ISDN string, v long").repartition(5)
-    out = exact_holdout(df, "ISDN", 0.3, 42, bucket_bits=3).collect()
+    out = exact_holdout(df, "ISDN", 0.3, 42).collect()
     test = [r for r in out if r.SPLIT == "test"]
     assert len(test) == math.ceil(0.3 * len(rows))
     ranked = sorted(rows, key=lambda r: (py_hash(42, r[0]), r[0] is not None, r[0] or "", r[1]))
     assert sorted((r.ISDN, r.v) for r in test) == sorted(ranked[: len(test)], key=lambda r: (r[0] or "", r[1]))
 
 
+def test_exact_holdout_deals_out_the_rows_of_one_key(spark):
+    df = spark.range(40_000).selectExpr("IF(id % 10 = 0, CAST(id AS STRING), 'hot') AS ISDN", "id AS v").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the test's rows would fit in one task
+    try:
+        out = exact_holdout(df, "ISDN", 0.3, 42)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert out.where("SPLIT = 'test'").count() == 12_000
+    hot = out.where("ISDN = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(hot) > 3 and max(r["count"] for r in hot) < 15_000
+
+
 def test_quartiles_interpolate(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,), (None,), (float("nan"),)], "x double")
     r = numeric_profile(df).first()
