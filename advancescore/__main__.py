@@ -19,6 +19,7 @@ import sys
 from advancescore.plans.catalog import AUDITS, JOBS
 from advancescore.session import build_session
 from advancescore.sources.csv import csv_named_sink
+from advancescore.sources.history import MONTHLY_TABLES
 from advancescore.sources.ingest import import_csv_tables
 
 
@@ -38,7 +39,9 @@ def main(argv: list[str] | None = None) -> int:
     load = sub.add_parser("import", help="turn headed CSV extracts into the tables that the jobs read")
     load.add_argument("--csv", required=True, help="folder holding <table>.csv files or folders")
     load.add_argument("--tables", required=True, help="folder for the <table>.parquet tables")
+    load.add_argument("--only", nargs="*", help="import these tables alone")
     load.add_argument("--monthly", nargs="*", default=[], help="tables that are a folder with one file per month, named by month")
+    load.add_argument("--history", nargs="*", default=[], choices=sorted(MONTHLY_TABLES), help="tables to add to a history kept by month, whose months can be delivered again")
     load.add_argument("--master", help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
 
@@ -47,7 +50,7 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session(master=args.master)
     if args.command == "import":
-        import_csv_tables(spark, args.csv, args.tables, monthly=args.monthly)
+        import_csv_tables(spark, args.csv, args.tables, monthly=args.monthly, history=args.history, **({"tables": args.only} if args.only else {}))
         return 0
     if args.audit:
         audit = AUDITS.get(args.job)

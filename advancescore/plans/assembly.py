@@ -33,6 +33,7 @@ from advancescore.plans.monthly import (
     loan_source,
     topup_source,
 )
+from advancescore.plans.periods import THREE_MONTHS
 from advancescore.sources.tables import read_table
 
 CALL_COLUMNS = [
@@ -108,9 +109,9 @@ def assemble_subscribers(
 def subscriber_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide subscriber table built from the stored extracts of ``tables_dir``."""
     return assemble_subscribers(
-        read_table(spark, tables_dir, "call_usage"),
-        read_table(spark, tables_dir, "loan_history"),
-        read_table(spark, tables_dir, "topups"),
+        read_table(spark, tables_dir, "call_usage", months=THREE_MONTHS.values()),
+        read_table(spark, tables_dir, "loan_history", months=THREE_MONTHS.values()),
+        read_table(spark, tables_dir, "topups", months=THREE_MONTHS.values()),
         read_table(spark, tables_dir, "revenue_2019"),
         read_table(spark, tables_dir, "revenue_2020"),
         outcome_table(read_table(spark, tables_dir, "loan_outcomes")),

@@ -47,7 +47,7 @@ def fill_call_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_period_slice(spark: SparkSession, tables_dir: str, period: str = "2019-12-01 00:00:00") -> DataFrame:
     """Loan-history rows stamped exactly at one month start."""
-    return keep_period(read_table(spark, tables_dir, "loan_history"), "date_trunc", period)
+    return keep_period(read_table(spark, tables_dir, "loan_history", months=[period[:10]]), "date_trunc", period)
 
 
 def round_data_volume(spark: SparkSession, tables_dir: str, places: int = 0) -> DataFrame:

@@ -99,7 +99,7 @@ def loan_slice_counts(history: DataFrame, periods: Mapping[str, str] = THREE_MON
 
 def loan_slice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts of the three loan-history month slices and of the widened result."""
-    history = read_table(spark, tables_dir, "loan_history")
+    history = read_table(spark, tables_dir, "loan_history", months=THREE_MONTHS.values())
     result = widen_loans(history).agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(
         F.lit("loan_refund_wide").alias("SLICE"), "ROW_COUNT"
     )
@@ -111,17 +111,17 @@ def loan_slice_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three months of outgoing calls per subscriber: ``TOTAL_CALL_OG_k``, ``TOTAL_DURATION_OG_k``."""
-    return widen_calls(read_table(spark, tables_dir, "call_usage"))
+    return widen_calls(read_table(spark, tables_dir, "call_usage", months=THREE_MONTHS.values()))
 
 
 def scratch_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three months of top-ups per subscriber: ``TOTAL_SCRATCH_k``, ``TOTAL_SCRATCH_VALUE_k``."""
-    return widen_topups(read_table(spark, tables_dir, "topups"))
+    return widen_topups(read_table(spark, tables_dir, "topups", months=THREE_MONTHS.values()))
 
 
 def loan_refund_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three months of advances and repayments per subscriber."""
-    return widen_loans(read_table(spark, tables_dir, "loan_history"))
+    return widen_loans(read_table(spark, tables_dir, "loan_history", months=THREE_MONTHS.values()))
 
 
 def revenue_wide(spark: SparkSession, tables_dir: str) -> DataFrame:

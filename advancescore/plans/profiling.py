@@ -12,6 +12,7 @@ from advancescore.operators.columns import numeric_columns
 from advancescore.operators.metrics import area_under_roc_by_group
 from advancescore.plans.assembly import subscriber_table
 from advancescore.plans.monthly import call_source, loan_source, topup_source
+from advancescore.plans.periods import THREE_MONTHS
 from advancescore.sources.tables import SUBSCRIBER_TABLES, TABLE_KEYS, read_table
 
 
@@ -24,9 +25,9 @@ def row_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     the inputs that have it, while rows without a key stay single.
     """
     widened = {
-        "call_wide": call_source(read_table(spark, tables_dir, "call_usage")),
-        "loan_refund_wide": loan_source(read_table(spark, tables_dir, "loan_history")),
-        "scratch_wide": topup_source(read_table(spark, tables_dir, "topups")),
+        "call_wide": call_source(read_table(spark, tables_dir, "call_usage", months=THREE_MONTHS.values())),
+        "loan_refund_wide": loan_source(read_table(spark, tables_dir, "loan_history", months=THREE_MONTHS.values())),
+        "scratch_wide": topup_source(read_table(spark, tables_dir, "topups", months=THREE_MONTHS.values())),
     }
     as_stored = ("revenue_2019", "revenue_2020", "loan_outcomes", "subscriber_info")
     keys = {name: source.kept_rows().select(F.col(source.key).alias("ISDN")) for name, source in widened.items()}

@@ -62,9 +62,9 @@ def attach(features: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _two_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     return two_period_table(
-        read_table(spark, tables_dir, "call_usage"),
-        read_table(spark, tables_dir, "topups"),
-        read_table(spark, tables_dir, "loan_history"),
+        read_table(spark, tables_dir, "call_usage", months=TWO_MONTHS.values()),
+        read_table(spark, tables_dir, "topups", months=TWO_MONTHS.values()),
+        read_table(spark, tables_dir, "loan_history", months=TWO_MONTHS.values()),
     )
 
 
@@ -78,17 +78,17 @@ def labelled_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def call_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-period call count and duration with sums and averages."""
-    return call_features_table(read_table(spark, tables_dir, "call_usage"))
+    return call_features_table(read_table(spark, tables_dir, "call_usage", months=TWO_MONTHS.values()))
 
 
 def scratch_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-period top-up columns with ratios, flags, sums and averages."""
-    return scratch_features_table(read_table(spark, tables_dir, "topups"))
+    return scratch_features_table(read_table(spark, tables_dir, "topups", months=TWO_MONTHS.values()))
 
 
 def loan_refund_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-period loan and repayment columns with ratios, flags, sums and averages."""
-    return loan_features_table(read_table(spark, tables_dir, "loan_history"))
+    return loan_features_table(read_table(spark, tables_dir, "loan_history", months=TWO_MONTHS.values()))
 
 
 def two_period_features(spark: SparkSession, tables_dir: str) -> DataFrame:

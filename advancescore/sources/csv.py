@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from advancescore.operators.columns import file_tag, select_drop, suffix_columns
 from advancescore.operators.joins import outer_join_many
+from advancescore.sources.files import file_system
 
 # Writer options that keep text exactly: no trimming of leading or trailing blanks.
 # NULL is written as an unquoted empty field and an empty string as ``""``.
@@ -54,7 +55,7 @@ def csv_folder_scan(spark: SparkSession, folder: str, schema: T.StructType | str
 
 def list_csv_files(spark: SparkSession, folder: str) -> list[str]:
     """Paths of the ``*.csv`` files directly in ``folder`` (any file system that Spark reads), sorted by name."""
-    fs, path = _fs(spark, folder)
+    fs, path = file_system(spark, folder)
     files = [s.getPath() for s in fs.listStatus(path) if s.isFile() and s.getPath().getName().endswith(".csv")]
     return sorted((f.toString() for f in files), key=lambda f: f.rsplit("/", 1)[-1])
 
@@ -114,12 +115,6 @@ def csv_folder_join(
     return out
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def _replace(spark: SparkSession, source, target) -> None:
     """Move ``source`` onto ``target``, replacing an existing file in one rename."""
     sc = spark.sparkContext
@@ -146,7 +141,7 @@ def csv_named_sink(df: DataFrame, folder: str, name: str, single_file: bool = Tr
     target = f"{folder.rstrip('/')}/{name}"
     target_path = jvm.org.apache.hadoop.fs.Path(target)
     out = df.repartition(1) if single_file else df
-    fs, staging_path = _fs(spark, staging)
+    fs, staging_path = file_system(spark, staging)
     try:
         out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(staging)
         if single_file:

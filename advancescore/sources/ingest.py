@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from advancescore.sources.csv import csv_scan, list_csv_files
+from advancescore.sources.files import path_exists
+from advancescore.sources.history import import_delivery
 from advancescore.sources.tables import SUBSCRIBER_TABLES, table_path
 
 # Columns by position; header spellings don't matter, but for the tables in ``NAMED_TABLES``.
@@ -54,15 +56,24 @@ def read_monthly_extracts(spark: SparkSession, folder: str, name: str) -> DataFr
     return reduce(DataFrame.unionByName, parts).select(*columns)
 
 
-def import_csv_tables(spark: SparkSession, csv_dir: str, tables_dir: str, tables: Sequence[str] = SUBSCRIBER_TABLES, monthly: Collection[str] = ()) -> None:
+def import_csv_tables(spark: SparkSession, csv_dir: str, tables_dir: str, tables: Sequence[str] = SUBSCRIBER_TABLES, monthly: Collection[str] = (), history: Collection[str] = ()) -> None:
     """Write ``<csv_dir>/<table>.csv`` (a file, or a folder of files) as ``<tables_dir>/<table>.parquet``, for each of ``tables``.
 
     Those in ``monthly`` are folders ``<csv_dir>/<table>`` with one file per
-    month.  An existing table is an error; nothing is overwritten.
+    month.  Those in ``history`` are added to a history kept by month, in which
+    the months that they bring replace earlier ones and rows without a
+    subscriber are set aside.  Otherwise an existing table is an error; nothing
+    is overwritten.
     """
+    both = [name for name in history if path_exists(spark, table_path(tables_dir, name))]
+    if both:
+        raise FileExistsError(f"{both} exist in {tables_dir} as whole tables and can't have a history there too")
     for name in tables:
         if name in monthly:
             rows = read_monthly_extracts(spark, f"{csv_dir}/{name}", name)
         else:
             rows = read_extract(spark, f"{csv_dir}/{name}.csv", name)
-        rows.write.parquet(table_path(tables_dir, name))
+        if name in history:
+            import_delivery(rows, tables_dir, name)
+        else:
+            rows.write.parquet(table_path(tables_dir, name))

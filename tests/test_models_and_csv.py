@@ -233,6 +233,12 @@ def test_column_forest_beats_the_majority_and_reads_the_assembly_once(spark, sma
     assert quality["train"].ACCURACY > majority
 
 
+def test_features_rank_by_importance_then_name(spark):
+    importances = {"b": 0.25, "z": 0.4, "a": 0.25, "unused": 0.0, "c": 0.1}
+    rows = [tuple(r) for r in modelling.ranked_features(spark, importances, k=4).collect()]
+    assert rows == [(1, "z", 0.4), (2, "a", 0.25), (3, "b", 0.25), (4, "c", 0.1)]
+
+
 def test_too_deep_trees_are_an_error(spark, small_dir):
     with pytest.raises(ValueError, match="31"):
         modelling.tune_forest(spark, small_dir, depths=(31,))
