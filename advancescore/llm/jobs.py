@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, tables_dir)`` and returns a DataFrame over the whole
 table.  ``documents`` has doc_id, text, lang, source and n_chars; ``pages``
-has page_id, url and html.
+has page_id, url and html; ``embeddings`` has vec_id, embedding and label.
 """
 
 from __future__ import annotations
@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 from advancescore.llm.language_id import fit_languages, identify_language
 from advancescore.llm.mixing import mix_sources
 from advancescore.llm.packing import pack_documents
+from advancescore.llm.private_data import find_private_data
 from advancescore.llm.quality import compression_quality
 from advancescore.llm.ring import shard_on_ring
 from advancescore.llm.secrets import find_secrets
 from advancescore.llm.simhash import near_duplicate_groups
 from advancescore.llm.url_filter import ALLOW, article_hash, copied_addresses, filter_urls, hosts_named_after
+from advancescore.llm.vector_codes import codebook_digest, compress_vectors, with_group_error
+from advancescore.llm.whitening import whiten
 from advancescore.session import staged
 
 #: Shares of the text that single sources are to have; the others keep their proportions in the rest.
@@ -100,3 +103,43 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document its SimHash of 3-word shingles and its group: links of at most 3 differing bits."""
     return near_duplicate_groups(documents(spark, tables_dir), shingle=3, radius=3).select("doc_id", "fingerprint", "component_id")
+
+
+def document_private_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the personal data in its text, by form and by context."""
+    return find_private_data(documents(spark, tables_dir))
+
+
+def embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding its code of eight parts, what the code gets wrong, and that added up over its label."""
+    coded, books = compress_vectors(embeddings(spark, tables_dir), parts=8, entries=16, rounds=6, scale=4096)
+    return with_group_error(coded).select(
+        F.col("id").alias("vec_id"),
+        F.array_join(F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per embedding and principal component, up to four, its whitened coordinate.
+
+    ``deviation`` is NULL where it doesn't fit in 64 bits, which takes about
+    ten million distinct vectors of length one.
+    """
+    white = whiten(embeddings(spark, tables_dir), components=4, scale=256)
+    placed = white.select("*", F.posexplode(F.arrays_zip("white", "explained")).alias("at", "along"))
+    return placed.select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.col("deviation").try_cast("bigint").alias("deviation"),
+        F.col("along.white").alias("whitened"),
+        F.col("along.explained").alias("explained"),
+        "identity_error",
+    )
