@@ -29,6 +29,8 @@ COMPONENTS = 4
 SCALE = 256
 #: Vectors that are kept and multiplied together.
 BLOCK = 4096
+#: Vectors that are worth a task of their own in each pass.
+TASK_ROWS = 8192
 #: Directions whose singular value is this much below the largest count as having none.
 NOTHING = 1e-10
 SETTLED = 1e-13
@@ -113,6 +115,7 @@ def fit_whitening(vectors: DataFrame, components: int = COMPONENTS, scale: int =
     d = len(first["vector"])
     blocks = distinct_blocks(vectors, scale)
     *sums, n = summed(blocks, d, lambda x: np.append(x.sum(axis=0, dtype=np.int64), len(x)), "bigint").tolist()
+    blocks = blocks.coalesce(-(-n // TASK_ROWS))  # the shuffle may have dealt few vectors to many partitions
     sums = np.array(sums)
     mean = sums / n
     squares = summed(blocks, d, lambda x: np.array([((x - mean) ** 2).sum()]))[0]
