@@ -205,5 +205,7 @@ def test_encoder_agrees_with_the_vocabulary_file():
 
     other = Tokenizer.from_file(os.path.join(tokenizer_folder(), "byte_bpe_50k.json"))
     encoder = Encoder(tokenizer_folder())
-    for text in ["", "  a b ", "it's 'S <|endoftext|> é\n\n x", "日本語 test\t12 3", "a" * 300]:
+    spaces, lines = " " * 2_000_000, "\n" * 2_000_000
+    long = [spaces, f"word{lines}word", f"a {spaces}{lines} b\u2003", f"x{lines}<|endoftext|>{spaces}\x1c y"]
+    for text in ["", "  a b ", "it's 'S <|endoftext|> é\n\n x", "日本語 test\t12 3", "a" * 300, *long]:
         assert encoder.ids(text).tolist() == other.encode(text, add_special_tokens=False).ids
