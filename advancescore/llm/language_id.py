@@ -10,6 +10,8 @@ parallel with the fitted weights.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -29,7 +31,7 @@ _LOWER[:32] = 32
 class Settings:
     """Size of the network and of its training.
 
-    ``sample_rows`` bounds the labelled documents that are fetched for
+    ``sample_rows`` bounds the labelled documents that are used for
     training and ``sample_chars`` the passage that is used of each.
     """
 
@@ -229,17 +231,29 @@ def predict(net: Network, texts: list[str | None], rows_at_once: int = 1024) ->
 def fit_languages(
     labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", settings: Settings = Settings(), unknown: bool = False
 ) -> Network:
-    """Train on a bounded sample: passages from the ``sample_rows`` documents that come first by a hash of id and text.
-
-    Rows without text or language are left out.  Id and hash only choose the
-    sample; the network sees nothing but text.  With ``unknown`` the network
-    also learns to tell text in no known language.
+    """Train on a bounded sample: passages from about ``sample_rows`` documents, shared equally among the languages.
+
+    Rows are counted per language first; then only those of the least hashes
+    of id and text are fetched, so what reaches Spark's driver depends neither
+    on the size nor on the partitions of the table, and rare languages get
+    their share.  Rows without text or language are left out.  Id and hash
+    only choose the sample; the network sees nothing but text.  With
+    ``unknown`` the network also learns to tell text in no known language.
     """
     text, key = F.col(text_col).cast("string"), F.xxhash64(F.col(id_col), F.col(text_col))
+    rows = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
+    counts = rows.groupBy(F.col(lang_col).cast("string").alias("lang")).count().collect()
+    if not counts:
+        return train([], [], settings, unknown)
+    each = max(1, settings.sample_rows // len(counts))
+    enough = each + 5 * each**0.5 + 5  # so many rows are expected under the limit that ``each`` are sure to be there
+    limits = F.create_map(*[F.lit(x) for c in counts for x in (c["lang"], min(1.0, enough / c["count"]))])
     room = F.greatest(F.length(text) - settings.sample_chars, F.lit(0)) + 1
     passage = F.substr(text, (F.pmod(key, room) + 1).cast("int"), F.lit(settings.sample_chars))
-    rows = labelled.where(text.isNotNull() & F.col(lang_col).isNotNull())
-    chosen = rows.select(key.alias("key"), F.col(lang_col).cast("string").alias("lang"), passage.alias("passage")).orderBy("key", "passage", "lang").limit(settings.sample_rows).collect()
+    place = F.shiftrightunsigned(key, 1) / float(1 << 63)
+    near = rows.where(place <= limits[F.col(lang_col).cast("string")])
+    fetched = near.select(F.col(lang_col).cast("string").alias("lang"), key.alias("key"), passage.alias("passage")).distinct().collect()
+    chosen = [r for _, group in groupby(sorted(fetched), key=itemgetter(0)) for r in islice(group, each)]
     return train([r["passage"] for r in chosen], [r["lang"] for r in chosen], settings, unknown)
 
 
