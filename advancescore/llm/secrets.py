@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from advancescore.llm.folds import once, running
 from advancescore.session import staged
 
 #: Kind, pattern, group that holds the value, least length of that value.  Shorter values are dropped after matching.
@@ -27,8 +28,9 @@ KEY_LIKE = (LIVE, r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[A
 MOST_OWNERS = 2
 MASK = "<secret>"
 
-#: ``value_at`` is where the value begins inside the span; it always ends with the span.
-SPAN = "struct<kind:string,start:bigint,end:bigint,rank:int,value_at:bigint,value:bigint>"
+#: ``value_at`` is where the value begins inside the span; it always ends with the span.  Its place in bytes is for cutting.
+SPAN = "struct<kind:string,start:bigint,end:bigint,rank:int,value_at:bigint,value:bigint,from_byte:bigint,to_byte:bigint>"
+PLACE = "struct<chars:bigint,bytes:bigint>"
 
 
 def _spans(text: Column, hits: Column, kind: str, rank: int, pattern: str, group: int, least: int) -> Column:
@@ -37,20 +39,23 @@ def _spans(text: Column, hits: Column, kind: str, rank: int, pattern: str, group
     Splitting a text by a pattern gives the stretches between the matches, so
     the lengths of both tell where each match stands.
     """
-    none = F.array().cast(f"array<{SPAN}>")
-    steps = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), hits.alias("hit"))
-
-    def add(done: Column, step: Column) -> Column:
-        hit = step["hit"]
+    def measured(gap: Column, hit: Column) -> Column:
         value = F.regexp_extract(hit, pattern, group) if group else hit
-        start = done["at"] + step["gap"]
-        end = start + F.coalesce(F.length(hit), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), end - F.length(value), F.xxhash64(value))
-        more = F.when(F.length(value) >= least, F.array(span.cast(SPAN))).otherwise(none)
-        return F.struct(end.alias("at"), F.concat(done["spans"], more).alias("spans"))
+        sizes = {"gap": gap, "hit": hit, "value": value}
+        counted = [size(text).cast("bigint").alias(f"{name}_{unit}") for name, text in sizes.items() for unit, size in (("chars", F.length), ("bytes", F.octet_length))]
+        return F.struct(*counted, F.xxhash64(value).alias("hash"))
+
+    def after(place: Column, step: Column) -> Column:
+        return F.struct(*[(place[unit] + step[f"gap_{unit}"] + step[f"hit_{unit}"]).alias(unit) for unit in ("chars", "bytes")])
+
+    def span(place: Column, step: Column) -> Column:
+        end = after(place, step)
+        fields = F.lit(kind), place["chars"] + step["gap_chars"], end["chars"], F.lit(rank), end["chars"] - step["value_chars"], step["hash"], end["bytes"] - step["value_bytes"], end["bytes"]
+        return F.when(step["value_chars"] >= least, F.struct(*fields).cast(SPAN))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), none.alias("spans"))
-    return F.when(F.size(hits) > 0, F.aggregate(steps, begin, add, lambda done: done["spans"])).otherwise(none)
+    gaps = F.slice(F.split(text, pattern, -1), 1, F.size(hits))  # what follows the last match is none
+    spans = running(F.zip_with(gaps, hits, measured), F.struct(F.lit(0), F.lit(0)), after, span, PLACE, SPAN)
+    return F.when(F.size(hits) > 0, F.filter(spans, lambda s: s.isNotNull())).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _listed(spans: Column) -> Column:
@@ -80,9 +85,9 @@ def with_live_spans(rows: DataFrame, most_owners: int = MOST_OWNERS) -> DataFram
     by_owner = candidates.select("value", "owner", "row").distinct().groupBy("value", "owner").agg(F.count("*").alias("repositories"))
     owned = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"))
     judged = candidates.join(owned, "value").withColumn("is_live", F.col("owners") <= most_owners)
-    live = F.struct(F.lit(LIVE).alias("kind"), "value_at", "end", F.lit(len(KINDS)).alias("rank"), "value_at", "value").cast(SPAN)
+    live = F.struct(F.lit(LIVE).alias("kind"), "value_at", "end", F.lit(len(KINDS)).alias("rank"), "value_at", "value", "from_byte", "to_byte").cast(SPAN)
     found = judged.groupBy("row").agg(
-        F.array_distinct(F.collect_list(F.when(F.col("is_live"), live))).alias("live"),
+        F.collect_set(F.when(F.col("is_live"), live)).alias("live"),
         F.count(F.when(~F.col("is_live"), 1)).alias("copied"),
         F.max("repositories").alias("most_repositories"),
     )
@@ -122,15 +127,24 @@ def without_live_secrets(docs: DataFrame, most_owners: int = MOST_OWNERS, id_col
     # equal texts have equal spans, so one row per text is enough
     found = rows.groupBy(F.col("text_key").alias("__text_key")).agg(F.first("live").alias("__live"))
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    ordered = F.array_sort(F.transform("__live", lambda s: F.struct(s["start"], s["end"])))
+    spans = F.array_sort(F.transform("__live", lambda s: F.struct(s["from_byte"], s["to_byte"])))
+
+    def kept_before(reach: Column, span: Column) -> Column:
+        """Where the text before a span begins and ends; none for a span that begins in an earlier one."""
+        return F.when(span["from_byte"] >= reach, F.struct(reach, span["from_byte"]))
+
+    pieces = running(spans, F.lit(0), lambda reach, span: F.greatest(reach, span["to_byte"]), kept_before, "bigint", "struct<begin:bigint,end:bigint>")
+
+    def without_spans(data: Column) -> Column:
+        def cut(begin: Column, size: Column) -> Column:
+            return F.substring(data, (begin + 1).cast("int"), size.cast("int")).cast("string")
 
-    def add(done: Column, span: Column) -> Column:
-        before = F.substr(F.col(text_col), done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
-        fresh = span["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], span["end"]).cast("int").alias("at"), F.when(fresh, F.concat(done["out"], F.array(before, F.lit(MASK)))).otherwise(done["out"]).alias("out"))
+        rest = F.array_max(F.transform("__live", lambda s: s["to_byte"]))
+        kept = F.transform(F.filter(pieces, lambda p: p.isNotNull()), lambda p: cut(p["begin"], p["end"] - p["begin"]))
+        return F.array_join(F.array_append(kept, cut(rest, F.octet_length(data))), MASK)
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    masked = F.aggregate(ordered, begin, add, lambda done: F.array_join(F.array_append(done["out"], F.substr(F.col(text_col), done["at"] + 1)), ""))
+    # bytes are cut without counting characters from the start of the text each time
+    masked = once(F.col(text_col).cast("string").cast("binary"), without_spans)
     cleaned = docs.withColumn("__text_key", F.xxhash64(text)).join(found, "__text_key", "left").withColumn(text_col, F.when(F.col("__live").isNotNull(), masked).otherwise(F.col(text_col)))
     if chars_col in docs.columns:
         cleaned = cleaned.withColumn(chars_col, F.when(F.col("__live").isNotNull(), F.length(text_col)).otherwise(F.col(chars_col)))
