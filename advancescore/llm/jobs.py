@@ -18,7 +18,7 @@ from advancescore.llm.quality import compression_quality
 from advancescore.llm.ring import shard_on_ring
 from advancescore.llm.secrets import find_secrets
 from advancescore.llm.simhash import near_duplicate_groups
-from advancescore.llm.url_filter import ALLOW, article_hash, copied_addresses, filter_urls, hosts_named_after
+from advancescore.llm.url_filter import ALLOW, article_hash, block_listed, copying_addresses, with_rules
 from advancescore.llm.vector_codes import codebook_digest, compress_vectors, with_group_error
 from advancescore.llm.whitening import whiten
 from advancescore.session import staged
@@ -33,14 +33,6 @@ URL_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Words that hosts for adult content, gambling, medicine sales, advertising and spam are named after.
-UNWANTED_WORDS = (
-    *("adult", "escort", "escorts", "porn", "porno", "sex", "xxx"),
-    *("bet", "bets", "betting", "casino", "casinos", "gambling", "jackpot", "lottery", "poker", "slots"),
-    *("cialis", "pharmacy", "pills", "viagra"),
-    *("ad", "ads", "adserver", "adware", "banner", "banners", "popup", "tracker", "trackers"),
-    *("malware", "phishing", "spam", "spammer", "warez"),
-)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,18 +44,16 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mix_sources(documents(spark, tables_dir), SOURCE_WEIGHTS)
 
 
-def blocked_keys(pages: DataFrame) -> DataFrame:
-    """(key): hosts named after unwanted content, and addresses that only repeat articles of other allowed pages."""
-    hosts = staged(hosts_named_after(pages, UNWANTED_WORDS))
-    articles = pages.select("url", article_hash(F.col("html").cast("string")).alias("article"))
-    allowed = filter_urls(articles, URL_RULES, hosts, id_col="article").where(F.col("verdict") == ALLOW)
-    return staged(hosts.unionByName(copied_addresses(allowed.withColumnRenamed("page_id", "article"))))
-
-
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per page its host, path, the rule that fits best and whether it is allowed."""
+    """Per page its host, path, the rule that fits best and whether it is allowed.
+
+    The list for pages without a rule comes from the pages themselves:
+    addresses and hosts that repeat articles of other allowed pages.
+    """
     pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
-    return filter_urls(pages, URL_RULES, blocked_keys(pages))
+    judged = staged(with_rules(pages, URL_RULES, kept={"article": article_hash(F.col("html").cast("string"))}))
+    listed = staged(copying_addresses(judged.where(F.coalesce("verdict", F.lit(ALLOW)) == ALLOW)))
+    return block_listed(judged, listed).drop("article")
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

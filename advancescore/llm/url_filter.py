@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +21,9 @@ from advancescore.llm.literals import literal_table
 from advancescore.session import staged
 
 ALLOW, BLOCK = "allow", "block"
+#: Listed keys of one cascade.  Its filters, about two bytes a key, pass through Spark's driver into the query;
+#: longer lists are dealt to several cascades that are asked one after another.
+CASCADE_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -107,68 +110,85 @@ def url_keys(host: Column, path: Column, labels: Sequence[int], begins: Sequence
     return F.flatten(F.transform(paths, lambda start: F.transform(hosts, lambda name: F.concat(name, start))))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame, id_col: str = "page_id", url_col: str = "url") -> DataFrame:
-    """One row per page: page_id, host, path, rule and verdict.
+def with_rules(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "page_id", url_col: str = "url", kept: Mapping[str, Column] | None = None) -> DataFrame:
+    """One row per page: page_id, host, path, rule and the rule's verdict, both NULL without one, and the columns ``kept``.
 
-    A rule is a host with the beginning of a path, like ``example.org/a``, and
-    its verdict; it fits the host and its subdomains.  The longest fitting one
-    decides, of equally long ones the last in the alphabet.  Pages without a rule are blocked if their
-    host, a parent domain or host and path are in ``listed`` (column ``key``,
-    like ``example.org/`` or ``example.org/a/b``), else allowed.  All three
-    questions - is a key a rule, does that rule allow, is a key listed - are
-    answered by Bloom filter cascades.  A NULL or malformed URL has an empty
-    host and path and is allowed; repeated pages are judged alike; other
-    columns are ignored.
+    Two cascades answer: is a key a rule, and does that rule allow.
     """
     host, path = host_and_path(F.col(url_col).cast("string"))
-    parsed = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"))
-    # only keys of a shape that rules or list entries have can be found, so a page has few keys however long its URL is
+    parsed = pages.select(F.col(id_col).alias("page_id"), host.alias("host"), path.alias("path"), *[column.alias(name) for name, column in (kept or {}).items()])
+    # only keys of a shape that rules have can be found, so a page has few keys however long its URL is
     shapes = {(rule.partition("/")[0].count(".") + 1, len(rule) - rule.index("/")) for rule, _ in rules}
-    rule_keys = url_keys(F.col("host"), F.col("path"), sorted({n for n, _ in shapes}), sorted({n for _, n in shapes}))
-    most_labels = listed.agg(F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()[0] or 1
-    parents = url_keys(F.col("host"), F.lit("/"), range(1, most_labels + 1), [1])
-    list_keys = F.array_distinct(F.array_append(parents, F.concat("host", "path")))
-
-    def corpus_keys(keys: Column) -> DataFrame:
-        return parsed.select(F.explode(keys).alias("key")).distinct()
-
-    verdicts = dict(rules)
-    known = literal_table(pages.sparkSession, [{"key": rule, "allows": verdict == ALLOW} for rule, verdict in verdicts.items()], "key string, allows boolean")
-    is_rule = cascade(corpus_keys(rule_keys), known.select("key"))
+    keys = url_keys(F.col("host"), F.col("path"), sorted({n for n, _ in shapes}), sorted({n for _, n in shapes}))
+    known = literal_table(pages.sparkSession, [{"key": rule, "allows": verdict == ALLOW} for rule, verdict in dict(rules).items()], "key string, allows boolean")
+    is_rule = cascade(parsed.select(F.explode(keys).alias("key")).distinct(), known.select("key"))
     allows = cascade(known.select("key"), known.where("allows").select("key"))
-    in_list = cascade(corpus_keys(list_keys), listed)
-    fitting = F.filter(rule_keys, lambda key: is_listed(is_rule, key))
+    fitting = F.filter(keys, lambda key: is_listed(is_rule, key))
     longest = F.array_max(F.transform(fitting, lambda key: F.struct(F.length(key).alias("length"), key.alias("key"))))["key"]
-    by_list = F.when(F.exists(list_keys, lambda key: is_listed(in_list, key)), BLOCK).otherwise(ALLOW)
-    by_rule = F.when(is_listed(allows, F.col("rule")), ALLOW).otherwise(BLOCK)
-    return parsed.withColumn("rule", longest).withColumn("verdict", F.when(F.col("rule").isNull(), by_list).otherwise(by_rule))
+    by_rule = F.when(is_listed(allows, F.col("rule")), ALLOW).when(F.col("rule").isNotNull(), BLOCK)
+    return parsed.withColumn("rule", longest).withColumn("verdict", by_rule)
 
 
-def hosts_named_after(pages: DataFrame, words: Sequence[str], url_col: str = "url") -> DataFrame:
-    """(key): a list entry for every host of ``pages`` that has one of ``words`` as a whole word in its name.
+def block_listed(judged: DataFrame, listed: DataFrame, cascade_keys: int = CASCADE_KEYS) -> DataFrame:
+    """``judged``, from ``with_rules``, with a verdict for pages without a rule: whether ``listed`` has one of their keys.
+
+    A page's keys are its host, the parent domains and host and path.
+    """
+    size = listed.agg(F.count("key"), F.max(F.size(F.split(F.substring_index("key", "/", 1), r"\.")))).first()
+    parents = url_keys(F.col("host"), F.lit("/"), range(1, (size[1] or 1) + 1), [1])
+    keys = F.array_distinct(F.array_append(parents, F.concat("host", "path")))
+    cascades = max(1, -(-size[0] // cascade_keys))
+
+    def share(number: int, key: Column) -> Column:
+        return F.pmod(F.xxhash64(key, F.lit("cascade")), F.lit(cascades)) == number
 
-    Words are runs of a to z, so ``essex.example`` is not taken for one with ``sex``.
+    def has_listed(number: int, levels: Sequence[Level]) -> Column:
+        return F.exists(keys, lambda key: share(number, key) & is_listed(levels, key))
+
+    asked = judged.withColumn("__listed", F.lit(False))
+    for number in range(cascades):
+        universe = judged.where("rule IS NULL").select(F.explode(keys).alias("key")).distinct()
+        levels = cascade(universe.where(share(number, F.col("key"))), listed.where(share(number, F.col("key"))))
+        asked = asked.withColumn("__listed", F.col("__listed") | (F.col("rule").isNull() & has_listed(number, levels)))
+        if cascades > 1:
+            asked = staged(asked)  # so no query holds the filters of two cascades
+    return asked.withColumn("verdict", F.coalesce("verdict", F.when(F.col("__listed"), BLOCK).otherwise(ALLOW))).drop("__listed")
+
+
+def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], listed: DataFrame, id_col: str = "page_id", url_col: str = "url", cascade_keys: int = CASCADE_KEYS) -> DataFrame:
+    """One row per page: page_id, host, path, rule and verdict.
+
+    A rule is a host with the beginning of a path, like ``example.org/a``, and
+    its verdict; it fits the host and its subdomains.  The longest fitting one
+    decides, of equally long ones the last in the alphabet.  Pages without a rule are blocked if their
+    host, a parent domain or host and path are in ``listed`` (column ``key``,
+    like ``example.org/`` or ``example.org/a/b``), else allowed.  All
+    questions are answered by Bloom filter cascades.  A NULL or malformed URL has an empty
+    host and path and is allowed; repeated pages are judged alike; other
+    columns are ignored.
     """
-    host, _ = host_and_path(F.col(url_col).cast("string"))
-    hosts = pages.select(host.alias("host")).distinct()
-    named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.array(*map(F.lit, words)))
-    return hosts.where(named).select(F.concat("host", F.lit("/")).alias("key"))
+    return block_listed(with_rules(pages, rules, id_col, url_col), listed, cascade_keys)
 
 
-def copied_addresses(articles: DataFrame) -> DataFrame:
-    """(key): a list entry for every address that has only articles which another address has too.
+def copying_addresses(articles: DataFrame, least_share: float = 0.5, least_addresses: int = 5) -> DataFrame:
+    """(key): a list entry for every address that has only articles which another address has too, and for hosts that mostly copy.
 
     ``articles`` has columns article, host and path.  Of the addresses with
     the same article the shortest keeps it, of equally long ones the first in
-    the alphabet, so no article loses all of its addresses.  Rows without a
-    host or an article are ignored.
+    the alphabet, so no article loses all of its addresses.  A host is listed
+    as a whole if it has ``least_addresses`` and at least ``least_share`` of
+    them only copy.  Rows without a host or an article are ignored.
     """
-    placed = articles.where("host != '' AND article IS NOT NULL").select("article", F.concat("host", "path").alias("key"))
+    placed = articles.where("host != '' AND article IS NOT NULL").select("article", "host", F.concat("host", "path").alias("key"))
     first = placed.groupBy("article").agg(F.min(F.struct(F.length("key").alias("length"), "key")).alias("first"))
-    return placed.select("key").distinct().join(first.select("first.key").distinct(), "key", "left_anti")
+    keeping = first.select("first.key").distinct().withColumn("keeps", F.lit(1))
+    addresses = staged(placed.select("host", "key").distinct().join(keeping, "key", "left").select("host", "key", F.col("keeps").isNull().alias("copies")))
+    hosts = addresses.groupBy("host").agg(F.count("*").alias("addresses"), F.avg(F.col("copies").cast("int")).alias("share"))
+    copiers = hosts.where((F.col("addresses") >= least_addresses) & (F.col("share") >= least_share))
+    return addresses.where("copies").select("key").unionByName(copiers.select(F.concat("host", F.lit("/")).alias("key"))).distinct()
 
 
 def article_hash(html: Column) -> Column:
-    """MD5 of a page's ``<article>``, or of the whole page where it has none."""
+    """MD5 of a page's ``<article>``, or of the whole page where it has none; NULL for a blank page."""
     article = F.regexp_extract(html, r"(?s)<article\b.*</article>", 0)
-    return F.md5(F.when(article != "", article).otherwise(html).cast("binary"))
+    return F.when(html.rlike(r"\S"), F.md5(F.when(article != "", article).otherwise(html).cast("binary")))

@@ -125,6 +125,8 @@ def test_url_verdicts(spark):
     listed = spark.createDataFrame([("spam.org/",), ("ok.org/bad/page",), ("absent.org/",), (None,)], "key string")
     got = {r["page_id"]: tuple(r)[1:] for r in url_filter.filter_urls(pages, RULES, listed).collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
+    several = url_filter.filter_urls(pages, RULES, listed, cascade_keys=1).collect()
+    assert {r["page_id"]: tuple(r)[1:] for r in several} == got
     assert url_filter.filter_urls(pages.limit(0), RULES, listed).count() == 0
 
 
@@ -147,16 +149,16 @@ def test_many_url_rules_against_a_plain_search(spark):
 
 
 def test_blocked_keys_follow_the_pages(spark, tmp_path):
-    # hosts and pages made up for the test
-    rows = [(f"http://host{i}.org/{k}?q", f"<nav>{i}</nav><article>text {k}</article>") for i in range(3) for k in range(50)]
-    rows += [(f"http://www.best-casino{i}.org/0", "<article>text 0</article>") for i in range(40)]
-    rows += [("http://essex.org/a", "no article"), ("http://host2.org/3", "<article>another</article>"), ("http://a.net/es/1", "<article>b</article>"), ("http://long.b.org/1", "<article>b</article>")]
+    # hosts and pages made up for the test: host1 and host2 copy host0, and host2 has little of its own
+    rows = [(f"http://host{i}.org/{k}?q", f"<nav>{i}</nav><article>text {k if i < 2 or k < 30 else (i, k)}</article>") for i in range(3) for k in range(50)]
+    rows += [(f"http://host1.org/own/{k}", f"<article>own {k}</article>") for k in range(60)]
+    rows += [("http://a.net/es/1", "<article>b</article>"), ("http://long.b.org/1", "<article>b</article>"), ("http://adult-education.org/", "<p>courses</p>")]
     rows += [("no scheme", "<article>text 1</article>"), (None, None), ("http://empty.org/", None)]
-    spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "page_id int, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows += [(f"http://blank{i}.org/", "  " * (i % 2)) for i in range(9)]
+    spark.createDataFrame([(i, *r, "x") for i, r in enumerate(rows)], "page_id int, url string, html string, article string").write.parquet(f"{tmp_path}/pages.parquet")
     got = {r["page_id"]: r["verdict"] for r in jobs.page_verdicts(spark, str(tmp_path)).collect()}
     blocked = {rows[i][0] for i, verdict in got.items() if verdict == "block"}
-    copies = {f"http://host{i}.org/{k}?q" for i in (1, 2) for k in range(50)} - {"http://host2.org/3?q"}
-    assert blocked == copies | {f"http://www.best-casino{i}.org/0" for i in range(40)} | {"http://a.net/es/1"}
+    assert blocked == {f"http://host{i}.org/{k}?q" for i in (1, 2) for k in range(50)} | {"http://a.net/es/1"}
 
 
 def test_least_squares_against_projected_gradient():
