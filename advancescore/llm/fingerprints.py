@@ -5,7 +5,8 @@ to them: deterministic coin tossing gives each symbol a small label from the
 lowest bit in which it differs from its left neighbour, and a phrase begins
 at each local maximum of the labels.  Phrases get names by hashing and are
 parsed again, level by level, so a passage that occurs in two texts yields
-the same names inside it wherever it stands.  The names of the upper levels,
+the same names inside it wherever it stands.  Levels follow each other until
+one phrase is left.  The names of the upper levels, and of all levels where a text has few,
 reduced to the least name in each of a fixed number of slots, are the fingerprint.
 """
 
@@ -24,7 +25,8 @@ from advancescore.session import with_bounded_batches
 SLOTS = 64
 #: Names of this level and above enter the fingerprint; a level-3 phrase covers about 35 bytes.
 FIRST_LEVEL = 3
-LEVELS = 12
+#: Names of a lower level enter too if the text has at most this many there, so short texts can be alike in part.
+FEW_NAMES = 24
 #: Hex digits kept of each slot.
 SLOT_HEX = 4
 
@@ -113,15 +115,14 @@ def fingerprint_batch(texts: list[str], slots: int = SLOTS, first_level: int = F
     slot_bits = slots.bit_length() - 1
     names = np.frombuffer(b"".join(data), dtype=np.uint8)
     counts = np.array([len(data[i]) for i in filled], dtype=np.int64)
-    for level in range(1, LEVELS + 1):
-        if not len(filled):
-            break
+    level = 0
+    while len(filled):  # every level has fewer phrases than the one below
+        level += 1
         names, first = parse_level(names, np.cumsum(counts) - counts)
         counts = np.diff(first, append=len(names))
         top = counts == 1
         owner = np.repeat(filled, counts)
-        # a text too short for the upper levels is named by its one phrase
-        into = slice(None) if level >= first_level else np.repeat(top, counts)
+        into = slice(None) if level >= first_level else np.repeat(counts <= FEW_NAMES, counts)
         slot = (names[into] >> np.uint64(64 - slot_bits)).astype(np.int64)
         np.minimum.at(least, owner[into] * slots + slot, names[into] << np.uint64(slot_bits))
         names, filled, counts = names[np.repeat(~top, counts)], filled[~top], counts[~top]
