@@ -1,6 +1,8 @@
 """Mixing, sharding, URL filters and packing."""
 
+import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -48,6 +50,34 @@ def test_large_rates_are_drawn_in_parts(spark):
     assert mixed.where("source = 'few'").count() == pytest.approx(1000, rel=0.15)
 
 
+def test_copies_of_every_document_against_a_plain_inversion(spark):
+    docs = spark.range(3000).selectExpr("id AS doc_id", "repeat('é', CAST(id % 7 AS INT)) AS text", "element_at(array('a', 'b', NULL), CAST(id % 300 DIV 140 + 1 AS INT)) AS source")
+    weights, epochs, seed = {"b": 0.1, "none": 0.2}, 9.0, 3
+    rows = docs.select("*", F.octet_length("text").alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"))
+    draws = [((F.shiftrightunsigned(F.xxhash64("key", F.lit(k)), 11) + 0.5) / float(2**53)).alias(f"u{k}") for k in range(1, 5)]
+    rows = rows.select("*", *draws).collect()
+    total, of_b = sum(r["size"] for r in rows), sum(r["size"] for r in rows if r["source"] == "b")
+    share = 0.1 / (0.1 + 0.7)  # the source "none" has no text, so its weight is left to the others
+    rates = {"b": epochs * total * share / of_b, "other": epochs * total * (1 - share) / (total - of_b)}
+    expected = {}
+    for r in rows:
+        rate, copies = rates["b" if r["source"] == "b" else "other"], 0
+        parts = max(1, -int(-rate // mixing.MOST_MEAN))
+        assert parts <= 4
+        for k in range(1, parts + 1):
+            n, chance = 0, math.exp(-rate / parts)
+            below = chance
+            while below < r[f"u{k}"]:
+                n += 1
+                chance *= rate / parts / n
+                below += chance
+            copies += n
+        if copies:
+            expected[r["doc_id"]] = copies
+    mixed = mixing.mix_sources(docs, weights, epochs, seed).groupBy("doc_id").agg(F.count("*").alias("n"), F.max("copy").alias("last")).collect()
+    assert {r["doc_id"]: r["n"] for r in mixed} == {r["doc_id"]: r["last"] for r in mixed} == expected
+
+
 def test_mixing_shuffles_and_repeats_itself(spark):
     docs = spark.range(5000).selectExpr("id AS doc_id", "'x' AS text", "'s' AS source")
     one, two = (mixing.mix_sources(docs, {"s": 1.0}).select("doc_id", "copy").collect() for _ in range(2))
@@ -91,6 +121,33 @@ def test_bounded_loads_move_few_keys(spark):
     assert (ten != eleven.reindex(ten.index)).mean() < 0.35
 
 
+def test_ring_walk_against_single_steps():
+    rng = random.Random(6)
+    for _ in range(40):
+        shards = rng.randint(1, 6)
+        places = sorted({(rng.randrange(ring.ARCS), rng.randrange(shards)) for _ in range(12)} | {(rng.randrange(ring.ARCS), s) for s in range(shards)})
+        counts = {(rng.randrange(ring.ARCS), lane): rng.randint(1, 40) for lane in (0, 0, 1) for _ in range(8)}
+        free = ring.capacities(sum(counts.values()), shards, rng.choice([0.0, 0.3]))
+        room, expected, spilled = list(free), {}, []
+        for (arc, lane), n in sorted(counts.items()):
+            own = next((i for i, (at, _) in enumerate(places) if at >= arc), 0)
+            for number in range(n):
+                if room[places[own][1]]:
+                    room[places[own][1]] -= 1
+                    expected[arc, lane, number] = places[own][1]
+                else:
+                    spilled.append((arc, lane, number, own))
+        for *key, place in spilled:
+            while not room[places[place][1]]:
+                place = (place + 1) % len(places)
+            room[places[place][1]] -= 1
+            expected[tuple(key)] = places[place][1]
+        dealt = [(d, number) for d in ring.walk_ring(counts, places, free) for number in range(d["first"], d["last"] + 1)]
+        assert {(d["arc"], d["lane"], number): d["shard"] for d, number in dealt} == expected
+        slots = {(d["shard"], d["slot"] + number - d["first"]) for d, number in dealt}
+        assert slots == {(s, k) for s in range(shards) for k in range(free[s] - room[s])}
+
+
 def test_sharding_nothing(no_docs):
     assert ring.shard_on_ring(no_docs, shards=4).count() == 0
 
