@@ -16,6 +16,7 @@ from advancescore.llm.packing import pack_documents
 from advancescore.llm.secrets import without_live_secrets
 from advancescore.llm.simhash import one_of_each_group
 from advancescore.session import scratch_path
+from advancescore.sources.files import file_system
 
 #: Documents that are in no known language with this probability are left out.
 LEAST_UNKNOWN_LANGUAGE = 0.75
@@ -56,10 +57,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of ``tables_dir`` and return the packed pieces."""
-    docs = documents(spark, tables_dir)
+    """Apply all stages to the documents of ``tables_dir`` and return the packed pieces.
+
+    A stage's result is removed once the next one is written.
+    """
+    docs, before = documents(spark, tables_dir), None
     for number, (_, stage) in enumerate(STAGES, start=1):
         path = scratch_path(spark, f"stage-{number}")
         stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if before:
+            files, written = file_system(spark, before)
+            files.delete(written, True)
+        before = path
     return docs
