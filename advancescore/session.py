@@ -61,7 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh path for this run's own intermediate output, under the shared checkpoint folder."""
-    return os.path.join(ensure_checkpoint_dir(spark).removeprefix("file:"), f"advancescore-{uuid.uuid4().hex}", name)
+    return os.path.join(ensure_checkpoint_dir(spark), f"advancescore-{uuid.uuid4().hex}", name)
 
 
 def staged(df: DataFrame) -> DataFrame:
