@@ -125,6 +125,41 @@ def largest_advances(df: DataFrame, revenue_multiple: float = 1.5, scratch_multi
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(F.when(others, covered).otherwise(0)).cast("bigint").alias("MAX_AMOUNT"))
 
 
+def best_policies(df: DataFrame, rule_names: Sequence[str], cohort: str = "SEGMENT", status: str = "STATUS", amount: str = "AMOUNT") -> DataFrame:
+    """Per cohort the policies that no other beats in both requests reached and their share of positive outcomes.
+
+    A policy is any set of the rules, all of which must flag a request.  Rows
+    with a positive amount are first counted by which rules flag them; every
+    such pattern then counts for each subset of its rules.  So the search works on
+    at most 2 ** len(rule_names) patterns per cohort, however many rows there are.
+    """
+    rules = sorted(rule_names, key=str.encode)
+    pattern = " + ".join(f"IF(`{name}` = 1, {1 << bit}, 0)" for bit, name in enumerate(rules))
+    patterns = df.where(f"`{amount}` > 0").groupBy(F.col(cohort).alias("SEGMENT"), F.expr(pattern).alias("pattern")).agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col(status) == 1, True)).alias("good")
+    )
+    subsets = f"aggregate(sequence(0, {len(rules) - 1}), array(pattern), (sets, bit) -> IF(getbit(pattern, bit) = 1, concat(sets, transform(sets, s -> s ^ shiftleft(1, bit))), sets))"
+    reached = patterns.selectExpr("SEGMENT", "n", "good", f"explode({subsets}) AS policy").where("policy > 0").groupBy("SEGMENT", "policy").agg(
+        F.sum("n").alias("REQUESTS"), F.sum("good").alias("POSITIVE")
+    )
+    names = ", ".join(f"IF(getbit(policy, {bit}) = 1, '{name}', NULL)" for bit, name in enumerate(rules))
+    shortest = reached.groupBy("SEGMENT", "REQUESTS", "POSITIVE").agg(F.expr(f"min(struct(bit_count(policy) AS size, concat_ws('+', {names}) AS RULES)).RULES AS RULES"))
+    # decimals tell any two different shares of fewer than three billion requests apart
+    share = "CAST(POSITIVE AS DECIMAL(19,0)) / CAST(REQUESTS AS DECIMAL(19,0))"
+    ranked = shortest.selectExpr("*", f"{share} AS share", "max(POSITIVE) OVER (PARTITION BY SEGMENT, REQUESTS) AS most")
+    wider = "max(share) OVER (PARTITION BY SEGMENT ORDER BY REQUESTS DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    unbeaten = ranked.selectExpr("*", f"{wider} AS wider").where("POSITIVE = most AND (wider IS NULL OR share > wider)")
+    return unbeaten.selectExpr("SEGMENT", "RULES", "REQUESTS", "POSITIVE", "POSITIVE / REQUESTS AS POSITIVE_SHARE")
+
+
+def would_pass(wide: DataFrame, requests: DataFrame) -> DataFrame:
+    """(ISDN, AMOUNT, POLICY) per distinct request: whether a wide-table row of the subscriber would pass the policy at that amount."""
+    asked = requests.select("ISDN", "AMOUNT").distinct()
+    judged = add_flags(wide.drop("AMOUNT").join(asked, "ISDN")).withColumn("passes", R.policy())
+    found = judged.groupBy("ISDN", "AMOUNT").agg(F.max("passes").alias("POLICY"))
+    return asked.join(found, ["ISDN", "AMOUNT"], "left").withColumn("POLICY", F.coalesce("POLICY", F.lit(False)))
+
+
 # Queries ---------------------------------------------------------------------------------
 
 
@@ -238,6 +273,12 @@ def rule_lift_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rule_lift(add_flags(subscriber_table(spark, tables_dir), flags), list(flags))
 
 
+def policy_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Search all combinations of the rules, per cohort, for the policies worth considering."""
+    flags = R.all_rules()
+    return best_policies(add_flags(subscriber_table(spark, tables_dir), flags), list(flags))
+
+
 SWEPT_MULTIPLES = (1.0, 1.5, 2.0, 2.5, 3.0)
 
 

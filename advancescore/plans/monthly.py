@@ -166,3 +166,28 @@ def vintages(loan_history: DataFrame) -> DataFrame:
 def loan_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follow each month's new borrowers: what they were lent and have repaid since."""
     return vintages(read_table(spark, tables_dir, "loan_history"))
+
+
+def open_debts(loan_history: DataFrame) -> DataFrame:
+    """Money still owed by the month in which it was lent; repayments settle the oldest advances first.
+
+    A balance never falls below 0, as repayments beyond it belong to advances
+    older than the table.  It ends at the sum of all changes less the lowest
+    sum on the way, if that is negative, so one window per subscriber is enough; a
+    repeated key is summed per month before.  Rows without a subscriber are left out.
+    """
+    monthly = loan_history.where("isdn IS NOT NULL").groupBy("isdn", F.trunc("date_trunc", "month").alias("LENT_MONTH")).agg(
+        F.expr("coalesce(sum(loan_money), 0) AS lent"), F.expr("coalesce(sum(refund_money), 0) AS repaid")
+    )
+    in_order = "PARTITION BY isdn ORDER BY LENT_MONTH"
+    running = monthly.selectExpr("*", f"sum(lent - repaid) OVER ({in_order}) AS so_far", f"coalesce(sum(lent) OVER ({in_order} DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS lent_later")
+    balance = "sum(lent - repaid) OVER (PARTITION BY isdn) - least(0, min(so_far) OVER (PARTITION BY isdn))"
+    remaining = running.selectExpr("*", f"{balance} AS balance").selectExpr("LENT_MONTH", "lent", "least(lent, greatest(0, balance - lent_later)) AS remains")
+    months = remaining.groupBy("LENT_MONTH").agg(F.sum("lent").alias("LOAN_MONEY"), F.sum("remains").alias("OUTSTANDING"), F.expr("count_if(remains > 0) AS DEBTORS"))
+    age = "CAST(months_between(max(LENT_MONTH) OVER (), LENT_MONTH) AS INT) AS AGE_MONTHS"  # one row per month
+    return months.selectExpr("LENT_MONTH", age, "LOAN_MONEY", "OUTSTANDING", "DEBTORS")
+
+
+def debt_aging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Age the money still owed: what remains of each month's advances, and how many subscribers owe it."""
+    return open_debts(read_table(spark, tables_dir, "loan_history"))
