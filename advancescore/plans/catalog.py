@@ -65,8 +65,10 @@ JOBS = {
     "rule_outcomes": eligibility.rule_outcomes,
     "rule_lift_by_cohort": eligibility.rule_lift_by_cohort,
     "policy_threshold_sweep": eligibility.policy_threshold_sweep,
+    "policy_search": eligibility.policy_search,
     "advance_limits": eligibility.advance_limits,
     "loan_vintages": monthly.loan_vintages,
+    "debt_aging": monthly.debt_aging,
     # Audits and profiles
     "row_count_audit": profiling.row_count_audit,
     "distinct_subscribers": profiling.distinct_subscribers,
@@ -75,6 +77,7 @@ JOBS = {
     "numeric_profile": profiling.numeric_profile,
     "numeric_profile_approx": profiling.numeric_profile_approx,
     "measure_separation": profiling.measure_separation,
+    "measure_drift": profiling.measure_drift,
     # Rule-score evaluation
     "confusion_matrix": evaluation.confusion_matrix,
     "accuracy": evaluation.accuracy,
@@ -101,6 +104,7 @@ JOBS = {
     "logistic_tuned_model": modelling.logistic_tuned_model,
     "batch_score": modelling.batch_score,
     "score_bands": modelling.score_bands,
+    "policy_model_swaps": modelling.policy_model_swaps,
     "model_roundtrip": modelling.model_roundtrip,
     "forest_search": modelling.forest_search,
     "forest_on_columns": modelling.forest_on_columns,
