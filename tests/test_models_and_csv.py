@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from advancescore.operators.metrics import area_under_roc
-from advancescore.operators.models import column_forest, forest_pipeline, hashed_vector_arrays, run_in_threads
+from advancescore.operators.models import column_forest, cross_validate, forest_pipeline, hashed_vector_arrays, logistic_pipeline, run_in_threads
 from advancescore.plans import eligibility, exports, modelling
 from advancescore.plans.model_input import model_input
 from advancescore.sources.csv import csv_folder_join, csv_folder_totals, csv_named_sink, csv_scan
@@ -193,6 +193,21 @@ def test_logistic_search_marks_its_best_point(spark, small_dir):
     assert len(best) == 1 and best[0].MEAN_AUROC == max(r.MEAN_AUROC for r in rows)
 
 
+def test_fits_take_no_more_partitions_for_more_rows(spark):
+    rows = spark.range(0, 600, numPartitions=150).selectExpr("CAST(id % 7 AS DOUBLE) AS x", "CAST(id % 7 > 3 AS DOUBLE) AS label", "CAST(id % 5 AS INT) AS FOLD")
+    pipe, _, lr = logistic_pipeline(["x"], width=4)
+    seen = []
+
+    class Watched:
+        def fit(self, train, params):
+            seen.append(train.rdd.getNumPartitions())
+            return pipe.fit(train, params)
+
+    tuned = cross_validate(Watched(), [{lr.regParam: 0.1}], rows)
+    assert len(seen) == 6 and max(seen) <= 32
+    assert tuned.mean_metrics == [1.0]
+
+
 def test_tuned_logistic_reports_every_test_row(spark, small_dir):
     report = modelling.logistic_tuned_model(spark, small_dir).first()
     _, test = modelling.labelled_split(model_input(spark, small_dir), 11)
