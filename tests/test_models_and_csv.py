@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from advancescore.operators.metrics import area_under_roc
-from advancescore.operators.models import column_forest, cross_validate, forest_pipeline, hashed_vector_arrays, logistic_pipeline, run_in_threads
+from advancescore.operators.models import column_forest, cross_validate, forest_parts, forest_pipeline, hashed_vector_arrays, logistic_pipeline, run_in_threads
 from advancescore.plans import eligibility, exports, modelling
 from advancescore.plans.model_input import model_input
 from advancescore.sources.csv import csv_folder_join, csv_folder_totals, csv_named_sink, csv_scan
@@ -248,6 +248,25 @@ def test_column_forest_beats_the_majority_and_reads_the_assembly_once(spark, sma
     assert quality["train"].ACCURACY > majority
 
 
+def test_a_forest_grown_in_parts_has_all_its_trees(spark):
+    rows = spark.range(0, 400, numPartitions=2).selectExpr(
+        "IF(id % 4 = 0, 'test', 'train') AS SPLIT", "id % 40 AS REVENUE_01", "id % 3 AS REVENUE_02", "id % 7 AS REVENUE_03",
+        "0 AS ScratchAllAmt", "CAST(id % 2 AS INT) AS RevenueAllAmt", "CAST(id % 40 >= 20 AS DOUBLE) AS label",
+    )
+    train = rows.where("SPLIT = 'train'")
+    columns = modelling.COLUMN_FOREST_FEATURES
+    sizes = [part.stages[-1].getNumTrees for part in forest_parts(train, columns, num_trees=10, max_depth=6, leaves_at_once=1200)]
+    assert sizes == [4, 4, 2]
+    whole = column_forest(columns, num_trees=10, max_depth=6).fit(train)
+    alone = modelling.forest_votes(rows, num_trees=10, max_depth=6)
+    assert sorted(map(tuple, modelling.split_quality(alone).collect())) == sorted(map(tuple, modelling.split_quality(whole.transform(rows)).collect()))
+    parted = modelling.forest_votes(rows, num_trees=10, max_depth=6, leaves_at_once=1200).collect()
+    assert len(parted) == 400 and all(r.VOTES_0 + r.VOTES_1 == pytest.approx(10) for r in parted)
+    assert sum(r.prediction == r.label for r in parted) > 380
+    importances = modelling.forest_importances(rows, num_trees=10, max_depth=6, leaves_at_once=1200)
+    assert sum(importances.values()) == pytest.approx(1) and max(importances, key=importances.get) == "REVENUE_01"
+
+
 def test_features_rank_by_importance_then_name(spark):
     importances = {"b": 0.25, "z": 0.4, "a": 0.25, "unused": 0.0, "c": 0.1}
     rows = [tuple(r) for r in modelling.ranked_features(spark, importances, k=4).collect()]
