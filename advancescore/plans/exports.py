@@ -6,7 +6,12 @@ Each job's result can be handed on as one headed CSV file under a chosen name
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from advancescore.plans.assembly import subscriber_table
 from advancescore.plans.eligibility import advance_limits
@@ -21,10 +26,16 @@ from advancescore.sources.tables import SUBSCRIBER_TABLES
 def export_and_read_back(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as one named CSV file in ``folder`` and read that file back with ``df``'s schema.
 
-    Text may hold line breaks, so the file is read as one stream.
+    Many tasks share the reading.  Only if a text holds a line break or a row
+    may be a blank line is the file read as one stream.  To tell, the rows are
+    computed once and kept in the shared checkpoint folder.
     """
-    path = write_named(df, folder, name)
-    return csv_scan(df.sparkSession, path, schema=df.schema, multi_line=True)
+    spark, kept = df.sparkSession, scratch_path(df.sparkSession, "rows")
+    df.write.parquet(kept)
+    rows = spark.read.schema(df.schema).parquet(kept)
+    texts = [F.coalesce(F.col(f"`{f.name}`").rlike(r"[\r\n]"), F.lit(False)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    one_stream = len(df.columns) == 1 or not rows.where(reduce(or_, texts, F.lit(False))).isEmpty()
+    return csv_scan(spark, write_named(rows, folder, name), schema=df.schema, multi_line=one_stream)
 
 
 def csv_named_sink(

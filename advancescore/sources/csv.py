@@ -125,12 +125,34 @@ def _replace(spark: SparkSession, source, target) -> None:
     fc.rename(source, target, options)
 
 
+def _part_files(spark: SparkSession, folder: str) -> list:
+    """Paths of the part files that Spark wrote to ``folder``, in the order of the rows."""
+    fs, path = file_system(spark, folder)
+    parts = [s.getPath() for s in fs.listStatus(path) if s.getPath().getName().startswith("part-")]
+    return sorted(parts, key=lambda part: part.getName())
+
+
+def _join_files(spark: SparkSession, sources: list, target) -> None:
+    """Write the bytes of ``sources``, one after another, to the new file ``target``, a buffer of 1 MB at a time."""
+    fs, _ = file_system(spark, target.toString())
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    out = fs.create(target, False)
+    try:
+        for source in sources:
+            part = fs.open(source)
+            try:
+                copy(part, out, 1 << 20, False)
+            finally:
+                part.close()
+    finally:
+        out.close()
+
+
 def csv_named_sink(df: DataFrame, folder: str, name: str, single_file: bool = True) -> str:
     """Write ``df`` as headed CSV named ``name`` in ``folder``; returns the written path.
 
-    With ``single_file`` the table is gathered into one task and one file -
-    meant for exports of modest size - which replaces an existing file of
-    that name in a single rename.  Otherwise ``name`` becomes a new folder of
+    With ``single_file`` the parts, written in parallel, are joined to one
+    file, which replaces an existing file of that name in a single rename.  Otherwise ``name`` becomes a new folder of
     part files written in parallel (it must not exist yet).  The write goes to
     a staging folder in ``folder`` first, so a failed write leaves no partial
     file; other files are untouched and errors are raised.
@@ -140,21 +162,21 @@ def csv_named_sink(df: DataFrame, folder: str, name: str, single_file: bool = Tr
     staging = f"{folder.rstrip('/')}/.staging-{uuid.uuid4().hex}"
     target = f"{folder.rstrip('/')}/{name}"
     target_path = jvm.org.apache.hadoop.fs.Path(target)
-    out = df.repartition(1) if single_file else df
     fs, staging_path = file_system(spark, staging)
     try:
-        out.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(staging)
         if single_file:
-            parts = [s.getPath() for s in fs.listStatus(staging_path) if s.getPath().getName().startswith("part-")]
-            if len(parts) != 1:
-                raise RuntimeError(f"expected one part file in {staging}, found {len(parts)}")
-            # The staged part's checksum side file is this run's own; dropping it
+            spark.createDataFrame([], df.schema).write.options(**WRITE_OPTIONS).csv(f"{staging}/header")
+            df.write.options(**WRITE_OPTIONS | {"header": "false"}).csv(f"{staging}/rows")
+            joined = jvm.org.apache.hadoop.fs.Path(staging_path, "joined")
+            _join_files(spark, [*_part_files(spark, f"{staging}/header"), *_part_files(spark, f"{staging}/rows")], joined)
+            # The staged file's checksum side file is this run's own; dropping it
             # keeps the target folder free of a hidden ``.<name>.crc`` companion.
-            crc = jvm.org.apache.hadoop.fs.Path(staging_path, f".{parts[0].getName()}.crc")
+            crc = jvm.org.apache.hadoop.fs.Path(staging_path, ".joined.crc")
             if fs.exists(crc):
                 fs.delete(crc, False)
-            _replace(spark, parts[0], target_path)
+            _replace(spark, joined, target_path)
         else:
+            df.write.options(**WRITE_OPTIONS).mode("errorifexists").csv(staging)
             if fs.exists(target_path):
                 raise FileExistsError(f"{target} exists; multi-part output needs a new name")
             if not fs.rename(staging_path, target_path):

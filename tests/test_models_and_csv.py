@@ -181,6 +181,25 @@ def test_folder_totals_give_one_row_per_key(spark, tmp_path):
         assert sorted(map(tuple, totals.collect())) == [("x", 6, 4), ("y", None, 3)]
 
 
+def test_one_named_file_is_written_and_read_by_many_tasks(spark, tmp_path):
+    df = spark.range(0, 4000, numPartitions=4).selectExpr("IF(id % 5 = 0, NULL, concat(' k,', id)) AS ISDN", "id AS N", "spark_partition_id() AS TASK")
+    back = exports.export_and_read_back(df, str(tmp_path), "all.csv")
+    assert os.listdir(tmp_path) == ["all.csv"]
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, df.collect()))
+    assert {r.TASK for r in back.select("TASK").distinct().collect()} == {0, 1, 2, 3}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        assert back.select("*").rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_an_export_without_rows_has_its_header(spark, tmp_path):
+    df = spark.range(3).selectExpr("CAST(id AS STRING) AS ISDN", "id AS N").where("N > 5")
+    assert exports.export_and_read_back(df, str(tmp_path), "none.csv").collect() == []
+    assert (tmp_path / "none.csv").read_text().strip() == "ISDN,N"
+
+
 def test_export_round_trip_keeps_line_breaks(spark, tmp_path):
     df = spark.createDataFrame([("a", "one\ntwo"), ("b", None)], "ISDN string, CODE string")
     assert sorted(map(tuple, exports.export_and_read_back(df, str(tmp_path), "x.csv").collect())) == [("a", "one\ntwo"), ("b", None)]
