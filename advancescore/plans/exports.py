@@ -28,13 +28,14 @@ def export_and_read_back(df: DataFrame, folder: str, name: str) -> DataFrame:
 
     Many tasks share the reading.  Only if a text holds a line break or a row
     may be a blank line is the file read as one stream.  To tell, the rows are
-    computed once and kept in the shared checkpoint folder.
+    computed once and kept in the shared checkpoint folder, each marked if it
+    has a line break; where none has, the files' statistics answer without a scan.
     """
     spark, kept = df.sparkSession, scratch_path(df.sparkSession, "rows")
-    df.write.parquet(kept)
-    rows = spark.read.schema(df.schema).parquet(kept)
     texts = [F.coalesce(F.col(f"`{f.name}`").rlike(r"[\r\n]"), F.lit(False)) for f in df.schema if isinstance(f.dataType, T.StringType)]
-    one_stream = len(df.columns) == 1 or not rows.where(reduce(or_, texts, F.lit(False))).isEmpty()
+    df.withColumn("_line_break", reduce(or_, texts, F.lit(False))).write.parquet(kept)
+    rows, marks = spark.read.schema(df.schema).parquet(kept), spark.read.schema("_line_break boolean").parquet(kept)
+    one_stream = len(df.columns) == 1 or not marks.where("_line_break").isEmpty()
     return csv_scan(spark, write_named(rows, folder, name), schema=df.schema, multi_line=one_stream)
 
 

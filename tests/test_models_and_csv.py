@@ -13,6 +13,7 @@ from advancescore.operators.metrics import area_under_roc
 from advancescore.operators.models import column_forest, cross_validate, forest_parts, forest_pipeline, hashed_vector_arrays, logistic_pipeline, run_in_threads
 from advancescore.plans import eligibility, exports, modelling
 from advancescore.plans.model_input import model_input
+from advancescore.session import ensure_checkpoint_dir
 from advancescore.sources.csv import csv_folder_join, csv_folder_totals, csv_named_sink, csv_scan
 from advancescore.sources.ingest import import_csv_tables
 from advancescore.sources.tables import SUBSCRIBER_TABLES, read_table
@@ -205,6 +206,18 @@ def test_export_round_trip_keeps_line_breaks(spark, tmp_path):
     assert sorted(map(tuple, exports.export_and_read_back(df, str(tmp_path), "x.csv").collect())) == [("a", "one\ntwo"), ("b", None)]
 
 
+def test_an_export_marks_rows_with_line_breaks_as_it_stores_them(spark, tmp_path):
+    # Made-up rows for the test: one comes twice, one has no values at all, one holds a line break.
+    rows = [("a", 1), ("a", 1), (None, None), ("", 2), ("one\rtwo", 3)]
+    scratch = ensure_checkpoint_dir(spark).removeprefix("file:")
+    for name, some in (("plain.csv", rows[:4]), ("broken.csv", rows)):
+        df, before = spark.createDataFrame(some, "ISDN string, N long"), set(os.listdir(scratch))
+        assert Counter(map(tuple, exports.export_and_read_back(df, str(tmp_path), name).collect())) == Counter(some)
+        (kept,) = set(os.listdir(scratch)) - before
+        marked = spark.read.parquet(f"{scratch}/{kept}/rows").where("_line_break").select("ISDN", "N")
+        assert list(map(tuple, marked.collect())) == some[4:]
+
+
 def test_logistic_search_marks_its_best_point(spark, small_dir):
     rows = modelling.logistic_tune(spark, small_dir).collect()
     assert len({(r.NUM_FEATURES, r.REG_PARAM) for r in rows}) == len(rows) == 6
