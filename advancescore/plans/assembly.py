@@ -102,6 +102,8 @@ def assemble_subscribers(
     early_nulls = early_nulls.selectExpr(
         "ISDN", *[f"coalesce({c}, {zero[c]}) AS {c}" for c in measures], *INFO_COLUMNS
     )
+    # their key is a constant, so that a job that drops these rows doesn't scan for them
+    early_nulls = early_nulls.withColumn("ISDN", F.lit(None).cast(keyed.schema["ISDN"].dataType))
     info_nulls = _union([info.where("ISDN IS NULL"), keyed.where("FALSE")])
     return _union([keyed, early_nulls, info_nulls]).select(*SUBSCRIBER_COLUMNS)
 

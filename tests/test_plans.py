@@ -1,8 +1,12 @@
 """Plan shape: native expressions only, pushed-down scans, and one read of each raw extract."""
 
+import datetime as dt
+from collections import Counter
+
 import pytest
 
-from advancescore.plans import assembly, profiling, two_period
+from advancescore.plans import assembly, eligibility, profiling, two_period
+from advancescore.sources.ingest import TABLE_SCHEMAS
 from tests.test_reference_sql import QUERIES
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
@@ -29,6 +33,33 @@ def test_assembly_reads_each_monthly_extract_once_plus_a_null_key_scan(spark, sm
     assert "PushedFilters: [In(month" in plan or "In(month" in plan
 
 
+def test_limits_scan_no_extract_for_rows_without_a_subscriber(spark, small_dir):
+    plan = physical_plan(eligibility.advance_limits(spark, small_dir))
+    # the last three are joined row by row and have one scan more for that
+    expected = {"call_usage": 1, "topups": 1, "loan_history": 1, "revenue_2019": 2, "revenue_2020": 2, "loan_outcomes": 2}
+    assert {table: plan.count(f"{table}.parquet") for table in expected} == expected
+
+
+def test_rows_without_a_subscriber_stay_in_the_wide_table(spark):
+    # Made-up rows for the test: only one has a subscriber, and an outcome comes twice.
+    month = dt.datetime(2020, 1, 1)
+    rows = {
+        "call_usage": [(key, month.date(), 5, 6, *[None] * 4, "calls") for key in (None, "a")],
+        "loan_history": [(None, month, 1, 2, 3, 4)],
+        "topups": [(None, 8, 9, None, month.date())],
+        "revenue_2019": [(None, 7, None)],
+        "revenue_2020": [(None, None, 1)],
+        "loan_outcomes": [(None, 3000, 1)] * 2,
+        "subscriber_info": [(None, "F", 1, 1, "s", None)],
+    }
+    calls, loans, topups, r19, r20, outcomes, info = (spark.createDataFrame(own, TABLE_SCHEMAS[name]) for name, own in rows.items())
+    wide = assembly.assemble_subscribers(calls, loans, topups, r19, r20, assembly.outcome_table(outcomes), assembly.info_table(info))
+    got = Counter(map(tuple, wide.select("ISDN", "TOTAL_CALL_OG_01", "LOAN_01", "TOTAL_SCRATCH_01", "REVENUE_03", "AMOUNT", "SEX").collect()))
+    keyless = {(5, 0, 0, 0, 0, None): 1, (0, 1, 0, 0, 0, None): 1, (0, 0, 8, 0, 0, None): 1, (0, 0, 0, 7, 0, None): 1, (0, 0, 0, 0, 0, None): 1, (0, 0, 0, 0, 3000, None): 2, (None, None, None, None, None, "F"): 1}
+    assert got == Counter({("a", 5, 0, 0, 0, 0, None): 1} | {(None, *row): n for row, n in keyless.items()})
+    assert [r.ISDN for r in eligibility.largest_advances(eligibility.add_flags(wide)).collect()] == ["a"]
+
+
 def test_two_period_table_has_no_joins(spark, small_dir):
     plan = physical_plan(two_period.two_period_features(spark, small_dir))
     assert "Join" not in plan
