Shuffle one row per subscriber and month in measure_drift

Symptom: measure_drift wrote far more to its shuffles than it read from the tables.
Evidence: on 10 times the rows of sf0.1, sums by subscriber, measure and month sent 15.5 million rows (325 MB) through one shuffle, with subscriber and month repeated for each of the nine measures.
Fix: a subscriber's measures of a month are summed side by side in one row, and only turned into a row per measure after the shuffle.
Effect: at 1 GB of input CPU 839 -> 735 s, shuffle 4.33 -> 2.78 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 738 -> 436 MB; at 6 GB of input CPU 5875 -> 3450 s, shuffle 23.57 -> 16.17 GB, spill 13.46 -> 2.38 GB, read 7.31 -> 7.31 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 1611 -> 885 MB; with hot keys, at 1 GB of input CPU 920 -> 887 s, shuffle 4.29 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 738 -> 436 MB.

@@ -163,6 +163,9 @@ def measure_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = reduce(DataFrame.union, [df.select(F.col(TABLE_KEYS[name]).alias("ISDN")) for name, df in tables.items()])
     population = known.where("ISDN IS NOT NULL").distinct().count()
     months = [F.lit(m).cast("date") for m in DRIFT_MONTHS]
-    summed = rows.where(F.col("ISDN").isNotNull() & F.col("MONTH").isin(months)).groupBy("ISDN", "MEASURE", "MONTH").agg(F.expr("coalesce(sum(v), 0) AS v"))
     measures = [m for _, own in cells.values() for m in own] + ["REVENUE"]
+    # one row per subscriber and month goes through the shuffle, not one for each measure
+    sums = [F.expr(f"sum(v) FILTER (WHERE MEASURE = '{m}') AS {m}") for m in measures]
+    monthly = rows.where(F.col("ISDN").isNotNull() & F.col("MONTH").isin(months)).groupBy("ISDN", "MONTH").agg(*sums)
+    summed = monthly.unpivot("MONTH", measures, "MEASURE", "v").where("v IS NOT NULL")
     return drift(summed, population, measures, DRIFT_MONTHS)

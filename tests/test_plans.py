@@ -1,6 +1,7 @@
 """Plan shape: native expressions only, pushed-down scans, and one read of each raw extract."""
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
@@ -60,6 +61,26 @@ def test_rows_without_a_subscriber_stay_in_the_wide_table(spark):
     assert [r.ISDN for r in eligibility.largest_advances(eligibility.add_flags(wide)).collect()] == ["a"]
 
 
+def test_drift_shuffles_one_row_per_subscriber_and_month(spark, tmp_path, monkeypatch):
+    # Made-up rows for the test: one comes twice, some lack a subscriber or a value, "b" has no month's start.
+    month = dt.datetime(2020, 1, 1)
+    rows = {
+        "call_usage": [("a", month.date(), 5, *[None] * 5, "calls")] * 2 + [(None, month.date(), 9, *[None] * 5, "calls")],
+        "topups": [],
+        "revenue_2019": [("a", 7, None)],
+        "revenue_2020": [(None, 8, 8)],
+        "loan_history": [("b", month.replace(day=2), 1, 1, 1, 1)],
+    }
+    for name, own in rows.items():
+        spark.createDataFrame(own, TABLE_SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    plans, drift = [], profiling.drift
+    monkeypatch.setattr(profiling, "drift", lambda values, *rest: plans.append(physical_plan(values)) or drift(values, *rest))
+    got = {(r.MEASURE, str(r.MONTH)[:7]): (r.MEAN, r.PREVIOUS_MEAN, r.DISTANCE) for r in profiling.measure_drift(spark, str(tmp_path)).collect()}
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, (\w+)#\w+, \d+\)", plans[0]) == [("ISDN", "MONTH")]
+    moved = {("TOTAL_CALL_OG", "2020-01"): (5, 0, 0.5), ("TOTAL_CALL_OG", "2020-02"): (0, 5, 0.5), ("REVENUE", "2019-12"): (0, 3.5, 0.5)}
+    assert len(got) == 27 and {k: v for k, v in got.items() if any(v)} == moved
+
+
 def test_two_period_table_has_no_joins(spark, small_dir):
     plan = physical_plan(two_period.two_period_features(spark, small_dir))
     assert "Join" not in plan
